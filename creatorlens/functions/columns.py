@@ -17,8 +17,16 @@ def col_of(c: str | Column) -> Column:
 
 
 def round_half_away(c: str | Column, places: int) -> Column:
-    """Round to `places` decimals, halves away from zero (Spark's HALF_UP)."""
-    return F.round(col_of(c).cast("double"), places)
+    """Round to `places` decimals, halves away from zero.
+
+    The double is first read as a decimal with 10 places, so a ratio whose
+    exact value is a half (1238.79 / 40 = 30.96975) rounds up even when its
+    binary double lies just below it. Magnitudes beyond 1e26 keep plain
+    double rounding.
+    """
+    x = col_of(c).cast("double")
+    exact = F.round(x.cast("decimal(38,10)"), places).cast("double")
+    return F.when(F.abs(x) < F.lit(1e26), exact).otherwise(F.round(x, places))
 
 
 def ratio(numerator: str | Column, denominator: str | Column) -> Column:
@@ -41,3 +49,18 @@ def seeded_unit(seed: int, *cols: str | Column) -> Column:
 def seeded_hash(seed: int, *cols: str | Column) -> Column:
     """A repeatable 64-bit hash of a seed and the given columns."""
     return F.xxhash64(F.lit(int(seed)).cast("long"), *[col_of(c) for c in cols])
+
+
+MICROS_PER_DOLLAR = 1_000_000
+
+
+def money_sum(c: str | Column) -> Column:
+    """Sum of money amounts, exact to a millionth of a dollar and independent of row order.
+
+    Amounts are summed as whole micro-dollars in 64-bit integers, so a sum of
+    cents is exact (a plain double sum drifts, e.g. 1303.1899999999994 for
+    1303.19, which can flip a later rounding). NULL amounts are ignored; the
+    sum is NULL when every amount is NULL.
+    """
+    micros = F.rint(col_of(c).cast("double") * MICROS_PER_DOLLAR).cast("long")
+    return F.sum(micros).cast("double") / F.lit(float(MICROS_PER_DOLLAR))

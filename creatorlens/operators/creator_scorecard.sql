@@ -1,0 +1,46 @@
+WITH flags AS (
+  SELECT creator_id,
+           max(CASE WHEN event_name = 'signup' THEN 1 ELSE 0 END)::INTEGER AS did_signup,
+           max(CASE WHEN event_name = 'eligible' THEN 1 ELSE 0 END)::INTEGER AS did_eligible,
+           max(CASE WHEN event_name = 'enroll' THEN 1 ELSE 0 END)::INTEGER AS did_enroll,
+           max(CASE WHEN event_name = 'first_payout' THEN 1 ELSE 0 END)::INTEGER AS did_first_payout
+    FROM creator_events
+    GROUP BY creator_id
+),
+daily AS (
+  WITH l AS (SELECT event_date AS ds, creator_id, sum(listens) AS listens
+               FROM listening_events GROUP BY 1, 2),
+       r AS (SELECT event_date AS ds, creator_id, sum(revenue_usd::DECIMAL(38,6))::DOUBLE AS revenue_usd
+               FROM revenue_events GROUP BY 1, 2),
+       e AS (SELECT published_at::DATE AS ds, creator_id, count(*) AS episodes_published
+               FROM episodes GROUP BY 1, 2),
+       le AS (SELECT coalesce(l.ds, e.ds) AS ds, coalesce(l.creator_id, e.creator_id) AS creator_id,
+                     l.listens, e.episodes_published
+                FROM l FULL OUTER JOIN e ON l.ds = e.ds AND l.creator_id = e.creator_id)
+  SELECT coalesce(le.ds, r.ds) AS ds,
+         coalesce(le.creator_id, r.creator_id) AS creator_id,
+         coalesce(le.episodes_published, 0)::BIGINT AS episodes_published,
+         coalesce(le.listens, 0)::BIGINT AS listens,
+         coalesce(r.revenue_usd, 0)::DOUBLE AS revenue_usd
+  FROM le FULL OUTER JOIN r ON le.ds = r.ds AND le.creator_id = r.creator_id
+),
+act AS (
+  SELECT creator_id, sum(episodes_published) AS e, sum(listens) AS l, sum(revenue_usd::DECIMAL(38,6))::DOUBLE AS r,
+         count(*) AS n, min(ds) AS f, max(ds) AS la
+  FROM daily GROUP BY creator_id
+),
+anchor AS (SELECT max(published_at::DATE) AS a FROM episodes),
+recent AS (SELECT DISTINCT creator_id FROM episodes WHERE published_at::DATE >= (SELECT a FROM anchor) - 30),
+c AS (SELECT DISTINCT creator_id, tier, country, experiment_group FROM creators)
+SELECT c.creator_id, c.tier, c.country, c.experiment_group,
+       coalesce(act.e, 0)::BIGINT AS episodes, coalesce(act.l, 0)::BIGINT AS listens,
+       coalesce(act.r, 0)::DOUBLE AS revenue_usd, coalesce(act.n, 0)::BIGINT AS active_days,
+       act.f AS first_ds, act.la AS last_ds,
+       coalesce(flags.did_eligible, 0)::INTEGER AS did_eligible,
+       coalesce(flags.did_enroll, 0)::INTEGER AS did_enroll,
+       coalesce(flags.did_first_payout, 0)::INTEGER AS did_first_payout,
+       CASE WHEN recent.creator_id IS NULL THEN 1 ELSE 0 END::INTEGER AS label_churn
+FROM c
+LEFT JOIN act ON act.creator_id = c.creator_id
+LEFT JOIN flags ON flags.creator_id = c.creator_id
+LEFT JOIN recent ON recent.creator_id = c.creator_id

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creatorlens.functions.columns import ratio, round_half_away
+from creatorlens.functions.columns import money_sum, ratio, round_half_away
 from creatorlens.operators.funnel import FLAG_COLUMNS, funnel_summary
 from creatorlens.operators.staging import one_per_creator
 
@@ -73,7 +73,7 @@ def sum_creator_days(rows: DataFrame, measures: Sequence[str] = ("episodes_publi
     aggs = []
     for m in measures:
         if m == "revenue_usd":
-            aggs.append(F.coalesce(F.sum("revenue_usd"), F.lit(0.0)).alias("revenue_usd"))
+            aggs.append(F.coalesce(money_sum("revenue_usd"), F.lit(0.0)).alias("revenue_usd"))
         else:
             aggs.append(F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m))
     return rows.groupBy("ds", "creator_id").agg(*aggs)
@@ -90,7 +90,7 @@ def _day_totals(daily: DataFrame, by: Sequence[str]) -> DataFrame:
     agg = daily.groupBy(*by).agg(
         F.count("creator_id").alias("active_creators"),
         F.sum("listens").cast("bigint").alias("listens"),
-        F.sum("revenue_usd").cast("double").alias("revenue_usd"),
+        money_sum("revenue_usd").alias("revenue_usd"),
         F.sum("episodes_published").cast("bigint").alias("episodes_published"),
     )
     return agg.withColumn(
@@ -161,7 +161,7 @@ def daily_monitoring(listening: DataFrame, revenue: DataFrame, match: str = "epi
     if match == "episode":
         per_episode = revenue.filter(F.col("episode_id").isNotNull()).groupBy("episode_id").agg(
             F.count(F.lit(1)).alias("rev_rows"),
-            F.sum("revenue_usd").alias("rev_sum"),
+            money_sum("revenue_usd").alias("rev_sum"),
         )
         paired = listening.join(per_episode, "episode_id", "left").select(
             F.col("event_date").alias("ds"),
@@ -170,12 +170,12 @@ def daily_monitoring(listening: DataFrame, revenue: DataFrame, match: str = "epi
             F.col("rev_sum").alias("revenue_usd"),
         )
         per_creator = paired.groupBy("ds", "creator_id").agg(
-            F.sum("listens").alias("listens"), F.sum("revenue_usd").alias("revenue_usd")
+            F.sum("listens").alias("listens"), money_sum("revenue_usd").alias("revenue_usd")
         )
         out = per_creator.groupBy("ds").agg(
             F.count("creator_id").alias("active_creators"),
             F.sum("listens").cast("bigint").alias("listens"),
-            F.sum("revenue_usd").cast("double").alias("revenue_usd"),
+            money_sum("revenue_usd").alias("revenue_usd"),
         )
     elif match == "episode_day":
         listened = listening.filter(F.col("episode_id").isNotNull()).select(
@@ -184,10 +184,10 @@ def daily_monitoring(listening: DataFrame, revenue: DataFrame, match: str = "epi
         matched = (
             revenue.filter(F.col("episode_id").isNotNull())
             .groupBy("episode_id", "event_date")
-            .agg(F.sum("revenue_usd").alias("revenue_usd"))
+            .agg(money_sum("revenue_usd").alias("revenue_usd"))
             .join(listened, ["episode_id", "event_date"], "left_semi")
             .groupBy(F.col("event_date").alias("ds"))
-            .agg(F.sum("revenue_usd").cast("double").alias("revenue_usd"))
+            .agg(money_sum("revenue_usd").alias("revenue_usd"))
         )
         out = _listening_day_totals(listening).join(matched, "ds", "left")
     else:
@@ -238,7 +238,7 @@ def creator_activity(daily: DataFrame) -> DataFrame:
     return daily.groupBy("creator_id").agg(
         F.sum("episodes_published").cast("bigint").alias("episodes"),
         F.sum("listens").cast("bigint").alias("listens"),
-        F.sum("revenue_usd").cast("double").alias("revenue_usd"),
+        money_sum("revenue_usd").alias("revenue_usd"),
         F.count(F.lit(1)).alias("active_days"),
         F.min("ds").alias("first_ds"),
         F.max("ds").alias("last_ds"),

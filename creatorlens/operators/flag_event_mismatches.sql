@@ -1,0 +1,18 @@
+WITH flags AS (
+  SELECT creator_id,
+           max(CASE WHEN event_name = 'signup' THEN 1 ELSE 0 END)::INTEGER AS did_signup,
+           max(CASE WHEN event_name = 'eligible' THEN 1 ELSE 0 END)::INTEGER AS did_eligible,
+           max(CASE WHEN event_name = 'enroll' THEN 1 ELSE 0 END)::INTEGER AS did_enroll,
+           max(CASE WHEN event_name = 'first_payout' THEN 1 ELSE 0 END)::INTEGER AS did_first_payout
+    FROM creator_events
+    GROUP BY creator_id
+),
+c AS (SELECT DISTINCT creator_id, eligible, enrolled, first_payout FROM creators),
+j AS (
+  SELECT c.*, coalesce(f.did_eligible, 0) AS le, coalesce(f.did_enroll, 0) AS ln,
+         coalesce(f.did_first_payout, 0) AS lp
+  FROM c LEFT JOIN flags f ON f.creator_id = c.creator_id
+)
+SELECT creator_id, 'eligible' AS stage, eligible AS flag, le AS logged FROM j WHERE eligible <> le
+UNION ALL SELECT creator_id, 'enroll', enrolled, ln FROM j WHERE enrolled <> ln
+UNION ALL SELECT creator_id, 'first_payout', first_payout, lp FROM j WHERE first_payout <> lp

@@ -1,0 +1,35 @@
+WITH flags AS (
+  SELECT creator_id,
+           max(CASE WHEN event_name = 'signup' THEN 1 ELSE 0 END)::INTEGER AS did_signup,
+           max(CASE WHEN event_name = 'eligible' THEN 1 ELSE 0 END)::INTEGER AS did_eligible,
+           max(CASE WHEN event_name = 'enroll' THEN 1 ELSE 0 END)::INTEGER AS did_enroll,
+           max(CASE WHEN event_name = 'first_payout' THEN 1 ELSE 0 END)::INTEGER AS did_first_payout
+    FROM creator_events
+    GROUP BY creator_id
+),
+funnel AS (
+  SELECT c.creator_id, c.tier, c.country, c.experiment_group,
+           f.did_signup, f.did_eligible, f.did_enroll, f.did_first_payout
+    FROM flags f JOIN creators c ON f.creator_id = c.creator_id
+),
+totals AS (
+  SELECT tier, experiment_group, sum(did_signup) AS s0, sum(did_eligible) AS s1,
+         sum(did_enroll) AS s2, sum(did_first_payout) AS s3
+  FROM funnel GROUP BY tier, experiment_group
+),
+stages AS (
+  SELECT tier, experiment_group, 'signup' AS stage, s0 AS creators, NULL::BIGINT AS previous FROM totals
+  UNION ALL SELECT tier, experiment_group, 'eligible', s1, s0 FROM totals
+  UNION ALL SELECT tier, experiment_group, 'enroll', s2, s1 FROM totals
+  UNION ALL SELECT tier, experiment_group, 'first_payout', s3, s2 FROM totals
+),
+lost AS (SELECT *, previous - creators AS lost FROM stages)
+SELECT a.tier, a.experiment_group, a.stage, a.creators::BIGINT AS creators, a.previous::BIGINT AS previous,
+       a.lost::BIGINT AS lost,
+       round((a.lost::DOUBLE / NULLIF(a.previous, 0))::DECIMAL(38,10), 4)::DOUBLE AS dropoff_rate,
+       CASE WHEN a.stage = 'signup' THEN NULL ELSE
+         (1 + (SELECT count(*) FROM lost b
+                WHERE b.tier IS NOT DISTINCT FROM a.tier
+                  AND b.experiment_group IS NOT DISTINCT FROM a.experiment_group
+                  AND b.stage <> 'signup' AND b.lost > a.lost))::INTEGER END AS loss_rank
+FROM lost a

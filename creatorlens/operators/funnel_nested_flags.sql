@@ -1,0 +1,15 @@
+WITH flags AS (
+  SELECT creator_id,
+           max(CASE WHEN event_name = 'signup' THEN 1 ELSE 0 END)::INTEGER AS did_signup,
+           max(CASE WHEN event_name = 'eligible' THEN 1 ELSE 0 END)::INTEGER AS did_eligible,
+           max(CASE WHEN event_name = 'enroll' THEN 1 ELSE 0 END)::INTEGER AS did_enroll,
+           max(CASE WHEN event_name = 'first_payout' THEN 1 ELSE 0 END)::INTEGER AS did_first_payout
+    FROM creator_events
+    GROUP BY creator_id
+)
+SELECT creator_id,
+       did_signup,
+       (did_signup * did_eligible)::INTEGER AS did_eligible,
+       (did_signup * did_eligible * did_enroll)::INTEGER AS did_enroll,
+       (did_signup * did_eligible * did_enroll * did_first_payout)::INTEGER AS did_first_payout
+FROM flags

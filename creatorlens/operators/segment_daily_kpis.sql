@@ -1,0 +1,26 @@
+WITH daily AS (
+  WITH l AS (SELECT event_date AS ds, creator_id, sum(listens) AS listens
+               FROM listening_events GROUP BY 1, 2),
+       r AS (SELECT event_date AS ds, creator_id, sum(revenue_usd::DECIMAL(38,6))::DOUBLE AS revenue_usd
+               FROM revenue_events GROUP BY 1, 2),
+       e AS (SELECT published_at::DATE AS ds, creator_id, count(*) AS episodes_published
+               FROM episodes GROUP BY 1, 2),
+       le AS (SELECT coalesce(l.ds, e.ds) AS ds, coalesce(l.creator_id, e.creator_id) AS creator_id,
+                     l.listens, e.episodes_published
+                FROM l FULL OUTER JOIN e ON l.ds = e.ds AND l.creator_id = e.creator_id)
+  SELECT coalesce(le.ds, r.ds) AS ds,
+         coalesce(le.creator_id, r.creator_id) AS creator_id,
+         coalesce(le.episodes_published, 0)::BIGINT AS episodes_published,
+         coalesce(le.listens, 0)::BIGINT AS listens,
+         coalesce(r.revenue_usd, 0)::DOUBLE AS revenue_usd
+  FROM le FULL OUTER JOIN r ON le.ds = r.ds AND le.creator_id = r.creator_id
+),
+seg AS (SELECT DISTINCT creator_id, tier FROM creators)
+SELECT d.ds, s.tier,
+       count(DISTINCT d.creator_id)::BIGINT AS active_creators,
+       sum(d.listens)::BIGINT AS listens,
+       sum(d.revenue_usd::DECIMAL(38,6))::DOUBLE::DOUBLE AS revenue_usd,
+       round((sum(d.revenue_usd::DECIMAL(38,6))::DOUBLE / count(DISTINCT d.creator_id))::DECIMAL(38,10), 4)::DOUBLE AS revenue_per_active_creator,
+       sum(d.episodes_published)::BIGINT AS episodes_published
+FROM daily d LEFT JOIN seg s ON s.creator_id = d.creator_id
+GROUP BY d.ds, s.tier

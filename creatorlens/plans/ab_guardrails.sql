@@ -1,0 +1,45 @@
+WITH units AS (
+  SELECT DISTINCT creator_id, experiment_group FROM creators
+  WHERE eligible = 1 AND experiment_group IN ('control', 'treatment')
+),
+daily AS (
+  WITH l AS (SELECT event_date AS ds, creator_id, sum(listens) AS listens
+               FROM listening_events GROUP BY 1, 2),
+       r AS (SELECT event_date AS ds, creator_id, sum(revenue_usd::DECIMAL(38,6))::DOUBLE AS revenue_usd
+               FROM revenue_events GROUP BY 1, 2),
+       e AS (SELECT published_at::DATE AS ds, creator_id, count(*) AS episodes_published
+               FROM episodes GROUP BY 1, 2),
+       le AS (SELECT coalesce(l.ds, e.ds) AS ds, coalesce(l.creator_id, e.creator_id) AS creator_id,
+                     l.listens, e.episodes_published
+                FROM l FULL OUTER JOIN e ON l.ds = e.ds AND l.creator_id = e.creator_id)
+  SELECT coalesce(le.ds, r.ds) AS ds,
+         coalesce(le.creator_id, r.creator_id) AS creator_id,
+         coalesce(le.episodes_published, 0)::BIGINT AS episodes_published,
+         coalesce(le.listens, 0)::BIGINT AS listens,
+         coalesce(r.revenue_usd, 0)::DOUBLE AS revenue_usd
+  FROM le FULL OUTER JOIN r ON le.ds = r.ds AND le.creator_id = r.creator_id
+),
+per AS (
+  SELECT creator_id, sum(episodes_published) AS e, sum(revenue_usd::DECIMAL(38,6))::DOUBLE AS r, count(*) AS n,
+         (max(ds) - min(ds) + 1) AS span
+  FROM daily GROUP BY creator_id
+),
+v AS (
+  SELECT u.experiment_group AS g, 'episodes_per_day' AS metric, coalesce(p.e::DOUBLE / p.span, 0) AS value
+  FROM units u LEFT JOIN per p ON p.creator_id = u.creator_id
+  UNION ALL
+  SELECT u.experiment_group, 'revenue_per_active_day', p.r / p.n
+  FROM units u JOIN per p ON p.creator_id = u.creator_id
+),
+m AS (
+  SELECT metric,
+         avg(value) FILTER (WHERE g = 'control') AS mc, avg(value) FILTER (WHERE g = 'treatment') AS mt,
+         var_samp(value) FILTER (WHERE g = 'control') AS vc, var_samp(value) FILTER (WHERE g = 'treatment') AS vt,
+         count(value) FILTER (WHERE g = 'control') AS nc, count(value) FILTER (WHERE g = 'treatment') AS nt
+  FROM v GROUP BY metric
+)
+SELECT metric, mc AS control_mean, mt AS treatment_mean, mt - mc AS diff,
+       CASE WHEN nc >= 2 AND nt >= 2 AND (vc > 0 OR vt > 0) THEN (mt - mc) / sqrt(vt / nt + vc / nc) END AS t_stat,
+       CASE WHEN nc >= 2 AND nt >= 2 AND (vc > 0 OR vt > 0) THEN
+         power(vt / nt + vc / nc, 2) / (power(vt / nt, 2) / (nt - 1) + power(vc / nc, 2) / (nc - 1)) END AS dof
+FROM m

@@ -1,0 +1,62 @@
+WITH flags AS (
+  SELECT creator_id,
+           max(CASE WHEN event_name = 'signup' THEN 1 ELSE 0 END)::INTEGER AS did_signup,
+           max(CASE WHEN event_name = 'eligible' THEN 1 ELSE 0 END)::INTEGER AS did_eligible,
+           max(CASE WHEN event_name = 'enroll' THEN 1 ELSE 0 END)::INTEGER AS did_enroll,
+           max(CASE WHEN event_name = 'first_payout' THEN 1 ELSE 0 END)::INTEGER AS did_first_payout
+    FROM creator_events
+    GROUP BY creator_id
+),
+funnel AS (
+  SELECT c.creator_id, c.tier, c.country, c.experiment_group,
+           f.did_signup, f.did_eligible, f.did_enroll, f.did_first_payout
+    FROM flags f JOIN creators c ON f.creator_id = c.creator_id
+),
+daily AS (
+  WITH l AS (SELECT event_date AS ds, creator_id, sum(listens) AS listens
+               FROM listening_events GROUP BY 1, 2),
+       r AS (SELECT event_date AS ds, creator_id, sum(revenue_usd::DECIMAL(38,6))::DOUBLE AS revenue_usd
+               FROM revenue_events GROUP BY 1, 2),
+       e AS (SELECT published_at::DATE AS ds, creator_id, count(*) AS episodes_published
+               FROM episodes GROUP BY 1, 2),
+       le AS (SELECT coalesce(l.ds, e.ds) AS ds, coalesce(l.creator_id, e.creator_id) AS creator_id,
+                     l.listens, e.episodes_published
+                FROM l FULL OUTER JOIN e ON l.ds = e.ds AND l.creator_id = e.creator_id)
+  SELECT coalesce(le.ds, r.ds) AS ds,
+         coalesce(le.creator_id, r.creator_id) AS creator_id,
+         coalesce(le.episodes_published, 0)::BIGINT AS episodes_published,
+         coalesce(le.listens, 0)::BIGINT AS listens,
+         coalesce(r.revenue_usd, 0)::DOUBLE AS revenue_usd
+  FROM le FULL OUTER JOIN r ON le.ds = r.ds AND le.creator_id = r.creator_id
+),
+kpis AS (SELECT ds FROM daily GROUP BY ds),
+checks AS (
+  SELECT 'stg_creators' AS model, 'creator_id' AS column_name, 'not_null' AS check_name, count(*) FILTER (WHERE creator_id IS NULL)::BIGINT AS failures FROM creators
+  UNION ALL SELECT 'stg_creators', 'creator_id', 'unique', (SELECT count(*) FROM (SELECT creator_id FROM creators WHERE creator_id IS NOT NULL GROUP BY creator_id HAVING count(*) > 1))::BIGINT
+  UNION ALL SELECT 'stg_creators', 'tier', 'accepted_values', count(DISTINCT tier) FILTER (WHERE tier IS NOT NULL AND tier NOT IN ('Small', 'Mid', 'Large'))::BIGINT FROM creators
+  UNION ALL SELECT 'stg_creators', 'experiment_group', 'accepted_values', count(DISTINCT experiment_group) FILTER (WHERE experiment_group IS NOT NULL AND experiment_group NOT IN ('control', 'treatment'))::BIGINT FROM creators
+  UNION ALL SELECT 'stg_podcasts' AS model, 'podcast_id' AS column_name, 'not_null' AS check_name, count(*) FILTER (WHERE podcast_id IS NULL)::BIGINT AS failures FROM podcasts
+  UNION ALL SELECT 'stg_podcasts', 'podcast_id', 'unique', (SELECT count(*) FROM (SELECT podcast_id FROM podcasts WHERE podcast_id IS NOT NULL GROUP BY podcast_id HAVING count(*) > 1))::BIGINT
+  UNION ALL SELECT 'stg_podcasts', 'creator_id', 'relationships', count(*) FILTER (WHERE x.creator_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM creators y WHERE y.creator_id = x.creator_id))::BIGINT FROM podcasts x
+  UNION ALL SELECT 'stg_episodes' AS model, 'episode_id' AS column_name, 'not_null' AS check_name, count(*) FILTER (WHERE episode_id IS NULL)::BIGINT AS failures FROM episodes
+  UNION ALL SELECT 'stg_episodes', 'episode_id', 'unique', (SELECT count(*) FROM (SELECT episode_id FROM episodes WHERE episode_id IS NOT NULL GROUP BY episode_id HAVING count(*) > 1))::BIGINT
+  UNION ALL SELECT 'stg_episodes', 'podcast_id', 'relationships', count(*) FILTER (WHERE x.podcast_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM podcasts y WHERE y.podcast_id = x.podcast_id))::BIGINT FROM episodes x
+  UNION ALL SELECT 'stg_creator_events', 'event_name', 'accepted_values', count(DISTINCT event_name) FILTER (WHERE event_name IS NOT NULL AND event_name NOT IN ('signup', 'eligible', 'enroll', 'first_payout'))::BIGINT FROM creator_events
+  UNION ALL SELECT 'stg_creator_events', 'creator_id', 'relationships', count(*) FILTER (WHERE x.creator_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM creators y WHERE y.creator_id = x.creator_id))::BIGINT FROM creator_events x
+  UNION ALL SELECT 'stg_listening_events', 'episode_id', 'relationships', count(*) FILTER (WHERE x.episode_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM episodes y WHERE y.episode_id = x.episode_id))::BIGINT FROM listening_events x
+  UNION ALL SELECT 'stg_revenue_events', 'episode_id', 'relationships', count(*) FILTER (WHERE x.episode_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM episodes y WHERE y.episode_id = x.episode_id))::BIGINT FROM revenue_events x
+  UNION ALL SELECT 'dim_creator' AS model, 'creator_id' AS column_name, 'not_null' AS check_name, count(*) FILTER (WHERE creator_id IS NULL)::BIGINT AS failures FROM creators
+  UNION ALL SELECT 'dim_creator', 'creator_id', 'unique', (SELECT count(*) FROM (SELECT creator_id FROM creators WHERE creator_id IS NOT NULL GROUP BY creator_id HAVING count(*) > 1))::BIGINT
+  UNION ALL SELECT 'dim_podcast' AS model, 'podcast_id' AS column_name, 'not_null' AS check_name, count(*) FILTER (WHERE podcast_id IS NULL)::BIGINT AS failures FROM podcasts
+  UNION ALL SELECT 'dim_podcast', 'podcast_id', 'unique', (SELECT count(*) FROM (SELECT podcast_id FROM podcasts WHERE podcast_id IS NOT NULL GROUP BY podcast_id HAVING count(*) > 1))::BIGINT
+  UNION ALL SELECT 'dim_podcast', 'creator_id', 'relationships', count(*) FILTER (WHERE x.creator_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM creators y WHERE y.creator_id = x.creator_id))::BIGINT FROM podcasts x
+  UNION ALL SELECT 'fct_creator_daily' AS model, 'ds' AS column_name, 'not_null' AS check_name, count(*) FILTER (WHERE ds IS NULL)::BIGINT AS failures FROM daily
+  UNION ALL SELECT 'fct_creator_daily', 'creator_id', 'relationships', count(*) FILTER (WHERE x.creator_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM creators y WHERE y.creator_id = x.creator_id))::BIGINT FROM daily x
+  UNION ALL SELECT 'fct_creator_funnel', 'creator_id', 'relationships', count(*) FILTER (WHERE x.creator_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM creators y WHERE y.creator_id = x.creator_id))::BIGINT FROM funnel x
+  UNION ALL SELECT 'fct_creator_funnel', NULL, 'funnel_monotonic',
+    (SELECT count(*) FROM (SELECT sum(did_signup) s, sum(did_eligible) e, sum(did_enroll) n, sum(did_first_payout) p
+                           FROM funnel) t WHERE NOT (s >= e AND e >= n AND n >= p))::BIGINT
+  UNION ALL SELECT 'metric_daily_kpis' AS model, 'ds' AS column_name, 'not_null' AS check_name, count(*) FILTER (WHERE ds IS NULL)::BIGINT AS failures FROM kpis
+  UNION ALL SELECT 'metric_daily_kpis', 'ds', 'unique', (SELECT count(*) FROM (SELECT ds FROM kpis WHERE ds IS NOT NULL GROUP BY ds HAVING count(*) > 1))::BIGINT
+)
+SELECT model, column_name, check_name, failures, failures = 0 AS passed FROM checks

@@ -1,0 +1,21 @@
+WITH cut AS (SELECT max(published_at::DATE) - 30 AS c FROM episodes),
+eps AS (
+  SELECT creator_id,
+         count(*) FILTER (WHERE published_at::DATE >= (SELECT c FROM cut) - 30
+                            AND published_at::DATE < (SELECT c FROM cut)) AS prior30,
+         count(*) FILTER (WHERE published_at::DATE < (SELECT c FROM cut)) AS before_cut,
+         count(*) FILTER (WHERE published_at::DATE >= (SELECT c FROM cut)) AS after_cut
+  FROM episodes GROUP BY creator_id
+),
+lis AS (
+  SELECT creator_id, sum(listens) AS listens FROM listening_events
+  WHERE event_date < (SELECT c FROM cut) GROUP BY creator_id
+)
+SELECT c.creator_id, c.tier, c.country, c.experiment_group,
+       coalesce(eps.prior30, 0)::BIGINT AS episodes_prior_30d,
+       coalesce(eps.before_cut, 0)::BIGINT AS episodes_before,
+       coalesce(lis.listens, 0)::BIGINT AS listens_before,
+       CASE WHEN coalesce(eps.after_cut, 0) = 0 THEN 1 ELSE 0 END::INTEGER AS label_churn
+FROM creators c
+LEFT JOIN eps ON eps.creator_id = c.creator_id
+LEFT JOIN lis ON lis.creator_id = c.creator_id

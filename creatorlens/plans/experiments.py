@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creatorlens.functions.columns import ratio, round_half_away, seeded_unit
+from creatorlens.functions.columns import money_sum, ratio, round_half_away, seeded_unit
 from creatorlens.functions.stats import (
     Z_975,
     poisson_one_weight,
@@ -94,7 +94,7 @@ def eligible_units(creators: DataFrame, arm: str = "experiment_group") -> DataFr
 
 def revenue_per_unit(creators: DataFrame, revenue: DataFrame, arm: str = "experiment_group") -> DataFrame:
     """Total non-NULL revenue per eligible experiment creator, 0 if none."""
-    totals = revenue.groupBy("creator_id").agg(F.sum("revenue_usd").alias("value"))
+    totals = revenue.groupBy("creator_id").agg(money_sum("revenue_usd").alias("value"))
     return eligible_units(creators, arm).join(totals, "creator_id", "left").select(
         "creator_id", arm, F.coalesce("value", F.lit(0.0)).alias("value")
     )
@@ -159,7 +159,7 @@ def ab_guardrails(creators: DataFrame, daily: DataFrame, arm: str = "experiment_
     units = eligible_units(creators, arm)
     per = daily.groupBy("creator_id").agg(
         F.sum("episodes_published").alias("_eps"),
-        F.sum("revenue_usd").alias("_rev"),
+        money_sum("revenue_usd").alias("_rev"),
         F.count(F.lit(1)).alias("_rows"),
         (F.datediff(F.max("ds"), F.min("ds")) + 1).alias("_span"),
     )

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creatorlens.functions.columns import money_sum
+
 SEGMENTS: tuple[str, ...] = ("tier", "country", "experiment_group")
 PROPENSITY_NUMERIC: tuple[str, ...] = ("episodes_180d", "listens_180d", "revenue_180d")
 CHURN_NUMERIC: tuple[str, ...] = ("episodes_last_30d", "episodes_180d", "listens_180d")
@@ -34,7 +36,7 @@ def _activity(episodes: DataFrame, listening: DataFrame, revenue: DataFrame | No
     return rows.groupBy("creator_id").agg(
         F.sum("_ep").cast("bigint").alias("_episodes"),
         F.sum("_li").cast("bigint").alias("_listens"),
-        F.sum("_rev").alias("_revenue"),
+        money_sum("_rev").alias("_revenue"),
     )
 
 

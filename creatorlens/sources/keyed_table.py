@@ -18,9 +18,10 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creatorlens.functions.columns import money_sum
 from creatorlens.sources.tables import path_exists
 
-_COMBINE = {"sum": F.sum, "max": F.max}
+_COMBINE = {"sum": F.sum, "max": F.max, "money": money_sum}
 
 
 def _combine(df: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
@@ -49,7 +50,7 @@ def merge_batch(
     """Merge one batch of per-row changes into the keyed table at `path`.
 
     `measures` maps each measure to how changes combine with stored values:
-    "sum" adds them, "max" keeps the larger. Only keys the batch touches are
+    "sum" adds them, "money" adds amounts exactly (see money_sum), "max" keeps the larger. Only keys the batch touches are
     written. The stored rows of those keys are found with a null-safe semi
     join, so the merge reads and writes in proportion to the batch.
     """

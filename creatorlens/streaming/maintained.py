@@ -80,7 +80,7 @@ def start_creator_daily(
     rows = creator_day_increments(
         frames.get("listening_events"), frames.get("revenue_events"), frames.get("episodes")
     )
-    measures = {"listens": "sum", "revenue_usd": "sum"}
+    measures = {"listens": "sum", "revenue_usd": "money"}
     if "episodes" in frames:
         measures = {"episodes_published": "sum", **measures}
 

@@ -1,0 +1,7 @@
+WITH l AS (SELECT event_date AS ds, creator_id, sum(listens) AS listens
+             FROM listening_events GROUP BY 1, 2),
+     r AS (SELECT event_date AS ds, creator_id, sum(revenue_usd::DECIMAL(38,6))::DOUBLE AS revenue_usd
+             FROM revenue_events GROUP BY 1, 2)
+SELECT coalesce(l.ds, r.ds) AS ds, coalesce(l.creator_id, r.creator_id) AS creator_id,
+       coalesce(l.listens, 0)::BIGINT AS listens, coalesce(r.revenue_usd, 0)::DOUBLE AS revenue_usd
+FROM l FULL OUTER JOIN r ON l.ds = r.ds AND l.creator_id = r.creator_id
