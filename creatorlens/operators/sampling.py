@@ -54,9 +54,8 @@ def sample_per_group(
     sizes = sizes.withColumn("_cut", F.least(F.lit(1.0), F.lit(want) / F.col("_m")))
     cand = items.join(sizes, by).filter(F.col("_u") < F.col("_cut"))
     short = (
-        cand.groupBy(by).agg(F.count(F.lit(1)).alias("_c"))
-        .join(sizes, by)
-        .filter(F.col("_c") < F.least(F.col("_m"), F.lit(n)))
+        sizes.join(cand.groupBy(by).agg(F.count(F.lit(1)).alias("_c")), by, "left")
+        .filter(F.coalesce(F.col("_c"), F.lit(0)) < F.least(F.col("_m"), F.lit(n)))
         .select(by)
     )
     rescue = items.join(short, by, "left_semi").withColumn("_m", F.lit(None)).withColumn("_cut", F.lit(None))
