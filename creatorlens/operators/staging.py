@@ -74,9 +74,9 @@ def dim_podcast(stg: DataFrame) -> DataFrame:
 def one_per_creator(creators: DataFrame, *cols: str) -> DataFrame:
     """One row per creator_id with the given attributes.
 
-    Repeated creator rows are exact copies, so any one of them serves. The
-    deduplication is an aggregate with map-side combining, so copies collapse
-    before the shuffle.
+    Repeated creator rows are exact copies, so dropping duplicate rows of
+    the selected columns leaves one row per creator. The distinct is a hash
+    aggregate with map-side combining, so copies collapse before the shuffle.
     """
-    others = [c for c in cols if c != "creator_id"]
-    return creators.groupBy("creator_id").agg(*[F.first(c).alias(c) for c in others])
+    names = ["creator_id", *[c for c in cols if c != "creator_id"]]
+    return creators.select(*names).distinct()
