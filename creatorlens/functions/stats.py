@@ -122,3 +122,23 @@ def poisson_one_weight(u: Column, max_k: int = 12) -> Column:
     for k in reversed(range(max_k)):
         expr = F.when(u < F.lit(cumulative[k]), F.lit(k)).otherwise(expr)
     return expr
+
+
+def diff_in_proportions(
+    df: DataFrame, p1: str, n1: str, p2: str, n2: str, alpha: float = 0.05
+) -> DataFrame:
+    """Add diff = p2 - p1 and its unpooled Wald interval (ci_low, ci_high) to a table of comparisons.
+
+    Each row is one comparison of two proportions with their sample sizes;
+    the interval is not clipped and is NULL when either size is 0.
+    """
+    z = Z_975 if alpha == 0.05 else _normal_quantile(1 - alpha / 2)
+    half = wald_halfwidth(F.col(p1), F.col(n1), F.col(p2), F.col(n2), z)
+    diff = F.col(p2) - F.col(p1)
+    return df.withColumn("diff", diff).withColumn("ci_low", diff - half).withColumn("ci_high", diff + half)
+
+
+def _normal_quantile(q: float) -> float:
+    from statistics import NormalDist
+
+    return NormalDist().inv_cdf(q)

@@ -52,15 +52,19 @@ def ingest_raw_tables(spark: SparkSession, source_dir: str, warehouse_dir: str,
     missing = missing_inputs(spark, source_dir, RAW_TABLES, fmt)
     if missing:
         raise FileNotFoundError(f"missing raw inputs in {source_dir}: {', '.join(missing)}")
-    counts = []
+    stored = {}
     for name in RAW_TABLES:
-        stored = write_table(read_table(spark, source_dir, name, fmt), f"{warehouse_dir}/raw_{name}")
-        stored.createOrReplaceTempView(f"v_raw_{name}")
-        counts.append(stored.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+        stored[name] = write_table(read_table(spark, source_dir, name, fmt), f"{warehouse_dir}/raw_{name}")
+        stored[name].createOrReplaceTempView(f"v_raw_{name}")
+    return table_row_counts(stored)
+
+
+def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
+    """(table_name, n_rows) for each named table, counting repeated and NULL-keyed rows."""
+    return union_all([
+        df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
+        for name, df in tables.items()
+    ])
 
 
 def not_null_row(model: str, df: DataFrame, column: str) -> DataFrame:
