@@ -195,27 +195,38 @@ def build_warehouse(spark: SparkSession, raw_dir: str, warehouse_dir: str, fmt:
     written: set[str] = set()
     results: dict[str, list] = {}
     status = []
-    for model in stg:
-        results[model] = union_all(checks_by_model(current)[model]).collect()
-    for model in MARTS:
-        ok = all(r["passed"] for up in UPSTREAM[model] for r in results[up])
-        if ok:
-            current[model] = write_table(current[model], f"{warehouse_dir}/{model}")
-            current[model].createOrReplaceTempView(model)
-            written.add(model)
-            _refresh(current, written)
-        status.append((model, ok))
-        results[model] = union_all(checks_by_model(current)[model]).collect()
+    for wave in WAVES:
+        for model in wave:
+            if model in stg:
+                continue
+            ok = all(r["passed"] for up in UPSTREAM[model] for r in results[up])
+            if ok:
+                current[model] = write_table(current[model], f"{warehouse_dir}/{model}")
+                current[model].createOrReplaceTempView(model)
+                written.add(model)
+                _refresh(current, written)
+            status.append((model, ok))
+        # All checks of one wave run as one job.
+        checks = checks_by_model(current)
+        rows = union_all([row for model in wave for row in checks[model]]).collect()
+        for model in wave:
+            results[model] = [r for r in rows if r["model"] == model]
     spark.createDataFrame(status, "model string, published boolean").coalesce(1).write.mode("overwrite").parquet(
         f"{warehouse_dir}/build_status"
     )
-    rows = [tuple(r) for model_rows in results.values() for r in model_rows]
+    ordered = [tuple(r) for rows in checks_by_model(current) for r in results[rows]]
     return spark.createDataFrame(
-        rows, "model string, column_name string, check_name string, failures bigint, passed boolean"
+        ordered, "model string, column_name string, check_name string, failures bigint, passed boolean"
     )
 
 
-MARTS = ("dim_creator", "dim_podcast", "fct_creator_daily", "fct_creator_funnel", "metric_daily_kpis")
+# Models built and checked together: each wave depends only on earlier waves.
+WAVES = (
+    ("stg_creators", "stg_podcasts", "stg_episodes", "stg_creator_events", "stg_listening_events", "stg_revenue_events"),
+    ("dim_creator", "dim_podcast", "fct_creator_daily"),
+    ("fct_creator_funnel",),
+    ("metric_daily_kpis",),
+)
 
 
 def _refresh(current: dict[str, DataFrame], written: set[str]) -> None:

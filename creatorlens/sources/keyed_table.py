@@ -8,59 +8,106 @@ re-executed streaming micro-batch) rewrites the same folder with the same
 rows and never double counts. The batch folders are the record of which
 batches were merged.
 
+Stored rows can also be split by a coarse partition value of the key (for
+example the month of a date); a merge then reads only the partitions its
+batch touches, so its cost follows the batch, not the table.
+
 Keys may be NULL; a NULL key is a group of its own, as in GROUP BY.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlens.functions.columns import money_sum
-from creatorlens.sources.tables import path_exists
 
 _COMBINE = {"sum": F.sum, "max": F.max, "money": money_sum}
+PART = "kpart"
+_BATCH_DIR = re.compile(r"^batch=(\d+)$")
 
 
 def _combine(df: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
     return df.groupBy(*keys).agg(*[_COMBINE[how](m).alias(m) for m, how in measures.items()])
 
 
-def read_current(spark: SparkSession, path: str, keys: Sequence[str], measures: Sequence[str], before: int | None = None) -> DataFrame:
-    """The latest stored row per key (optionally from batches before `before` only)."""
-    stored = spark.read.parquet(path)
-    if before is not None:
-        stored = stored.filter(F.col("batch") < before)
+def _latest(stored: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     latest = stored.groupBy(*keys).agg(F.max_by(F.struct(*measures), F.col("batch")).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{m}").alias(m) for m in measures])
 
 
+def read_current(
+    spark: SparkSession, path: str, keys: Sequence[str], measures: Sequence[str], empty_schema: str | None = None
+) -> DataFrame:
+    """The latest stored row per key, from completely written batches only.
+
+    A table with no merged batch reads as an empty frame of `empty_schema`.
+    """
+    batches = merged_batches(spark, path)
+    if not batches:
+        if empty_schema is None:
+            raise FileNotFoundError(f"no merged batches in {path}")
+        return spark.createDataFrame([], empty_schema)
+    stored = spark.read.option("basePath", path).parquet(*[f"{path}/batch={b}" for b in batches])
+    return _latest(stored, keys, measures)
+
+
 def merged_batches(spark: SparkSession, path: str) -> list[int]:
-    """Ids of the batches already merged into the table."""
-    if not path_exists(spark, path):
+    """Ids of the batches already merged into the table, from the folder listing."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
         return []
-    return sorted(r[0] for r in spark.read.parquet(path).select("batch").distinct().collect())
+    ids = []
+    for status in fs.listStatus(hpath):
+        m = _BATCH_DIR.match(status.getPath().getName())
+        if status.isDirectory() and m and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            ids.append(int(m.group(1)))
+    return sorted(ids)
 
 
 def merge_batch(
-    spark: SparkSession, path: str, batch_id: int, changes: DataFrame, keys: Sequence[str], measures: Mapping[str, str]
+    spark: SparkSession,
+    path: str,
+    batch_id: int,
+    changes: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, str],
+    partition: Callable[[], Column] | None = None,
 ) -> None:
     """Merge one batch of per-row changes into the keyed table at `path`.
 
     `measures` maps each measure to how changes combine with stored values:
-    "sum" adds them, "money" adds amounts exactly (see money_sum), "max" keeps the larger. Only keys the batch touches are
-    written. The stored rows of those keys are found with a null-safe semi
-    join, so the merge reads and writes in proportion to the batch.
+    "sum" adds them, "money" adds amounts exactly (see money_sum), "max"
+    keeps the larger. Only keys the batch touches are written. `partition`
+    gives a coarse partition value computed from the keys (a Column
+    expression); merges then read only the partitions the batch touches.
     """
     batch = _combine(changes, keys, measures)
+    if partition is not None:
+        batch = batch.withColumn(PART, partition())
     out = f"{path}/batch={int(batch_id)}"
-    has_prior = path_exists(spark, path) and any(b < batch_id for b in merged_batches(spark, path))
-    if has_prior:
-        prior = read_current(spark, path, keys, list(measures), before=batch_id)
+    earlier = [b for b in merged_batches(spark, path) if b < batch_id]
+    if earlier:
+        stored = spark.read.option("basePath", path).parquet(*[f"{path}/batch={b}" for b in earlier])
+        if partition is not None:
+            parts = [r[0] for r in batch.select(PART).distinct().collect()]
+            named = [p for p in parts if p is not None]
+            keep = F.col(PART).isin(named) if named else F.lit(False)
+            if len(named) < len(parts):
+                keep = keep | F.col(PART).isNull()
+            stored = stored.filter(keep)
         touched = batch.select(*[F.col(k).alias(f"_k_{k}") for k in keys])
-        cond = [prior[k].eqNullSafe(touched[f"_k_{k}"]) for k in keys]
-        prior = prior.join(touched, cond, "left_semi")
-        batch = _combine(prior.unionByName(batch), keys, measures)
-    batch.write.mode("overwrite").parquet(out)
+        cond = [stored[k].eqNullSafe(touched[f"_k_{k}"]) for k in keys]
+        prior = _latest(stored.join(touched, cond, "left_semi"), keys, list(measures))
+        batch = _combine(prior.unionByName(batch.drop(PART) if partition is not None else batch), keys, measures)
+        if partition is not None:
+            batch = batch.withColumn(PART, partition())
+    writer = batch.write.mode("overwrite")
+    if partition is not None:
+        writer = writer.partitionBy(PART)
+    writer.parquet(out)

@@ -15,7 +15,8 @@ from __future__ import annotations
 import zlib
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from creatorlens.operators.daily import creator_day_increments
@@ -26,6 +27,11 @@ from creatorlens.sources.schemas import schema_of
 from creatorlens.sources.tables import conform
 
 DAY_KEYS = ("ds", "creator_id")
+
+
+def day_month() -> Column:
+    """Month of a creator-day, the coarse partition of the stored creator-day table."""
+    return F.date_format(F.col("ds"), "yyyy-MM")
 FLAG_KEYS = ("creator_id",)
 
 
@@ -85,7 +91,7 @@ def start_creator_daily(
         measures = {"episodes_published": "sum", **measures}
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, table_path, batch_id, batch, DAY_KEYS, measures)
+        merge_batch(batch.sparkSession, table_path, batch_id, batch, DAY_KEYS, measures, partition=day_month)
 
     return _start(rows, merge, checkpoint_path, available_now, f"creator_daily_{zlib.crc32(table_path.encode())}")
 
@@ -93,7 +99,8 @@ def start_creator_daily(
 def read_creator_daily(spark: SparkSession, table_path: str, with_episodes: bool = False) -> DataFrame:
     """The maintained creator-day table; absent measures read as 0."""
     measures = ["episodes_published", "listens", "revenue_usd"] if with_episodes else ["listens", "revenue_usd"]
-    cur = read_current(spark, table_path, DAY_KEYS, measures)
+    schema = ", ".join(["ds date", "creator_id bigint", *[f"{m} {'double' if m == 'revenue_usd' else 'bigint'}" for m in measures]])
+    cur = read_current(spark, table_path, DAY_KEYS, measures, empty_schema=schema)
     return cur.fillna(0, subset=[m for m in measures if m != "revenue_usd"]).fillna(0.0, subset=["revenue_usd"])
 
 
@@ -121,4 +128,5 @@ def start_funnel_flags(
 
 
 def read_funnel_flags(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_current(spark, table_path, FLAG_KEYS, list(FLAG_COLUMNS))
+    schema = ", ".join(["creator_id bigint", *[f"{c} int" for c in FLAG_COLUMNS]])
+    return read_current(spark, table_path, FLAG_KEYS, list(FLAG_COLUMNS), empty_schema=schema)
