@@ -152,7 +152,7 @@ def funnel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funnel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     out = FN.funnel_by_segment(_funnel(spark, data_dir))
-    export_csv(out, f"{run_folder(spark, 'reports')}/funnel_by_tier_experiment.csv")
+    export_csv(out, f"{run_folder(spark, 'reports')}/funnel_by_tier_experiment.csv", order_by=("tier", "experiment_group"))
     return out
 
 
@@ -188,7 +188,7 @@ def metric_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     out = K.daily_monitoring(_listening(spark, data_dir), _revenue(spark, data_dir), match="episode")
-    export_csv(out, f"{run_folder(spark, 'reports')}/daily_monitoring.csv")
+    export_csv(out, f"{run_folder(spark, 'reports')}/daily_monitoring.csv", order_by=("ds",))
     return out
 
 
@@ -258,14 +258,14 @@ def streaming_funnel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ab_summary_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = E.ab_summary_counts(_creators(spark, data_dir))
-    export_csv(out, f"{run_folder(spark, 'reports')}/ab_summary_counts.csv")
+    export_csv(out, f"{run_folder(spark, 'reports')}/ab_summary_counts.csv", order_by=("experiment_group",))
     return out
 
 
 def ab_effect_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     creators = _creators(spark, data_dir)
     folder = run_folder(spark, "reports")
-    export_csv(E.ab_summary_counts(creators), f"{folder}/ab_summary_counts.csv")
+    export_csv(E.ab_summary_counts(creators), f"{folder}/ab_summary_counts.csv", order_by=("experiment_group",))
     out = E.ab_effect_estimate(creators)
     export_csv(out, f"{folder}/ab_effect_estimate.csv")
     return out
@@ -375,7 +375,8 @@ def propensity_targets_not_enrolled(spark: SparkSession, data_dir: str) -> DataF
         return spark.createDataFrame([], _list_schema(A.PROPENSITY_LIST_COLUMNS, "p_enroll"))
     candidates = sm.scored.filter(F.col("label_enrolled") == 0)
     ranked = M.top_k(candidates, "p_enroll", A.PROPENSITY_LIST_COLUMNS, 2000)
-    export_csv(ranked, f"{run_folder(spark, 'reports')}/propensity_targets_not_enrolled.csv")
+    export_csv(ranked, f"{run_folder(spark, 'reports')}/propensity_targets_not_enrolled.csv",
+               order_by=("p_enroll", "creator_id"), descending=("p_enroll",))
     return ranked
 
 

@@ -38,7 +38,7 @@ def funnel_step(stg: dict[str, DataFrame], out: str) -> list[Written]:
     summary = FN.funnel_summary(flags)
     by_segment = FN.funnel_by_segment(FN.fct_creator_funnel(flags, stg["stg_creators"]))
     export_csv(summary, f"{out}/funnel_summary.csv")
-    export_csv(by_segment, f"{out}/funnel_by_tier_experiment.csv")
+    export_csv(by_segment, f"{out}/funnel_by_tier_experiment.csv", order_by=("tier", "experiment_group"))
     return [Written("funnel_summary", f"{out}/funnel_summary.csv", summary),
             Written("funnel_by_tier_experiment", f"{out}/funnel_by_tier_experiment.csv", by_segment)]
 
@@ -46,7 +46,7 @@ def funnel_step(stg: dict[str, DataFrame], out: str) -> list[Written]:
 def ab_step(stg: dict[str, DataFrame], out: str) -> list[Written]:
     counts = E.ab_summary_counts(stg["stg_creators"])
     effect = E.ab_effect_estimate(stg["stg_creators"])
-    export_csv(counts, f"{out}/ab_summary_counts.csv")
+    export_csv(counts, f"{out}/ab_summary_counts.csv", order_by=("experiment_group",))
     export_csv(effect, f"{out}/ab_effect_estimate.csv")
     return [Written("ab_summary_counts", f"{out}/ab_summary_counts.csv", counts),
             Written("ab_effect_estimate", f"{out}/ab_effect_estimate.csv", effect)]
@@ -54,7 +54,7 @@ def ab_step(stg: dict[str, DataFrame], out: str) -> list[Written]:
 
 def monitoring_step(stg: dict[str, DataFrame], out: str) -> list[Written]:
     mon = K.daily_monitoring(stg["stg_listening_events"], stg["stg_revenue_events"], match="episode")
-    export_csv(mon, f"{out}/daily_monitoring.csv")
+    export_csv(mon, f"{out}/daily_monitoring.csv", order_by=("ds",))
     return [Written("daily_monitoring", f"{out}/daily_monitoring.csv", mon)]
 
 
@@ -77,7 +77,7 @@ def _model_outputs(spark: SparkSession, sm: M.ScoredModel | None, name: str, lis
     report = M.model_report(sm)
     write_text(spark, M.report_lines(report), f"{out}/{name}_model_report.txt")
     ranked = M.top_k(sm.scored, sm.score_col, cols, k)
-    export_csv(ranked, f"{out}/{list_name}.csv")
+    export_csv(ranked, f"{out}/{list_name}.csv", order_by=(sm.score_col, "creator_id"), descending=(sm.score_col,))
     return [Written(f"{name}_model_report", f"{out}/{name}_model_report.txt", report),
             Written(list_name, f"{out}/{list_name}.csv", ranked)]
 

@@ -8,6 +8,7 @@ file each.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +24,14 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return df.sparkSession.read.parquet(path)
 
 
-def export_csv(df: DataFrame, path: str) -> None:
+def export_csv(df: DataFrame, path: str, order_by: Sequence[str] = (), descending: Sequence[str] = ()) -> None:
     """Write a bounded report as one CSV file with a header, replacing `path`.
 
-    Doubles are written in plain notation (no exponent), so large money
-    amounts stay readable.
+    Rows are sorted by the columns `order_by` (those in `descending` from
+    high to low, NULLs last) inside the single output file; a sort placed
+    before the coalesce would be dropped by the optimizer. Doubles are
+    written in plain notation (no exponent), so large money amounts stay
+    readable. Values keep their leading and trailing spaces.
     """
     cols = []
     for f in df.schema.fields:
@@ -40,11 +44,15 @@ def export_csv(df: DataFrame, path: str) -> None:
             cols.append(trimmed.alias(f.name))
         else:
             cols.append(F.col(f.name))
+    keys = [F.col(c).desc_nulls_last() if c in descending else F.col(c).asc_nulls_last() for c in order_by]
+    single = df.coalesce(1)
+    if keys:
+        single = single.sortWithinPartitions(*keys)
     (
-        df.select(*cols)
-        .coalesce(1)
-        .write.mode("overwrite")
+        single.select(*cols).write.mode("overwrite")
         .option("header", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 

@@ -53,3 +53,15 @@ def test_build_publishes_only_models_whose_upstream_checks_pass(spark, scratch_d
     assert sum(1 for r in report.values() if not r["passed"]) == 2
     funnel = spark.read.parquet(f"{wh}/fct_creator_funnel")
     assert funnel.agg(F.sum("did_enroll")).collect()[0][0] == 4
+
+
+def test_csv_report_keeps_order_and_spaces(spark, scratch_dir):
+    from creatorlens.sources.sinks import export_csv
+    # Made-up segment rows with padded and NULL values.
+    df = spark.createDataFrame([("Small", 2.0), (" Mid", 1.5), (None, 3.0), ("Large", 12345678.25)],
+                               "tier string, rate double").repartition(3)
+    export_csv(df, f"{scratch_dir}/r.csv", order_by=("tier",))
+    import glob
+    (part,) = glob.glob(f"{scratch_dir}/r.csv/part-*.csv")
+    lines = open(part).read().splitlines()
+    assert lines == ["tier,rate", " Mid,1.5", "Large,12345678.25", "Small,2", ",3"]
