@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from creatorlens.operators import daily as K
 from creatorlens.operators import enrich as R
 from creatorlens.operators import funnel as FN
+from creatorlens.operators import lifecycle as LC
 from creatorlens.operators import quality as Q
 from creatorlens.operators import sampling as SM
 from creatorlens.operators import staging as S
@@ -457,3 +458,23 @@ def check_funnel_monotonic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.quality_report(W.staged(spark, data_dir))
+
+
+# Lifecycle timing and date checks
+
+
+def stage_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LC.stage_timing(_events(spark, data_dir), _creators(spark, data_dir))
+
+
+def check_listens_before_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    return LC.listens_before_publish(_listening(spark, data_dir), _episodes(spark, data_dir))
+
+
+def churn_model_report_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out quality of the churn forest trained on features from before the label window."""
+    feats = FT.churn_features_leak_free(_creators(spark, data_dir), _episodes(spark, data_dir), _listening(spark, data_dir))
+    sm = M.fit_churn(feats, num_cols=FT.CHURN_NUMERIC_LEAK_FREE)
+    if sm is None:
+        return spark.createDataFrame([], "label string, precision double, recall double, f1 double, support bigint, roc_auc double")
+    return M.model_report(sm)

@@ -1,0 +1,26 @@
+WITH firsts AS (
+  SELECT creator_id,
+         min(event_ts) FILTER (WHERE event_name = 'signup') AS signup,
+         min(event_ts) FILTER (WHERE event_name = 'eligible') AS eligible,
+         min(event_ts) FILTER (WHERE event_name = 'enroll') AS enroll,
+         min(event_ts) FILTER (WHERE event_name = 'first_payout') AS first_payout
+  FROM creator_events WHERE creator_id IS NOT NULL GROUP BY creator_id
+),
+long AS (
+  SELECT creator_id, 1 AS stage_no, 'eligible' AS stage, datediff('day', signup::DATE, eligible::DATE) AS days
+  FROM firsts WHERE signup IS NOT NULL AND eligible IS NOT NULL
+  UNION ALL
+  SELECT creator_id, 2, 'enroll', datediff('day', signup::DATE, enroll::DATE)
+  FROM firsts WHERE signup IS NOT NULL AND enroll IS NOT NULL
+  UNION ALL
+  SELECT creator_id, 3, 'first_payout', datediff('day', signup::DATE, first_payout::DATE)
+  FROM firsts WHERE signup IS NOT NULL AND first_payout IS NOT NULL
+)
+SELECT c.tier, c.experiment_group, l.stage,
+       count(*)::BIGINT AS creators,
+       avg(l.days) AS mean_days,
+       count(*) FILTER (WHERE l.days <= 30)::BIGINT AS within_30d,
+       count(*) FILTER (WHERE l.days <= 90)::BIGINT AS within_90d
+FROM long l JOIN creators c ON c.creator_id = l.creator_id
+GROUP BY c.tier, c.experiment_group, l.stage_no, l.stage
+ORDER BY c.tier NULLS LAST, c.experiment_group NULLS LAST, l.stage_no

@@ -24,6 +24,18 @@ def write_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = ()) ->
     return df.sparkSession.read.parquet(path)
 
 
+def materialize(df: DataFrame, name: str, kind: str = "table", warehouse_dir: str | None = None) -> DataFrame:
+    """Publish a model: a temporary view ("view"), or a fully rebuilt table plus its view ("table")."""
+    if kind == "table":
+        if warehouse_dir is None:
+            raise ValueError("a table needs a warehouse_dir")
+        df = write_table(df, f"{warehouse_dir}/{name}")
+    elif kind != "view":
+        raise ValueError(f"kind must be 'view' or 'table', not {kind!r}")
+    df.createOrReplaceTempView(name)
+    return df
+
+
 def export_csv(df: DataFrame, path: str, order_by: Sequence[str] = (), descending: Sequence[str] = ()) -> None:
     """Write a bounded report as one CSV file with a header, replacing `path`.
 

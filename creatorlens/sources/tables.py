@@ -55,3 +55,10 @@ def missing_inputs(
 ) -> list[str]:
     """Names in `names` whose table files are absent from `data_dir`."""
     return [n for n in names if not path_exists(spark, table_path(data_dir, n, fmt))]
+
+
+def read_csv(spark: SparkSession, path: str, name: str | None = None) -> DataFrame:
+    """Read a CSV with a header: with a table `name`, its declared schema by column name; else inferred types."""
+    if name is not None:
+        return read_raw(spark, path, name, "csv")
+    return spark.read.option("header", True).option("inferSchema", True).csv(path)
