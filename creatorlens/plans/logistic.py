@@ -1,13 +1,14 @@
 """L2-regularized logistic regression fitted by distributed Newton steps.
 
 The objective is 0.5 * |w|^2 + C * sum_i logloss_i with an unpenalized
-intercept. Each Newton iteration is one pass over the rows: every Arrow batch
-computes its partial loss, gradient and Hessian with NumPy inside the task,
+intercept. Each Newton iteration is one pass over the rows: every task
+computes the partial loss, gradient and Hessian of its rows with NumPy,
 the partials are summed by a Spark aggregate keyed by matrix position, and
 only the (p+1)^2 summed entries reach the driver, where the p+1 system is
 solved. The objective is strictly convex, so a damped Newton method converges
 to its unique optimum in a handful of passes, far tighter than first-order
-solvers on unscaled features.
+solvers on unscaled features. Each partition emits one set of partial sums,
+so a pass shuffles (p+1)^2 numbers per partition whatever the row count.
 """
 
 from __future__ import annotations
@@ -32,17 +33,21 @@ def _partials(features: str, label: str, w: np.ndarray, c: float):
     q = len(w)
 
     def run(batches):
+        # Sums over all Arrow batches of the partition, emitted once per partition.
+        packed = np.zeros(1 + q + q * q)
+        seen = False
         for pdf in batches:
             if pdf.empty:
                 continue
+            seen = True
             x = np.column_stack([np.vstack(pdf[features].to_numpy()), np.ones(len(pdf))])
             y = pdf[label].to_numpy(dtype=float)
             z = x @ w
             p = 1.0 / (1.0 + np.exp(-z))
-            loss = c * float(np.sum(np.logaddexp(0.0, z) - y * z))
-            grad = c * (x.T @ (p - y))
-            hess = c * ((x.T * (p * (1.0 - p))) @ x)
-            packed = np.concatenate([[loss], grad, hess.reshape(q * q)])
+            packed[0] += c * float(np.sum(np.logaddexp(0.0, z) - y * z))
+            packed[1:1 + q] += c * (x.T @ (p - y))
+            packed[1 + q:] += c * ((x.T * (p * (1.0 - p))) @ x).reshape(q * q)
+        if seen:
             yield pd.DataFrame({"pos": np.arange(len(packed), dtype=np.int64), "val": packed})
 
     return run
