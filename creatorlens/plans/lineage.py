@@ -24,8 +24,18 @@ def checkpoint_dir(df: DataFrame) -> str | None:
     return None
 
 
-def reusable(df: DataFrame) -> DataFrame:
-    """Materialize `df` for repeated reads, checkpointed when a checkpoint folder is configured."""
+def reusable(df: DataFrame, spread: bool = False) -> DataFrame:
+    """Materialize `df` for repeated reads, checkpointed when a checkpoint folder is configured.
+
+    With `spread=True` a frame with fewer partitions than the cluster's
+    default parallelism is first spread over that many (a small input
+    coalesced by adaptive execution would otherwise train a model on a
+    few cores); larger frames keep their partitioning.
+    """
+    if spread:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < target:
+            df = df.repartition(target)
     if checkpoint_dir(df):
         return df.checkpoint(eager=True)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
