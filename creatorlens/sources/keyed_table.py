@@ -111,3 +111,32 @@ def merge_batch(
     if partition is not None:
         writer = writer.partitionBy(PART)
     writer.parquet(out)
+
+
+def compact(
+    spark: SparkSession,
+    path: str,
+    new_path: str,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    partition: Callable[[], Column] | None = None,
+) -> int:
+    """Write the current table at `path` as one batch of a new keyed table at `new_path`.
+
+    The new table holds the latest row of every key in a single batch folder
+    numbered like the last merged batch, so merging can continue into
+    `new_path` with the following batch ids and readers touch one folder
+    instead of one per batch. The old table is left in place for its owner
+    to remove. Returns the id of the compacted batch.
+    """
+    batches = merged_batches(spark, path)
+    if not batches:
+        raise FileNotFoundError(f"no merged batches in {path}")
+    current = read_current(spark, path, keys, measures)
+    if partition is not None:
+        current = current.withColumn(PART, partition())
+    writer = current.write.mode("overwrite")
+    if partition is not None:
+        writer = writer.partitionBy(PART)
+    writer.parquet(f"{new_path}/batch={batches[-1]}")
+    return batches[-1]

@@ -111,3 +111,17 @@ def test_streaming_creator_daily_on_tables(spark, data_root):
             .distinct())
     want = daily.join(keys, ["ds", "creator_id"], "left_semi").select("ds", "creator_id", "listens", "revenue_usd")
     assert _sorted(got) == _sorted(want)
+
+
+def test_compacted_table_reads_the_same_and_keeps_merging(spark, scratch_dir):
+    from creatorlens.sources.keyed_table import compact
+
+    table, small = f"{scratch_dir}/t", f"{scratch_dir}/t2"
+    keys, measures = ("k",), {"v": "sum"}
+    for i in range(4):
+        merge_batch(spark, table, i, spark.createDataFrame([(i % 2, 1), (7, i)], "k long, v long"), keys, measures)
+    assert compact(spark, table, small, keys, ["v"]) == 3
+    assert merged_batches(spark, small) == [3]
+    assert _sorted(read_current(spark, small, keys, ["v"])) == _sorted(read_current(spark, table, keys, ["v"]))
+    merge_batch(spark, small, 4, spark.createDataFrame([(7, 10)], "k long, v long"), keys, measures)
+    assert _sorted(read_current(spark, small, keys, ["v"])) == [(0, 2), (1, 2), (7, 16)]
