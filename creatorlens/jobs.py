@@ -83,26 +83,32 @@ def _churn_features(spark, d):
 
 
 def stg_creators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed creator accounts, one row per raw row, values unchanged."""
     return _creators(spark, data_dir)
 
 
 def stg_podcasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed shows, one row per raw row, values unchanged."""
     return _podcasts(spark, data_dir)
 
 
 def stg_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed episodes with the publish time reduced to its calendar date."""
     return _episodes(spark, data_dir)
 
 
 def stg_creator_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lifecycle events, names unchanged."""
     return _events(spark, data_dir)
 
 
 def stg_listening_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed daily listening rows."""
     return _listening(spark, data_dir)
 
 
 def stg_revenue_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed daily revenue rows, columns matched by name."""
     return _revenue(spark, data_dir)
 
 
@@ -122,10 +128,12 @@ def seed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the six raw tables with declared schemas, replacing earlier loads; report their sizes."""
     return W.ingest_raw_tables(spark, data_dir, run_folder(spark, "raw"))
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild staging, dimensions, facts and KPIs; run the 25 checks; return the check report."""
     return W.build_warehouse(spark, data_dir, run_folder(spark, "warehouse"))
 
 
@@ -133,10 +141,12 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funnel_stage_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per creator in the lifecycle log: whether each stage was ever reached."""
     return _flags(spark, data_dir)
 
 
 def funnel_nested_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage flags that count a stage only when every earlier stage was reached."""
     return FN.funnel_stage_flags(_events(spark, data_dir), nested=True)
 
 
@@ -146,30 +156,36 @@ def fct_creator_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def funnel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row of stage totals over the whole lifecycle log; also exported as CSV."""
     out = FN.funnel_summary(_flags(spark, data_dir))
     export_csv(out, f"{run_folder(spark, 'reports')}/funnel_summary.csv")
     return out
 
 
 def funnel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel counts and conversion rates per tier and arm; also exported as CSV."""
     out = FN.funnel_by_segment(_funnel(spark, data_dir))
     export_csv(out, f"{run_folder(spark, 'reports')}/funnel_by_tier_experiment.csv", order_by=("tier", "experiment_group"))
     return out
 
 
 def funnel_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel counts and conversion rates per creator country."""
     return FN.funnel_by(_funnel(spark, data_dir), ("country",))
 
 
 def funnel_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Funnel counts and rates per show category; a creator counts once per category owned."""
     return FN.funnel_by_category(_funnel(spark, data_dir), _podcasts(spark, data_dir))
 
 
 def funnel_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Creators lost between consecutive stages per tier and arm, ranked by loss."""
     return FN.funnel_dropoff(_funnel(spark, data_dir))
 
 
 def flag_event_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Creators whose snapshot stage flags disagree with the lifecycle log."""
     return FN.flag_event_mismatches(_creators(spark, data_dir), _flags(spark, data_dir))
 
 
@@ -188,32 +204,39 @@ def metric_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily listening creators, listens and revenue matched by episode; also exported as CSV."""
     out = K.daily_monitoring(_listening(spark, data_dir), _revenue(spark, data_dir), match="episode")
     export_csv(out, f"{run_folder(spark, 'reports')}/daily_monitoring.csv", order_by=("ds",))
     return out
 
 
 def daily_monitoring_episode_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily monitoring with revenue matched to listens by episode and day (no fan-out)."""
     return K.daily_monitoring(_listening(spark, data_dir), _revenue(spark, data_dir), match="episode_day")
 
 
 def kpi_week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of each headline KPI against exactly seven calendar days earlier."""
     return K.kpi_week_over_week(_kpis(spark, data_dir))
 
 
 def kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-day trailing mean of each headline KPI."""
     return K.kpi_trend(_kpis(spark, data_dir))
 
 
 def segment_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily KPIs per creator tier."""
     return K.segment_daily_kpis(_daily(spark, data_dir), _creators(spark, data_dir))
 
 
 def creator_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of creators per tier who published within the churn label window."""
     return K.retention_by(_churn_features(spark, data_dir), ("tier",))
 
 
 def creator_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per creator: lifetime activity, stages reached and churn label."""
     churn = _churn_features(spark, data_dir).select("creator_id", "label_churn").distinct()
     return K.creator_scorecard(_creators(spark, data_dir), _daily(spark, data_dir), _flags(spark, data_dir), churn)
 
@@ -247,6 +270,7 @@ def streaming_creator_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_funnel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream lifecycle events into the funnel-flag table until all are merged."""
     base = run_folder(spark, "streaming_funnel_flags")
     q = ST.start_funnel_flags(spark, table_path(data_dir, "creator_events"), f"{base}/table", f"{base}/checkpoint",
                               max_files_per_trigger=1)
@@ -258,12 +282,14 @@ def streaming_funnel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ab_summary_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arm: creators, eligible creators, eligible and enrolled creators; also exported as CSV."""
     out = E.ab_summary_counts(_creators(spark, data_dir))
     export_csv(out, f"{run_folder(spark, 'reports')}/ab_summary_counts.csv", order_by=("experiment_group",))
     return out
 
 
 def ab_effect_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrollment rate among eligible creators per arm, difference and 95% interval; exported with the counts."""
     creators = _creators(spark, data_dir)
     folder = run_folder(spark, "reports")
     export_csv(E.ab_summary_counts(creators), f"{folder}/ab_summary_counts.csv", order_by=("experiment_group",))
@@ -273,30 +299,37 @@ def ab_effect_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ab_effect_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enrollment effect within each tier, with relative lift."""
     return E.ab_effect_by_segment(_creators(spark, data_dir), ("tier",))
 
 
 def ab_effect_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enrollment effect within each country, with relative lift."""
     return E.ab_effect_by_segment(_creators(spark, data_dir), ("country",))
 
 
 def revenue_welch_ttest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch's t-test of revenue per eligible creator, treatment against control."""
     return E.revenue_welch_ttest(_creators(spark, data_dir), _revenue(spark, data_dir))
 
 
 def bootstrap_revenue_ci(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bootstrap 95% interval of mean revenue per eligible creator in each arm."""
     return E.bootstrap_revenue_ci(_creators(spark, data_dir), _revenue(spark, data_dir))
 
 
 def ab_guardrails(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publishing frequency and revenue per active day per arm, with Welch statistics."""
     return E.ab_guardrails(_creators(spark, data_dir), _daily(spark, data_dir))
 
 
 def assign_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeatable 50/50 arm per creator from a seeded hash of the creator id."""
     return SM.assign_experiment(_creators(spark, data_dir), "creator_id", seed=7)
 
 
 def sample_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeatable sample of up to 6,000 shows per listening day."""
     shows = _listening(spark, data_dir).select(F.col("event_date").alias("ds"), "podcast_id")
     return SM.sample_per_group(shows, "ds", "podcast_id", n=6000, seed=7)
 
@@ -305,14 +338,17 @@ def sample_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def with_creator_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owner tier, sign-up time and account age at publication for every episode."""
     return R.with_creator_attributes(_episodes(spark, data_dir), _creators(spark, data_dir))
 
 
 def estimate_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated revenue per listening row from listens and the owner's enrollment."""
     return R.estimate_revenue(_listening(spark, data_dir), _creators(spark, data_dir))
 
 
 def milestones_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lifecycle event rows derived from the snapshot's stage flags."""
     return R.milestones_to_events(_creators(spark, data_dir))
 
 
@@ -320,29 +356,35 @@ def milestones_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def propensity_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per eligible creator: lifetime episodes, listens, revenue and the enrollment label."""
     return _propensity_features(spark, data_dir)
 
 
 def churn_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per creator: recent and lifetime publishing, lifetime listens and the churn label."""
     return _churn_features(spark, data_dir)
 
 
 def churn_features_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Churn features measured before the label window, so the label is not a feature."""
     return FT.churn_features_leak_free(_creators(spark, data_dir), _episodes(spark, data_dir), _listening(spark, data_dir))
 
 
 def creator_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propensity features encoded as one-hot segments plus unscaled counts."""
     feats = _propensity_features(spark, data_dir)
     levels = FT.segment_levels(feats)
     return FT.encode_features(feats, levels, FT.PROPENSITY_NUMERIC).select("creator_id", "label_enrolled", "features")
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeatable 75/25 split of propensity rows with exact per-class test counts."""
     split = SM.stratified_split(_propensity_features(spark, data_dir), "label_enrolled", 0.25, seed=7)
     return split.select("creator_id", "label_enrolled", "is_test")
 
 
 def propensity_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of the L2 logistic regression of enrollment on all propensity rows."""
     return M.propensity_coefficients(_propensity_features(spark, data_dir))
 
 
@@ -351,6 +393,7 @@ def _propensity(spark, data_dir):
 
 
 def propensity_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ROC-AUC and per-class precision, recall and F1 of the propensity model; written as text."""
     sm = _propensity(spark, data_dir)
     if sm is None:
         return spark.createDataFrame([], "label string, precision double, recall double, f1 double, support bigint, roc_auc double")
@@ -371,6 +414,7 @@ def propensity_targeting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def propensity_targets_not_enrolled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 not-yet-enrolled eligible creators most likely to enroll; also exported as CSV."""
     sm = _propensity(spark, data_dir)
     if sm is None:
         return spark.createDataFrame([], _list_schema(A.PROPENSITY_LIST_COLUMNS, "p_enroll"))
@@ -382,6 +426,7 @@ def propensity_targets_not_enrolled(spark: SparkSession, data_dir: str) -> DataF
 
 
 def top_decile_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tier: scored creators, those in the top tenth of propensity scores, mean score."""
     sm = _propensity(spark, data_dir)
     if sm is None:
         return spark.createDataFrame([], "tier string, creators bigint, in_top_decile bigint, mean_score double")
@@ -389,6 +434,7 @@ def top_decile_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def churn_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out ROC-AUC and per-class precision, recall and F1 of the churn forest; written as text."""
     sm = M.fit_churn(_churn_features(spark, data_dir))
     if sm is None:
         return spark.createDataFrame([], "label string, precision double, recall double, f1 double, support bigint, roc_auc double")
@@ -426,10 +472,12 @@ def run_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged episode rows whose key is NULL."""
     return Q.check_not_null(_episodes(spark, data_dir), "episode_id")
 
 
 def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated creator, show and episode keys with their row counts."""
     return Q.unique_report({
         "stg_creators": (_creators(spark, data_dir), "creator_id"),
         "stg_podcasts": (_podcasts(spark, data_dir), "podcast_id"),
@@ -438,10 +486,12 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tier, arm and event-name values outside their accepted lists."""
     return Q.accepted_values_report(_creators(spark, data_dir), _events(spark, data_dir))
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child keys with no parent row across the staged tables."""
     c, p, e = _creators(spark, data_dir), _podcasts(spark, data_dir), _episodes(spark, data_dir)
     return Q.relationships_report([
         ("stg_podcasts", p, "creator_id", c, "creator_id"),
@@ -453,10 +503,12 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_funnel_monotonic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The funnel totals, returned only when a later stage exceeds an earlier one."""
     return FN.check_funnel_monotonic(_funnel(spark, data_dir))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 25 data checks as one table of failure counts."""
     return W.quality_report(W.staged(spark, data_dir))
 
 
@@ -464,10 +516,12 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_timing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from sign-up to each later stage per tier and arm."""
     return LC.stage_timing(_events(spark, data_dir), _creators(spark, data_dir))
 
 
 def check_listens_before_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Episodes with listening rows dated before their publish date."""
     return LC.listens_before_publish(_listening(spark, data_dir), _episodes(spark, data_dir))
 
 
