@@ -118,6 +118,7 @@ def dim_creator(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_podcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the show dimension, replacing the previous one, and return it."""
     return write_table(S.dim_podcast(_podcasts(spark, data_dir)), f"{run_folder(spark, 'dim_podcast')}/dim_podcast")
 
 
