@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from creatorlens.functions.columns import money_sum, ratio, round_half_away
 from creatorlens.operators.funnel import FLAG_COLUMNS, funnel_summary
+from creatorlens.operators.joins import lookup_join
 from creatorlens.operators.staging import one_per_creator
 
 DAILY_COLUMNS = ("ds", "creator_id", "episodes_published", "listens", "revenue_usd")
@@ -163,7 +164,7 @@ def daily_monitoring(listening: DataFrame, revenue: DataFrame, match: str = "epi
             F.count(F.lit(1)).alias("rev_rows"),
             money_sum("revenue_usd").alias("rev_sum"),
         )
-        paired = listening.join(per_episode, "episode_id", "left").select(
+        paired = lookup_join(listening, per_episode, "episode_id", "left").select(
             F.col("event_date").alias("ds"),
             "creator_id",
             (F.col("listens") * F.greatest(F.coalesce(F.col("rev_rows"), F.lit(0)), F.lit(1))).alias("listens"),

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creatorlens.functions.columns import round_half_away
+from creatorlens.operators.joins import lookup_join
 from creatorlens.operators.staging import one_per_creator
 
 
@@ -21,7 +22,7 @@ def with_creator_attributes(episodes: DataFrame, creators: DataFrame) -> DataFra
     owners = one_per_creator(creators, "creator_id", "tier", "created_at").select(
         "creator_id", "tier", F.col("created_at").alias("creator_created_at")
     )
-    return episodes.join(owners, "creator_id", "left").select(
+    return lookup_join(episodes, owners, "creator_id", "left").select(
         "episode_id", "creator_id", "published_date", "tier", "creator_created_at",
         F.datediff(F.col("published_date"), F.to_date("creator_created_at")).cast("int").alias("age_days"),
     )
@@ -35,12 +36,12 @@ def estimate_revenue(listening: DataFrame, creators: DataFrame, rates: Mapping[s
     """Estimated revenue per listening row: max(0, listens / 1000 * rate), to cents.
 
     The rate depends on whether the creator is enrolled; unknown creators get
-    the non-enrolled rate. The creator lookup is a left join on creator_id;
-    adaptive execution splits a hot creator's partition on the listening side.
+    the non-enrolled rate. The creator lookup is a skew-safe left join: a
+    creator carrying a large share of listening rows joins by broadcast.
     """
     enrolled = one_per_creator(creators, "creator_id", "enrolled")
     rate = F.when(F.col("enrolled") == 1, F.lit(rates["enrolled"])).otherwise(F.lit(rates["other"]))
-    return listening.join(enrolled, "creator_id", "left").select(
+    return lookup_join(listening, enrolled, "creator_id", "left").select(
         "event_date", "creator_id", "podcast_id", "episode_id",
         round_half_away(F.greatest(F.col("listens") / 1000.0 * rate, F.lit(0.0)), 2).alias("revenue_usd"),
     )

@@ -114,3 +114,14 @@ def test_exact_quantile_matches_numpy_with_ties(spark):
     df = spark.createDataFrame([(v,) for v in vals], "s double")
     assert M.exact_quantile(df, "s", 0.9, bins=8, final_rows=10) == pytest.approx(float(np.quantile(vals, 0.9)))
     assert M.exact_quantile(df, "s", 0.37, bins=8, final_rows=10) == pytest.approx(float(np.quantile(vals, 0.37)))
+
+
+def test_lookup_join_splits_hot_keys_without_changing_rows(spark):
+    from creatorlens.operators.joins import hot_keys, lookup_join
+    # Made-up facts: key 1 carries most rows, key None and an unknown key 9 are present.
+    facts = spark.createDataFrame([(1, i) for i in range(60)] + [(2, 0), (3, 1), (None, 2), (9, 3)], "k long, v long")
+    lookup = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, name string")
+    assert hot_keys(facts, "k", hot_share=0.5) == [1]
+    got = sorted(map(tuple, lookup_join(facts, lookup, "k", "left", hot_share=0.5).collect()), key=str)
+    want = sorted(map(tuple, facts.join(lookup, "k", "left").collect()), key=str)
+    assert got == want and len(got) == 64
