@@ -20,19 +20,27 @@ CHURN_NUMERIC: tuple[str, ...] = ("episodes_last_30d", "episodes_180d", "listens
 CHURN_NUMERIC_LEAK_FREE: tuple[str, ...] = ("episodes_prior_30d", "episodes_before", "listens_before")
 
 
-def _activity(episodes: DataFrame, listening: DataFrame, revenue: DataFrame | None) -> DataFrame:
+def _activity(
+    episodes: DataFrame, listening: DataFrame, revenue: DataFrame | None, lookback_days: int | None = None
+) -> DataFrame:
     parts = [
-        episodes.select("creator_id", F.lit(1).alias("_ep"), F.lit(0).cast("bigint").alias("_li"),
-                        F.lit(None).cast("double").alias("_rev")),
-        listening.select("creator_id", F.lit(0).alias("_ep"), F.col("listens").alias("_li"),
-                         F.lit(None).cast("double").alias("_rev")),
+        episodes.select("creator_id", F.col("published_date").alias("_d"), F.lit(1).alias("_ep"),
+                        F.lit(0).cast("bigint").alias("_li"), F.lit(None).cast("double").alias("_rev")),
+        listening.select("creator_id", F.col("event_date").alias("_d"), F.lit(0).alias("_ep"),
+                         F.col("listens").alias("_li"), F.lit(None).cast("double").alias("_rev")),
     ]
     if revenue is not None:
-        parts.append(revenue.select("creator_id", F.lit(0).alias("_ep"), F.lit(0).cast("bigint").alias("_li"),
-                                    F.col("revenue_usd").alias("_rev")))
+        parts.append(revenue.select("creator_id", F.col("event_date").alias("_d"), F.lit(0).alias("_ep"),
+                                    F.lit(0).cast("bigint").alias("_li"), F.col("revenue_usd").alias("_rev")))
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
+    if lookback_days is not None:
+        # Keep activity dated within `lookback_days` of the latest date in any source.
+        latest = rows.agg(F.max("_d").alias("_latest"))
+        rows = rows.crossJoin(F.broadcast(latest)).filter(
+            F.col("_d") > F.date_sub(F.col("_latest"), int(lookback_days))
+        )
     return rows.groupBy("creator_id").agg(
         F.sum("_ep").cast("bigint").alias("_episodes"),
         F.sum("_li").cast("bigint").alias("_listens"),
@@ -40,14 +48,19 @@ def _activity(episodes: DataFrame, listening: DataFrame, revenue: DataFrame | No
     )
 
 
-def propensity_features(creators: DataFrame, episodes: DataFrame, listening: DataFrame, revenue: DataFrame) -> DataFrame:
+def propensity_features(
+    creators: DataFrame, episodes: DataFrame, listening: DataFrame, revenue: DataFrame,
+    lookback_days: int | None = None,
+) -> DataFrame:
     """One row per eligible creators row: lifetime episodes, listens, revenue and the enrollment label.
 
-    Despite the `_180d` names, all history counts (no date filter); absent
-    measures are 0. The eligibility filter is pushed below the join.
+    Despite the `_180d` names, all history counts by default; with
+    `lookback_days` only activity dated within that many days of the latest
+    activity date counts. Absent measures are 0. The eligibility filter is
+    pushed below the join.
     """
     eligible = creators.filter(F.col("eligible") == 1)
-    act = _activity(episodes, listening, revenue)
+    act = _activity(episodes, listening, revenue, lookback_days)
     return eligible.join(act, "creator_id", "left").select(
         "creator_id", *SEGMENTS,
         F.coalesce("_episodes", F.lit(0)).cast("bigint").alias("episodes_180d"),

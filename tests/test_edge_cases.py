@@ -125,3 +125,14 @@ def test_lookup_join_splits_hot_keys_without_changing_rows(spark):
     got = sorted(map(tuple, lookup_join(facts, lookup, "k", "left", hot_share=0.5).collect()), key=str)
     want = sorted(map(tuple, facts.join(lookup, "k", "left").collect()), key=str)
     assert got == want and len(got) == 64
+
+
+def test_propensity_lookback_limits_activity(spark):
+    t = {n: STAGING[n](df) for n, df in fixture_tables.tables(spark).items()}
+    all_time = {r["creator_id"]: r for r in FT.propensity_features(
+        t["creators"], t["episodes"], t["listening_events"], t["revenue_events"]).collect()}
+    recent = {r["creator_id"]: r for r in FT.propensity_features(
+        t["creators"], t["episodes"], t["listening_events"], t["revenue_events"], lookback_days=2).collect()}
+    assert all_time[1]["listens_180d"] == 1500 and all_time[1]["revenue_180d"] == 27.0
+    assert recent[1]["listens_180d"] == 500 and recent[1]["revenue_180d"] == 9.0
+    assert recent[2]["episodes_180d"] == 0 and all_time[2]["episodes_180d"] == 1
