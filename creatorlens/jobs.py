@@ -389,8 +389,45 @@ def propensity_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.propensity_coefficients(_propensity_features(spark, data_dir))
 
 
+# Fitted models of this process, keyed by application, data folder, model and input files.
+_FITTED: dict[tuple, M.ScoredModel | None] = {}
+
+
+def _input_fingerprint(spark: SparkSession, data_dir: str, names: tuple[str, ...]) -> tuple:
+    """Sizes and modification times of the input files, so changed inputs are never served a stale model."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    out = []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+        fs = path.getFileSystem(conf)
+        files = fs.listFiles(path, True)
+        while files.hasNext():
+            st = files.next()
+            out.append((st.getPath().toString(), st.getLen(), st.getModificationTime()))
+    return tuple(sorted(out))
+
+
+def _fitted(spark: SparkSession, data_dir: str, model: str, inputs: tuple[str, ...], fit) -> M.ScoredModel | None:
+    """Fit a model once per session and input state; later reports reuse its scores."""
+    key = (spark.sparkContext.applicationId, data_dir, model, _input_fingerprint(spark, data_dir, inputs))
+    if key not in _FITTED:
+        _FITTED[key] = fit()
+    return _FITTED[key]
+
+
+_PROPENSITY_INPUTS = ("creators", "episodes", "listening_events", "revenue_events")
+_CHURN_INPUTS = ("creators", "episodes", "listening_events")
+
+
 def _propensity(spark, data_dir):
-    return M.fit_propensity(_propensity_features(spark, data_dir))
+    return _fitted(spark, data_dir, "propensity", _PROPENSITY_INPUTS,
+                   lambda: M.fit_propensity(_propensity_features(spark, data_dir)))
+
+
+def _churn(spark, data_dir):
+    return _fitted(spark, data_dir, "churn", _CHURN_INPUTS,
+                   lambda: M.fit_churn(_churn_features(spark, data_dir)))
 
 
 def propensity_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -405,10 +442,8 @@ def propensity_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def propensity_targeting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the propensity model, write its report and the ranked list, return the list."""
-    out = run_folder(spark, "propensity_targeting")
-    stg = {"stg_creators": _creators(spark, data_dir), "stg_episodes": _episodes(spark, data_dir),
-           "stg_listening_events": _listening(spark, data_dir), "stg_revenue_events": _revenue(spark, data_dir)}
-    written = A.propensity_step(spark, stg, out)
+    written = A.model_outputs(spark, _propensity(spark, data_dir), "propensity", "top_target_creators_propensity",
+                              A.PROPENSITY_LIST_COLUMNS, run_folder(spark, "propensity_targeting"), 2000)
     if not written:
         return spark.createDataFrame([], _list_schema(A.PROPENSITY_LIST_COLUMNS, "p_enroll"))
     return written[1].frame
@@ -436,7 +471,7 @@ def top_decile_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ROC-AUC and per-class precision, recall and F1 of the churn forest; written as text."""
-    sm = M.fit_churn(_churn_features(spark, data_dir))
+    sm = _churn(spark, data_dir)
     if sm is None:
         return spark.createDataFrame([], "label string, precision double, recall double, f1 double, support bigint, roc_auc double")
     report = M.model_report(sm)
@@ -446,13 +481,10 @@ def churn_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_risk_targeting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the churn forest, write its report and the ranked at-risk list, return the list."""
-    out = run_folder(spark, "churn_risk_targeting")
-    stg = {"stg_creators": _creators(spark, data_dir), "stg_episodes": _episodes(spark, data_dir),
-           "stg_listening_events": _listening(spark, data_dir)}
-    written = A.churn_step(spark, stg, out)
-    schema = _list_schema(A.CHURN_LIST_COLUMNS, "p_churn")
+    written = A.model_outputs(spark, _churn(spark, data_dir), "churn", "top_at_risk_creators_churn",
+                              A.CHURN_LIST_COLUMNS, run_folder(spark, "churn_risk_targeting"), 2000)
     if not written:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], _list_schema(A.CHURN_LIST_COLUMNS, "p_churn"))
     return written[1].frame
 
 

@@ -70,7 +70,8 @@ def churn_run(stg: dict[str, DataFrame]) -> M.ScoredModel | None:
     return M.fit_churn(feats)
 
 
-def _model_outputs(spark: SparkSession, sm: M.ScoredModel | None, name: str, list_name: str, cols, out: str, k: int) -> list[Written]:
+def model_outputs(spark: SparkSession, sm: M.ScoredModel | None, name: str, list_name: str, cols, out: str, k: int) -> list[Written]:
+    """Write a fitted model's held-out report (text) and its top-k ranked list (CSV)."""
     if sm is None:
         write_text(spark, [f"{name}: a label class is missing; no model was fitted"], f"{out}/{name}_model_report.txt")
         return []
@@ -83,12 +84,12 @@ def _model_outputs(spark: SparkSession, sm: M.ScoredModel | None, name: str, lis
 
 
 def propensity_step(spark: SparkSession, stg: dict[str, DataFrame], out: str, k: int = 2000) -> list[Written]:
-    return _model_outputs(spark, propensity_run(stg), "propensity", "top_target_creators_propensity",
+    return model_outputs(spark, propensity_run(stg), "propensity", "top_target_creators_propensity",
                           PROPENSITY_LIST_COLUMNS, out, k)
 
 
 def churn_step(spark: SparkSession, stg: dict[str, DataFrame], out: str, k: int = 2000) -> list[Written]:
-    return _model_outputs(spark, churn_run(stg), "churn", "top_at_risk_creators_churn", CHURN_LIST_COLUMNS, out, k)
+    return model_outputs(spark, churn_run(stg), "churn", "top_at_risk_creators_churn", CHURN_LIST_COLUMNS, out, k)
 
 
 def run_analyses(spark: SparkSession, stg: dict[str, DataFrame], out: str) -> DataFrame:
