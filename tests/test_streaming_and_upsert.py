@@ -125,3 +125,28 @@ def test_compacted_table_reads_the_same_and_keeps_merging(spark, scratch_dir):
     assert _sorted(read_current(spark, small, keys, ["v"])) == _sorted(read_current(spark, table, keys, ["v"]))
     merge_batch(spark, small, 4, spark.createDataFrame([(7, 10)], "k long, v long"), keys, measures)
     assert _sorted(read_current(spark, small, keys, ["v"])) == [(0, 2), (1, 2), (7, 16)]
+
+
+def test_stream_restart_after_stop_and_partial_write(spark, scratch_dir):
+    import time
+
+    from creatorlens.sources.keyed_table import merged_batches as batches_of
+
+    path = _land(spark, scratch_dir, "creator_events", EVENTS + [[(dt.datetime(2024, 2, 1), 3, "first_payout")]])
+    table, ckpt = f"{scratch_dir}/flags", f"{scratch_dir}/ckpt"
+    q = ST.start_funnel_flags(spark, path, table, ckpt, max_files_per_trigger=1, available_now=False)
+    deadline = time.time() + 120
+    while not batches_of(spark, table) and time.time() < deadline:
+        time.sleep(0.5)
+    q.stop()
+    done = batches_of(spark, table)
+    assert done, "the first micro-batch was not merged"
+    # Leave a half-written folder for the next batch, as a crash during its write would.
+    spark.createDataFrame([(999, 1, 1, 1, 1)], "creator_id long, did_signup int, did_eligible int, "
+                          "did_enroll int, did_first_payout int").write.mode("overwrite").parquet(
+        f"{table}/batch={done[-1] + 1}/_temporary_part")
+    q = ST.start_funnel_flags(spark, path, table, ckpt, max_files_per_trigger=1)
+    q.awaitTermination()
+    got = ST.read_funnel_flags(spark, table)
+    want = FN.funnel_stage_flags(_flatten(spark, scratch_dir, "creator_events"))
+    assert _sorted(got) == _sorted(want)
