@@ -226,6 +226,11 @@ def kpi_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.kpi_trend(_kpis(spark, data_dir))
 
 
+def kpi_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a headline KPI is 3+ standard deviations from its trailing 28-day baseline."""
+    return K.kpi_anomalies(_kpis(spark, data_dir))
+
+
 def segment_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily KPIs per creator tier."""
     return K.segment_daily_kpis(_daily(spark, data_dir), _creators(spark, data_dir))

@@ -234,6 +234,35 @@ def kpi_trend(kpis: DataFrame, metrics: Sequence[str] = HEADLINE_KPIS, days: int
     )
 
 
+def kpi_anomalies(
+    kpis: DataFrame, metrics: Sequence[str] = HEADLINE_KPIS, baseline_days: int = 28, min_days: int = 7,
+    threshold: float = 3.0,
+) -> DataFrame:
+    """Days on which a KPI lies `threshold` or more standard deviations from its trailing baseline.
+
+    The baseline is the mean and sample standard deviation of the metric
+    over the `baseline_days` calendar days before ds (the day itself
+    excluded, absent days skipped); days with fewer than `min_days` baseline
+    values or a zero deviation are not judged. Output: ds, metric, value,
+    baseline_mean, baseline_sd, z.
+    """
+    long = kpis_long(kpis, metrics)
+    w = _by_day_number(-baseline_days, -1)
+    judged = long.select(
+        "ds", "metric", "value",
+        F.avg("value").over(w).alias("baseline_mean"),
+        F.stddev_samp("value").over(w).alias("baseline_sd"),
+        F.count("value").over(w).alias("_n"),
+    )
+    z = (F.col("value") - F.col("baseline_mean")) / F.col("baseline_sd")
+    return (
+        judged.filter((F.col("_n") >= min_days) & (F.col("baseline_sd") > 0))
+        .withColumn("z", z)
+        .filter(F.abs(F.col("z")) >= threshold)
+        .select("ds", "metric", "value", "baseline_mean", "baseline_sd", "z")
+    )
+
+
 def creator_activity(daily: DataFrame) -> DataFrame:
     """Lifetime activity per creator from the creator-day fact."""
     return daily.groupBy("creator_id").agg(

@@ -1,0 +1,66 @@
+WITH k AS (
+  WITH flags AS (
+    SELECT creator_id,
+             max(CASE WHEN event_name = 'signup' THEN 1 ELSE 0 END)::INTEGER AS did_signup,
+             max(CASE WHEN event_name = 'eligible' THEN 1 ELSE 0 END)::INTEGER AS did_eligible,
+             max(CASE WHEN event_name = 'enroll' THEN 1 ELSE 0 END)::INTEGER AS did_enroll,
+             max(CASE WHEN event_name = 'first_payout' THEN 1 ELSE 0 END)::INTEGER AS did_first_payout
+      FROM creator_events
+      GROUP BY creator_id
+  ),
+  funnel AS (
+    SELECT c.creator_id, c.tier, c.country, c.experiment_group,
+             f.did_signup, f.did_eligible, f.did_enroll, f.did_first_payout
+      FROM flags f JOIN creators c ON f.creator_id = c.creator_id
+  ),
+  daily AS (
+    WITH l AS (SELECT event_date AS ds, creator_id, sum(listens) AS listens
+                 FROM listening_events GROUP BY 1, 2),
+         r AS (SELECT event_date AS ds, creator_id, sum(revenue_usd::DECIMAL(38,6))::DOUBLE AS revenue_usd
+                 FROM revenue_events GROUP BY 1, 2),
+         e AS (SELECT published_at::DATE AS ds, creator_id, count(*) AS episodes_published
+                 FROM episodes GROUP BY 1, 2),
+         le AS (SELECT coalesce(l.ds, e.ds) AS ds, coalesce(l.creator_id, e.creator_id) AS creator_id,
+                       l.listens, e.episodes_published
+                  FROM l FULL OUTER JOIN e ON l.ds = e.ds AND l.creator_id = e.creator_id)
+    SELECT coalesce(le.ds, r.ds) AS ds,
+           coalesce(le.creator_id, r.creator_id) AS creator_id,
+           coalesce(le.episodes_published, 0)::BIGINT AS episodes_published,
+           coalesce(le.listens, 0)::BIGINT AS listens,
+           coalesce(r.revenue_usd, 0)::DOUBLE AS revenue_usd
+    FROM le FULL OUTER JOIN r ON le.ds = r.ds AND le.creator_id = r.creator_id
+  ),
+  totals AS (
+    SELECT sum(did_eligible)::BIGINT AS e, sum(did_enroll)::BIGINT AS n, sum(did_first_payout)::BIGINT AS p
+    FROM funnel
+  )
+  SELECT ds,
+         count(DISTINCT creator_id)::BIGINT AS active_creators,
+         sum(listens)::BIGINT AS listens,
+         sum(revenue_usd::DECIMAL(38,6))::DOUBLE::DOUBLE AS revenue_usd,
+         round((sum(revenue_usd::DECIMAL(38,6))::DOUBLE / count(DISTINCT creator_id))::DECIMAL(38,10), 4)::DOUBLE AS revenue_per_active_creator,
+         sum(episodes_published)::BIGINT AS episodes_published,
+         any_value(totals.e) AS eligible_creators,
+         any_value(totals.n) AS enrolled_creators,
+         round((any_value(totals.n)::DOUBLE / NULLIF(any_value(totals.e), 0))::DECIMAL(38,10), 4)::DOUBLE AS enroll_rate_given_eligible,
+         any_value(totals.p) AS first_payout_creators
+  FROM daily CROSS JOIN totals
+  GROUP BY ds
+),
+long AS (
+  SELECT ds, 'active_creators' AS metric, active_creators::DOUBLE AS value FROM k
+  UNION ALL SELECT ds, 'listens', listens::DOUBLE FROM k
+  UNION ALL SELECT ds, 'revenue_usd', revenue_usd FROM k
+  UNION ALL SELECT ds, 'revenue_per_active_creator', revenue_per_active_creator FROM k
+  UNION ALL SELECT ds, 'episodes_published', episodes_published::DOUBLE FROM k
+)
+SELECT ds, metric, value, baseline_mean, baseline_sd, z
+FROM (
+  SELECT a.ds, a.metric, any_value(a.value) AS value,
+         avg(b.value) AS baseline_mean, stddev_samp(b.value) AS baseline_sd,
+         (any_value(a.value) - avg(b.value)) / stddev_samp(b.value) AS z,
+         count(b.value) AS n
+  FROM long a JOIN long b ON b.metric = a.metric AND b.ds BETWEEN a.ds - 28 AND a.ds - 1
+  GROUP BY a.ds, a.metric
+) t
+WHERE n >= 7 AND baseline_sd > 0 AND abs(z) >= 3

@@ -136,3 +136,12 @@ def test_propensity_lookback_limits_activity(spark):
     assert all_time[1]["listens_180d"] == 1500 and all_time[1]["revenue_180d"] == 27.0
     assert recent[1]["listens_180d"] == 500 and recent[1]["revenue_180d"] == 9.0
     assert recent[2]["episodes_180d"] == 0 and all_time[2]["episodes_180d"] == 1
+
+
+def test_kpi_anomalies_flags_a_spike_against_its_baseline(spark):
+    base = dt.date(2024, 1, 1)
+    # Made-up daily listens: alternating 100/110 for four weeks, then a spike of 1,000.
+    rows = [(base + dt.timedelta(days=i), 100 + 10 * (i % 2)) for i in range(28)] + [(base + dt.timedelta(days=28), 1000)]
+    kpis = spark.createDataFrame(rows, "ds date, listens long")
+    got = [(r["ds"], r["metric"]) for r in K.kpi_anomalies(kpis, ("listens",)).collect()]
+    assert got == [(base + dt.timedelta(days=28), "listens")]
