@@ -90,6 +90,23 @@ def merge_batch(
     batch = _combine(changes, keys, measures)
     if partition is not None:
         batch = batch.withColumn(PART, partition())
+    # The aggregated batch is read twice (touched partitions, then the merge).
+    batch = batch.persist()
+    try:
+        _merge_aggregated(spark, path, batch_id, batch, keys, measures, partition)
+    finally:
+        batch.unpersist()
+
+
+def _merge_aggregated(
+    spark: SparkSession,
+    path: str,
+    batch_id: int,
+    batch: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, str],
+    partition: Callable[[], Column] | None,
+) -> None:
     out = f"{path}/batch={int(batch_id)}"
     earlier = [b for b in merged_batches(spark, path) if b < batch_id]
     if earlier:
