@@ -558,6 +558,11 @@ def stage_timing(spark: SparkSession, data_dir: str) -> DataFrame:
     return LC.stage_timing(_events(spark, data_dir), _creators(spark, data_dir))
 
 
+def creator_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each monthly sign-up cohort publishing in each month since sign-up."""
+    return LC.creator_cohorts(_creators(spark, data_dir), _episodes(spark, data_dir))
+
+
 def check_listens_before_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Episodes with listening rows dated before their publish date."""
     return LC.listens_before_publish(_listening(spark, data_dir), _episodes(spark, data_dir))

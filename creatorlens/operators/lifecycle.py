@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creatorlens.functions.columns import ratio, round_half_away
 from creatorlens.operators.funnel import STAGES
+from creatorlens.operators.staging import one_per_creator
 
 
 def stage_timing(events: DataFrame, creators: DataFrame) -> DataFrame:
@@ -64,3 +66,34 @@ def listens_before_publish(listening: DataFrame, episodes: DataFrame) -> DataFra
         F.sum("n").cast("bigint").alias("n_rows"),
         F.sum("listens").cast("bigint").alias("listens"),
     )
+
+
+def creator_cohorts(creators: DataFrame, episodes: DataFrame) -> DataFrame:
+    """Publishing activity of monthly sign-up cohorts, by months since sign-up.
+
+    A creator's cohort is the calendar month of its sign-up. For each cohort
+    and each month offset at which any of its creators published an episode
+    (negative when a show published before its owner signed up):
+    cohort_size, active_creators (distinct creators publishing in that
+    month) and active_share = active / size to 4 places. Episodes are
+    reduced to distinct (creator, month) pairs before the join, so a prolific
+    creator adds at most one row per month.
+    """
+    cohort = one_per_creator(creators, "creator_id", "created_at").select(
+        "creator_id", F.trunc(F.to_date("created_at"), "month").alias("cohort_month")
+    )
+    sizes = cohort.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    months = episodes.select("creator_id", F.trunc("published_date", "month").alias("_m")).distinct()
+    active = months.join(cohort, "creator_id").select(
+        "cohort_month",
+        "creator_id",
+        F.months_between("_m", "cohort_month").cast("int").alias("months_since"),
+    )
+    # One row per (creator, month) and one cohort per creator, so rows are distinct creators.
+    counts = active.groupBy("cohort_month", "months_since").agg(
+        F.count("creator_id").alias("active_creators")
+    )
+    return counts.join(sizes, "cohort_month").select(
+        "cohort_month", "months_since", "cohort_size", "active_creators",
+        round_half_away(ratio("active_creators", "cohort_size"), 4).alias("active_share"),
+    )
