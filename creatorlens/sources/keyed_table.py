@@ -12,6 +12,12 @@ Stored rows can also be split by a coarse partition value of the key (for
 example the month of a date); a merge then reads only the partitions its
 batch touches, so its cost follows the batch, not the table.
 
+Every `snapshot_every`-th batch instead stores the whole current table and
+is marked as a base (an empty `_BASE` file). Readers and merges start from
+the latest base, so the folders they read stay bounded by the snapshot
+interval however long the table is maintained; older folders are no longer
+read and can be removed by their owner.
+
 Keys may be NULL; a NULL key is a group of its own, as in GROUP BY.
 """
 
@@ -46,7 +52,7 @@ def read_current(
 
     A table with no merged batch reads as an empty frame of `empty_schema`.
     """
-    batches = merged_batches(spark, path)
+    batches = live_batches(spark, path)
     if not batches:
         if empty_schema is None:
             raise FileNotFoundError(f"no merged batches in {path}")
@@ -70,6 +76,23 @@ def merged_batches(spark: SparkSession, path: str) -> list[int]:
     return sorted(ids)
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def live_batches(spark: SparkSession, path: str, before: int | None = None) -> list[int]:
+    """Merged batches from the latest base on (only those before `before`, if given)."""
+    batches = [b for b in merged_batches(spark, path) if before is None or b < before]
+    if not batches:
+        return []
+    jvm, hpath, fs = _fs(spark, path)
+    bases = [b for b in batches if fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, f"batch={b}/_BASE"))]
+    start = bases[-1] if bases else batches[0]
+    return [b for b in batches if b >= start]
+
+
 def merge_batch(
     spark: SparkSession,
     path: str,
@@ -78,6 +101,7 @@ def merge_batch(
     keys: Sequence[str],
     measures: Mapping[str, str],
     partition: Callable[[], Column] | None = None,
+    snapshot_every: int | None = None,
 ) -> None:
     """Merge one batch of per-row changes into the keyed table at `path`.
 
@@ -86,14 +110,17 @@ def merge_batch(
     keeps the larger. Only keys the batch touches are written. `partition`
     gives a coarse partition value computed from the keys (a Column
     expression); merges then read only the partitions the batch touches.
+    With `snapshot_every`, batches whose id is a positive multiple of it
+    store the whole table and become the new base.
     """
     batch = _combine(changes, keys, measures)
     if partition is not None:
         batch = batch.withColumn(PART, partition())
     # The aggregated batch is read twice (touched partitions, then the merge).
+    snapshot = bool(snapshot_every) and batch_id > 0 and batch_id % int(snapshot_every) == 0
     batch = batch.persist()
     try:
-        _merge_aggregated(spark, path, batch_id, batch, keys, measures, partition)
+        _merge_aggregated(spark, path, batch_id, batch, keys, measures, partition, snapshot)
     finally:
         batch.unpersist()
 
@@ -106,10 +133,17 @@ def _merge_aggregated(
     keys: Sequence[str],
     measures: Mapping[str, str],
     partition: Callable[[], Column] | None,
+    snapshot: bool = False,
 ) -> None:
     out = f"{path}/batch={int(batch_id)}"
-    earlier = [b for b in merged_batches(spark, path) if b < batch_id]
-    if earlier:
+    earlier = live_batches(spark, path, before=batch_id)
+    if earlier and snapshot:
+        stored = spark.read.option("basePath", path).parquet(*[f"{path}/batch={b}" for b in earlier])
+        prior = _latest(stored, keys, list(measures))
+        batch = _combine(prior.unionByName(batch.drop(PART) if partition is not None else batch), keys, measures)
+        if partition is not None:
+            batch = batch.withColumn(PART, partition())
+    elif earlier:
         stored = spark.read.option("basePath", path).parquet(*[f"{path}/batch={b}" for b in earlier])
         if partition is not None:
             parts = [r[0] for r in batch.select(PART).distinct().collect()]
@@ -128,6 +162,9 @@ def _merge_aggregated(
     if partition is not None:
         writer = writer.partitionBy(PART)
     writer.parquet(out)
+    if snapshot:
+        jvm, hpath, fs = _fs(spark, out)
+        fs.create(jvm.org.apache.hadoop.fs.Path(hpath, "_BASE"), True).close()
 
 
 def compact(

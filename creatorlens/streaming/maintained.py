@@ -4,7 +4,9 @@ Sources are read with Structured Streaming's file source, so the streaming
 checkpoint records which input files were processed: a restart resumes
 after the last committed micro-batch without losing or re-reading rows. Each
 micro-batch is pre-aggregated by key and merged into a keyed table
-(`creatorlens.sources.keyed_table`), which rewrites only the keys it touched;
+(`creatorlens.sources.keyed_table`), which rewrites only the keys it touched
+and every `snapshot_every` batches stores a full snapshot that later reads
+start from;
 late rows update the day they belong to. No watermark is used, because no
 row may be dropped for lateness, and no streaming state is kept: the stored
 table is the state, so memory does not grow with the number of keys.
@@ -74,6 +76,7 @@ def start_creator_daily(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    snapshot_every: int = 50,
 ) -> StreamingQuery:
     """Keep creator-day totals current from streams of listening, revenue and episode rows.
 
@@ -91,7 +94,8 @@ def start_creator_daily(
         measures = {"episodes_published": "sum", **measures}
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, table_path, batch_id, batch, DAY_KEYS, measures, partition=day_month)
+        merge_batch(batch.sparkSession, table_path, batch_id, batch, DAY_KEYS, measures, partition=day_month,
+                    snapshot_every=snapshot_every)
 
     return _start(rows, merge, checkpoint_path, available_now, f"creator_daily_{zlib.crc32(table_path.encode())}")
 
@@ -112,6 +116,7 @@ def start_funnel_flags(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    snapshot_every: int = 50,
 ) -> StreamingQuery:
     """Keep per-creator funnel stage flags current as lifecycle events stream in.
 
@@ -122,7 +127,8 @@ def start_funnel_flags(
     measures = {c: "max" for c in FLAG_COLUMNS}
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_batch(batch.sparkSession, table_path, batch_id, funnel_stage_flags(batch), FLAG_KEYS, measures)
+        merge_batch(batch.sparkSession, table_path, batch_id, funnel_stage_flags(batch), FLAG_KEYS, measures,
+                    snapshot_every=snapshot_every)
 
     return _start(events, merge, checkpoint_path, available_now, f"funnel_flags_{zlib.crc32(table_path.encode())}")
 

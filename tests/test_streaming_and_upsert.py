@@ -150,3 +150,23 @@ def test_stream_restart_after_stop_and_partial_write(spark, scratch_dir):
     got = ST.read_funnel_flags(spark, table)
     want = FN.funnel_stage_flags(_flatten(spark, scratch_dir, "creator_events"))
     assert _sorted(got) == _sorted(want)
+
+
+def test_snapshots_bound_the_folders_read(spark, scratch_dir):
+    from creatorlens.sources.keyed_table import live_batches
+
+    table = f"{scratch_dir}/snap"
+    keys, measures = ("k",), {"v": "sum"}
+    expected: dict = {}
+    for i in range(8):
+        rows = [(i % 3, 1), (10 + i, i), (None, 2)]
+        for k, v in rows:
+            expected[k] = expected.get(k, 0) + v
+        merge_batch(spark, table, i, spark.createDataFrame(rows, "k long, v long"), keys, measures, snapshot_every=3)
+    assert live_batches(spark, table) == [6, 7]
+    got = dict(map(tuple, read_current(spark, table, keys, ["v"]).collect()))
+    assert got == expected
+    # Replaying the snapshot batch leaves the table unchanged.
+    merge_batch(spark, table, 6, spark.createDataFrame([(0, 1), (16, 6), (None, 2)], "k long, v long"), keys, measures,
+                snapshot_every=3)
+    assert dict(map(tuple, read_current(spark, table, keys, ["v"]).collect())) == expected
