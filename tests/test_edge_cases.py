@@ -145,3 +145,17 @@ def test_kpi_anomalies_flags_a_spike_against_its_baseline(spark):
     kpis = spark.createDataFrame(rows, "ds date, listens long")
     got = [(r["ds"], r["metric"]) for r in K.kpi_anomalies(kpis, ("listens",)).collect()]
     assert got == [(base + dt.timedelta(days=28), "listens")]
+
+
+def test_lookup_join_broadcasts_only_the_hot_branch(spark):
+    from creatorlens.operators.joins import lookup_join
+    # Made-up facts: key 1 carries most rows.
+    facts = spark.createDataFrame([(1, i) for i in range(60)] + [(2, 0), (3, 1)], "k long, v long")
+    lookup = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, name string")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = lookup_join(facts, lookup, "k", "left", hot_share=0.5)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert plan.count("BroadcastHashJoin") == 1 and "SortMergeJoin" in plan
