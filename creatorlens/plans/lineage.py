@@ -27,15 +27,21 @@ def checkpoint_dir(df: DataFrame) -> str | None:
 def reusable(df: DataFrame, spread: bool = False) -> DataFrame:
     """Materialize `df` for repeated reads, checkpointed when a checkpoint folder is configured.
 
-    With `spread=True` a frame with fewer partitions than the cluster's
-    default parallelism is first spread over that many (a small input
-    coalesced by adaptive execution would otherwise train a model on a
-    few cores); larger frames keep their partitioning.
+    With `spread=True` a stored result with fewer partitions than the
+    cluster's default parallelism is spread over that many and stored again
+    (a small input coalesced by adaptive execution would otherwise train a
+    model on a few cores). The partition count is read from the stored
+    result, so the input is computed once; only small results are stored twice.
     """
+    out = _materialize(df)
     if spread:
         target = df.sparkSession.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target)
+        if out.rdd.getNumPartitions() < target:
+            out = _materialize(out.repartition(target))
+    return out
+
+
+def _materialize(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df):
         return df.checkpoint(eager=True)
     out = df.persist(StorageLevel.MEMORY_AND_DISK)
