@@ -195,7 +195,7 @@ def flag_event_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_creator_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the creator-day fact, replacing the previous one, and return it."""
-    return write_table(_daily(spark, data_dir), f"{run_folder(spark, 'fct_creator_daily')}/fct_creator_daily")
+    return K.publish_creator_daily(_daily(spark, data_dir), f"{run_folder(spark, 'fct_creator_daily')}/fct_creator_daily")
 
 
 def metric_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -85,6 +85,18 @@ def fct_creator_daily(listening: DataFrame, revenue: DataFrame, episodes: DataFr
     return sum_creator_days(creator_day_increments(listening, revenue, episodes)).select(*DAILY_COLUMNS)
 
 
+def publish_creator_daily(daily: DataFrame, path: str) -> DataFrame:
+    """Write the creator-day fact partitioned by month of ds and return it with its own columns.
+
+    The stored table carries a `ds_month` partition column (yyyy-MM), so
+    readers of a date range can prune whole months; about 30 days per folder
+    keeps files large. The returned frame reads the stored table back.
+    """
+    stored = daily.withColumn("ds_month", F.date_format("ds", "yyyy-MM"))
+    stored.write.mode("overwrite").partitionBy("ds_month").parquet(path)
+    return daily.sparkSession.read.parquet(path).select(*DAILY_COLUMNS)
+
+
 def _day_totals(daily: DataFrame, by: Sequence[str]) -> DataFrame:
     # The creator-day fact has one row per (ds, creator_id), so counting rows
     # with a creator counts distinct creators without a distinct aggregate.

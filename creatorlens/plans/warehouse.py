@@ -201,7 +201,11 @@ def build_warehouse(spark: SparkSession, raw_dir: str, warehouse_dir: str, fmt:
                 continue
             ok = all(r["passed"] for up in UPSTREAM[model] for r in results[up])
             if ok:
-                current[model] = write_table(current[model], f"{warehouse_dir}/{model}")
+                target = f"{warehouse_dir}/{model}"
+                if model == "fct_creator_daily":
+                    current[model] = K.publish_creator_daily(current[model], target)
+                else:
+                    current[model] = write_table(current[model], target)
                 current[model].createOrReplaceTempView(model)
                 written.add(model)
                 _refresh(current, written)
