@@ -568,6 +568,20 @@ def check_listens_before_publish(spark: SparkSession, data_dir: str) -> DataFram
     return LC.listens_before_publish(_listening(spark, data_dir), _episodes(spark, data_dir))
 
 
+def propensity_features_dated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Propensity rows with activity dated before a cut 60 days before the latest activity."""
+    return FT.propensity_features_dated(_creators(spark, data_dir), _episodes(spark, data_dir),
+                                        _listening(spark, data_dir), _revenue(spark, data_dir), _events(spark, data_dir))
+
+
+def propensity_model_report_dated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out quality of the propensity model on features that predate enrollment."""
+    sm = M.fit_propensity(propensity_features_dated(spark, data_dir), num_cols=FT.PROPENSITY_NUMERIC_DATED)
+    if sm is None:
+        return spark.createDataFrame([], "label string, precision double, recall double, f1 double, support bigint, roc_auc double")
+    return M.model_report(sm)
+
+
 def churn_model_report_leak_free(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out quality of the churn forest trained on features from before the label window."""
     feats = FT.churn_features_leak_free(_creators(spark, data_dir), _episodes(spark, data_dir), _listening(spark, data_dir))

@@ -20,9 +20,8 @@ CHURN_NUMERIC: tuple[str, ...] = ("episodes_last_30d", "episodes_180d", "listens
 CHURN_NUMERIC_LEAK_FREE: tuple[str, ...] = ("episodes_prior_30d", "episodes_before", "listens_before")
 
 
-def _activity(
-    episodes: DataFrame, listening: DataFrame, revenue: DataFrame | None, lookback_days: int | None = None
-) -> DataFrame:
+def _activity_rows(episodes: DataFrame, listening: DataFrame, revenue: DataFrame | None) -> DataFrame:
+    """Dated activity rows per creator: one per episode, listening row and revenue row."""
     parts = [
         episodes.select("creator_id", F.col("published_date").alias("_d"), F.lit(1).alias("_ep"),
                         F.lit(0).cast("bigint").alias("_li"), F.lit(None).cast("double").alias("_rev")),
@@ -35,17 +34,28 @@ def _activity(
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
+    return rows
+
+
+def _per_creator(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("creator_id").agg(
+        F.sum("_ep").cast("bigint").alias("_episodes"),
+        F.sum("_li").cast("bigint").alias("_listens"),
+        money_sum("_rev").alias("_revenue"),
+    )
+
+
+def _activity(
+    episodes: DataFrame, listening: DataFrame, revenue: DataFrame | None, lookback_days: int | None = None
+) -> DataFrame:
+    rows = _activity_rows(episodes, listening, revenue)
     if lookback_days is not None:
         # Keep activity dated within `lookback_days` of the latest date in any source.
         latest = rows.agg(F.max("_d").alias("_latest"))
         rows = rows.crossJoin(F.broadcast(latest)).filter(
             F.col("_d") > F.date_sub(F.col("_latest"), int(lookback_days))
         )
-    return rows.groupBy("creator_id").agg(
-        F.sum("_ep").cast("bigint").alias("_episodes"),
-        F.sum("_li").cast("bigint").alias("_listens"),
-        money_sum("_rev").alias("_revenue"),
-    )
+    return _per_creator(rows)
 
 
 def propensity_features(
@@ -71,6 +81,39 @@ def propensity_features(
     )
 
 
+PROPENSITY_NUMERIC_DATED: tuple[str, ...] = ("episodes_before", "listens_before", "revenue_before")
+
+
+def propensity_features_dated(
+    creators: DataFrame, episodes: DataFrame, listening: DataFrame, revenue: DataFrame,
+    events: DataFrame, horizon_days: int = 60,
+) -> DataFrame:
+    """Propensity rows whose features predate the enrollment they predict.
+
+    cut = the latest activity date (episodes, listening, revenue) minus
+    `horizon_days`. Rows: eligible creators rows with no 'enroll' event
+    dated before cut. Features: episodes, listens and revenue dated before
+    cut (0 when absent), so revenue earned after enrolling cannot leak into
+    the features. label_enrolled = the snapshot's enrolled flag.
+    """
+    acts = _activity_rows(episodes, listening, revenue)
+    cut = acts.agg(F.date_sub(F.max("_d"), int(horizon_days)).alias("_cut"))
+    before = _per_creator(acts.crossJoin(F.broadcast(cut)).filter(F.col("_d") < F.col("_cut")))
+    enrolled_early = (
+        events.filter(F.col("event_name") == "enroll").crossJoin(F.broadcast(cut))
+        .filter(F.to_date("event_ts") < F.col("_cut"))
+        .select("creator_id").distinct()
+    )
+    pool = creators.filter(F.col("eligible") == 1).join(enrolled_early, "creator_id", "left_anti")
+    return pool.join(before, "creator_id", "left").select(
+        "creator_id", *SEGMENTS,
+        F.coalesce("_episodes", F.lit(0)).cast("bigint").alias("episodes_before"),
+        F.coalesce("_listens", F.lit(0)).cast("bigint").alias("listens_before"),
+        F.coalesce("_revenue", F.lit(0.0)).alias("revenue_before"),
+        F.col("enrolled").cast("int").alias("label_enrolled"),
+    )
+
+
 def latest_publish_date(episodes: DataFrame) -> DataFrame:
     """One row holding the latest publish date over all episodes (future dates included)."""
     return episodes.agg(F.max("published_date").alias("_anchor"))

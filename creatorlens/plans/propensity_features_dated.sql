@@ -1,0 +1,23 @@
+WITH acts AS (
+  SELECT creator_id, published_at::DATE AS d, 1 AS ep, 0 AS li, NULL::DOUBLE AS rev FROM episodes
+  UNION ALL SELECT creator_id, event_date, 0, listens, NULL FROM listening_events
+  UNION ALL SELECT creator_id, event_date, 0, 0, revenue_usd FROM revenue_events
+),
+cut AS (SELECT max(d) - 60 AS c FROM acts),
+before AS (
+  SELECT creator_id, sum(ep) AS e, sum(li) AS l, sum(rev::DECIMAL(38,6))::DOUBLE AS r
+  FROM acts WHERE d < (SELECT c FROM cut) GROUP BY creator_id
+),
+early AS (
+  SELECT DISTINCT creator_id FROM creator_events
+  WHERE event_name = 'enroll' AND event_ts::DATE < (SELECT c FROM cut)
+)
+SELECT cr.creator_id, cr.tier, cr.country, cr.experiment_group,
+       coalesce(b.e, 0)::BIGINT AS episodes_before,
+       coalesce(b.l, 0)::BIGINT AS listens_before,
+       coalesce(b.r, 0)::DOUBLE AS revenue_before,
+       cr.enrolled AS label_enrolled
+FROM creators cr
+LEFT JOIN before b ON b.creator_id = cr.creator_id
+WHERE cr.eligible = 1
+  AND NOT EXISTS (SELECT 1 FROM early WHERE early.creator_id = cr.creator_id)
