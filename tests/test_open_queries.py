@@ -132,3 +132,13 @@ def test_propensity_report_and_targets_on_tables(spark, data_root):
 def test_churn_forest_separates_the_leaking_label(spark, data_root):
     report = {r["label"]: r for r in jobs.churn_model_report(spark, f"{data_root}/sf0.001").collect()}
     assert report["accuracy"]["roc_auc"] >= 0.98
+
+
+def test_dated_propensity_report_and_rows(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    rows = jobs.propensity_features_dated(spark, folder)
+    assert rows.filter(F.col("episodes_before") < 0).count() == 0
+    report = {r["label"]: r for r in jobs.propensity_model_report_dated(spark, folder).collect()}
+    assert set(report) == {"0", "1", "accuracy", "macro avg", "weighted avg"}
+    assert 0.5 <= report["1"]["roc_auc"] <= 1.0
+    assert report["accuracy"]["support"] == report["0"]["support"] + report["1"]["support"]
