@@ -114,17 +114,15 @@ def _day_totals(daily: DataFrame, by: Sequence[str]) -> DataFrame:
 def metric_daily_kpis(daily: DataFrame, funnel: DataFrame) -> DataFrame:
     """Daily platform KPIs with all-time funnel totals repeated on every day.
 
-    Funnel totals are one aggregated row, crossed in by broadcast (its size
-    is one row whatever the data size). Days without rows are absent.
+    Funnel totals are one aggregated row, read as a scalar subquery (one
+    value computed once, no join). Days without rows are absent.
     """
     days = _day_totals(daily, ("ds",))
-    totals = funnel_summary(funnel).select(
-        F.col("eligible").alias("eligible_creators"),
-        F.col("enroll").alias("enrolled_creators"),
-        F.col("first_payout").alias("first_payout_creators"),
-    )
+    totals = funnel_summary(funnel).select(F.struct("eligible", "enroll", "first_payout").alias("t")).scalar()
     return (
-        days.crossJoin(F.broadcast(totals))
+        days.withColumn("eligible_creators", totals.getField("eligible"))
+        .withColumn("enrolled_creators", totals.getField("enroll"))
+        .withColumn("first_payout_creators", totals.getField("first_payout"))
         .select(
             "ds", "active_creators", "listens", "revenue_usd", "revenue_per_active_creator",
             "episodes_published", "eligible_creators", "enrolled_creators",

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 def hot_keys(facts: DataFrame, key: str, hot_share: float = 0.001) -> list:
     """Keys holding at least `hot_share` of the fact rows (at most 1 / hot_share keys)."""
     counts = facts.filter(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = counts.agg(F.sum("_n").alias("_total"))
-    hot = counts.crossJoin(F.broadcast(total)).filter(F.col("_n") >= F.greatest(F.lit(1.0), F.col("_total") * hot_share))
+    total = counts.agg(F.sum("_n")).scalar()
+    hot = counts.filter(F.col("_n") >= F.greatest(F.lit(1.0), total * hot_share))
     return [r[key] for r in hot.select(key).collect()]
 
 

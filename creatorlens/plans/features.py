@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creatorlens.functions.columns import money_sum
@@ -51,10 +51,8 @@ def _activity(
     rows = _activity_rows(episodes, listening, revenue)
     if lookback_days is not None:
         # Keep activity dated within `lookback_days` of the latest date in any source.
-        latest = rows.agg(F.max("_d").alias("_latest"))
-        rows = rows.crossJoin(F.broadcast(latest)).filter(
-            F.col("_d") > F.date_sub(F.col("_latest"), int(lookback_days))
-        )
+        latest = rows.agg(F.max("_d")).scalar()
+        rows = rows.filter(F.col("_d") > F.date_sub(latest, int(lookback_days)))
     return _per_creator(rows)
 
 
@@ -97,11 +95,10 @@ def propensity_features_dated(
     the features. label_enrolled = the snapshot's enrolled flag.
     """
     acts = _activity_rows(episodes, listening, revenue)
-    cut = acts.agg(F.date_sub(F.max("_d"), int(horizon_days)).alias("_cut"))
-    before = _per_creator(acts.crossJoin(F.broadcast(cut)).filter(F.col("_d") < F.col("_cut")))
+    cut = acts.agg(F.date_sub(F.max("_d"), int(horizon_days))).scalar()
+    before = _per_creator(acts.filter(F.col("_d") < cut))
     enrolled_early = (
-        events.filter(F.col("event_name") == "enroll").crossJoin(F.broadcast(cut))
-        .filter(F.to_date("event_ts") < F.col("_cut"))
+        events.filter((F.col("event_name") == "enroll") & (F.to_date("event_ts") < cut))
         .select("creator_id").distinct()
     )
     pool = creators.filter(F.col("eligible") == 1).join(enrolled_early, "creator_id", "left_anti")
@@ -114,9 +111,9 @@ def propensity_features_dated(
     )
 
 
-def latest_publish_date(episodes: DataFrame) -> DataFrame:
-    """One row holding the latest publish date over all episodes (future dates included)."""
-    return episodes.agg(F.max("published_date").alias("_anchor"))
+def latest_publish_date(episodes: DataFrame) -> Column:
+    """The latest publish date over all episodes (future dates included), as a scalar subquery."""
+    return episodes.agg(F.max("published_date")).scalar()
 
 
 def churn_features(creators: DataFrame, episodes: DataFrame, listening: DataFrame, days: int = 30) -> DataFrame:
@@ -129,9 +126,9 @@ def churn_features(creators: DataFrame, episodes: DataFrame, listening: DataFram
     churn_features_leak_free for a version that does not.
     """
     anchor = latest_publish_date(episodes)
-    eps = episodes.crossJoin(F.broadcast(anchor)).groupBy("creator_id").agg(
+    eps = episodes.groupBy("creator_id").agg(
         F.count(F.lit(1)).alias("_episodes"),
-        F.count_if(F.col("published_date") >= F.date_sub(F.col("_anchor"), days)).alias("_recent"),
+        F.count_if(F.col("published_date") >= F.date_sub(anchor, days)).alias("_recent"),
     )
     lis = listening.groupBy("creator_id").agg(F.sum("listens").alias("_listens"))
     out = creators.join(eps, "creator_id", "left").join(lis, "creator_id", "left")
@@ -152,14 +149,14 @@ def churn_features_leak_free(creators: DataFrame, episodes: DataFrame, listening
     episodes before cut and listens dated before cut. label_churn = 1 when the
     creator has no episode dated on or after cut.
     """
-    anchor = latest_publish_date(episodes).select(F.date_sub("_anchor", days).alias("_cut"))
-    pd, cut = F.col("published_date"), F.col("_cut")
-    eps = episodes.crossJoin(F.broadcast(anchor)).groupBy("creator_id").agg(
+    cut = F.date_sub(latest_publish_date(episodes), days)
+    pd = F.col("published_date")
+    eps = episodes.groupBy("creator_id").agg(
         F.count_if((pd >= F.date_sub(cut, days)) & (pd < cut)).alias("_prior"),
         F.count_if(pd < cut).alias("_before"),
         F.count_if(pd >= cut).alias("_after"),
     )
-    lis = listening.crossJoin(F.broadcast(anchor)).filter(F.col("event_date") < cut).groupBy("creator_id").agg(
+    lis = listening.filter(F.col("event_date") < cut).groupBy("creator_id").agg(
         F.sum("listens").alias("_listens")
     )
     out = creators.join(eps, "creator_id", "left").join(lis, "creator_id", "left")
