@@ -66,7 +66,7 @@ def sample_per_group(
 
 def stratified_split(
     df: DataFrame, label: str, test_fraction: float = 0.25, seed: int = 7,
-    order_cols: Sequence[str] | None = None, buckets: int = 1024,
+    order_cols: Sequence[str] | None = None, buckets: int | None = None, rows_per_bucket: int = 10_000,
 ) -> DataFrame:
     """Add is_test: exactly round(test_fraction * m) rows of each label value (halves up).
 
@@ -74,9 +74,13 @@ def stratified_split(
     the lowest ranks are the test set. The ranking is exact but bounded: rows
     fall into hash buckets, bucket counts give each bucket's rank offset, and
     only the one bucket per label that straddles the cut-off is ranked row by
-    row. Identical rows share a hash and may swap.
+    row. Without `buckets`, their number is sized from the row count so a
+    bucket holds about `rows_per_bucket` rows (between 2^10 and 2^20
+    buckets). Identical rows share a hash and may swap.
     """
     cols = list(order_cols) if order_cols is not None else list(df.columns)
+    if buckets is None:
+        buckets = min(1 << 20, max(1 << 10, df.count() // max(1, rows_per_bucket)))
     bits = max(1, int(math.ceil(math.log2(buckets))))
     keyed = df.withColumn("_h", seeded_hash(seed, *cols)).withColumn(
         "_b", F.shiftrightunsigned(F.col("_h"), 64 - bits)
