@@ -6,7 +6,7 @@ whole-stage code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _TWO_POW_53 = float(1 << 53)
@@ -51,6 +51,18 @@ def seeded_hash(seed: int, *cols: str | Column) -> Column:
     return F.xxhash64(F.lit(int(seed)).cast("long"), *[col_of(c) for c in cols])
 
 
+def scalar_literal(one_value: DataFrame) -> Column:
+    """The single value of a one-row, one-column aggregate, as a typed literal.
+
+    The aggregate runs once, when the plan is built; as a literal the value
+    lets Parquet scans push comparisons on it down to row groups, which a
+    subquery in the filter cannot.
+    """
+    field = one_value.schema.fields[0]
+    row = one_value.first()
+    return F.lit(None if row is None else row[0]).cast(field.dataType)
+
+
 MICROS_PER_DOLLAR = 1_000_000
 
 

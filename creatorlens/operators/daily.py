@@ -114,15 +114,16 @@ def _day_totals(daily: DataFrame, by: Sequence[str]) -> DataFrame:
 def metric_daily_kpis(daily: DataFrame, funnel: DataFrame) -> DataFrame:
     """Daily platform KPIs with all-time funnel totals repeated on every day.
 
-    Funnel totals are one aggregated row, read as a scalar subquery (one
-    value computed once, no join). Days without rows are absent.
+    Funnel totals are one aggregated row, read once as a scalar subquery of
+    one struct (no join). Days without rows are absent.
     """
     days = _day_totals(daily, ("ds",))
     totals = funnel_summary(funnel).select(F.struct("eligible", "enroll", "first_payout").alias("t")).scalar()
     return (
-        days.withColumn("eligible_creators", totals.getField("eligible"))
-        .withColumn("enrolled_creators", totals.getField("enroll"))
-        .withColumn("first_payout_creators", totals.getField("first_payout"))
+        days.withColumn("_t", totals)
+        .withColumn("eligible_creators", F.col("_t.eligible"))
+        .withColumn("enrolled_creators", F.col("_t.enroll"))
+        .withColumn("first_payout_creators", F.col("_t.first_payout"))
         .select(
             "ds", "active_creators", "listens", "revenue_usd", "revenue_per_active_creator",
             "episodes_published", "eligible_creators", "enrolled_creators",

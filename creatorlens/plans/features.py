@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creatorlens.functions.columns import money_sum
+from creatorlens.functions.columns import money_sum, scalar_literal
 
 SEGMENTS: tuple[str, ...] = ("tier", "country", "experiment_group")
 PROPENSITY_NUMERIC: tuple[str, ...] = ("episodes_180d", "listens_180d", "revenue_180d")
@@ -51,7 +51,7 @@ def _activity(
     rows = _activity_rows(episodes, listening, revenue)
     if lookback_days is not None:
         # Keep activity dated within `lookback_days` of the latest date in any source.
-        latest = rows.agg(F.max("_d")).scalar()
+        latest = scalar_literal(rows.agg(F.max("_d")))
         rows = rows.filter(F.col("_d") > F.date_sub(latest, int(lookback_days)))
     return _per_creator(rows)
 
@@ -95,7 +95,7 @@ def propensity_features_dated(
     the features. label_enrolled = the snapshot's enrolled flag.
     """
     acts = _activity_rows(episodes, listening, revenue)
-    cut = acts.agg(F.date_sub(F.max("_d"), int(horizon_days))).scalar()
+    cut = scalar_literal(acts.agg(F.date_sub(F.max("_d"), int(horizon_days))))
     before = _per_creator(acts.filter(F.col("_d") < cut))
     enrolled_early = (
         events.filter((F.col("event_name") == "enroll") & (F.to_date("event_ts") < cut))
@@ -112,8 +112,8 @@ def propensity_features_dated(
 
 
 def latest_publish_date(episodes: DataFrame) -> Column:
-    """The latest publish date over all episodes (future dates included), as a scalar subquery."""
-    return episodes.agg(F.max("published_date")).scalar()
+    """The latest publish date over all episodes (future dates included), as a literal."""
+    return scalar_literal(episodes.agg(F.max("published_date")))
 
 
 def churn_features(creators: DataFrame, episodes: DataFrame, listening: DataFrame, days: int = 30) -> DataFrame:
