@@ -65,3 +65,19 @@ def test_csv_report_keeps_order_and_spaces(spark, scratch_dir):
     (part,) = glob.glob(f"{scratch_dir}/r.csv/part-*.csv")
     lines = open(part).read().splitlines()
     assert lines == ["tier,rate", " Mid,1.5", "Large,12345678.25", "Small,2", ",3"]
+
+
+def test_ingest_from_csv_files_with_headers(spark, scratch_dir):
+    src = f"{scratch_dir}/csv"
+    for name, df in fixture_tables.tables(spark).items():
+        # Revenue columns are written in another order; loading matches them by name.
+        if name == "revenue_events":
+            df = df.select("revenue_usd", "episode_id", "event_date", "podcast_id", "creator_id")
+        df.coalesce(1).write.mode("overwrite").option("header", True).csv(f"{src}/{name}.csv")
+    counts = {r["table_name"]: r["n_rows"] for r in W.ingest_raw_tables(spark, src, f"{scratch_dir}/wh", "csv").collect()}
+    assert counts["creator_events"] == 17 and counts["revenue_events"] == 2
+    revenue = spark.read.parquet(f"{scratch_dir}/wh/raw_revenue_events")
+    assert revenue.columns == ["event_date", "creator_id", "podcast_id", "episode_id", "revenue_usd"]
+    assert sorted((r["creator_id"], r["episode_id"], r["revenue_usd"]) for r in revenue.collect()) == [(1, 100, 9.0), (1, 100, 18.0)]
+    creators = spark.table("v_raw_creators")
+    assert dict(creators.dtypes)["created_at"] == "timestamp_ntz" and creators.count() == 6
