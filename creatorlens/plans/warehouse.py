@@ -22,6 +22,7 @@ from creatorlens.operators import daily as K
 from creatorlens.operators import funnel as FN
 from creatorlens.operators import quality as Q
 from creatorlens.operators import staging as S
+from creatorlens.plans.lineage import reusable
 from creatorlens.sources.schemas import RAW_TABLES
 from creatorlens.sources.sinks import write_table
 from creatorlens.sources.tables import missing_inputs, read_table
@@ -184,7 +185,8 @@ def build_warehouse(spark: SparkSession, raw_dir: str, warehouse_dir: str, fmt:
     Staging is published as temporary views (stg_*). Each downstream model is
     written to `<warehouse_dir>/<model>` only when every check of the models
     it depends on passed; a `build_status` table records which models were
-    written. Returns the 25-row check report.
+    written. A model that is not published is still checkpointed once, since
+    its checks and later models read it. Returns the 25-row check report.
     """
     seed = read_table(spark, raw_dir, "categories", fmt)
     write_table(seed, f"{warehouse_dir}/seed_categories").createOrReplaceTempView("seed_categories")
@@ -192,7 +194,7 @@ def build_warehouse(spark: SparkSession, raw_dir: str, warehouse_dir: str, fmt:
     for name, df in stg.items():
         df.createOrReplaceTempView(name)
     current = models(stg)
-    written: set[str] = set()
+    done: set[str] = set()
     results: dict[str, list] = {}
     status = []
     for wave in WAVES:
@@ -207,8 +209,11 @@ def build_warehouse(spark: SparkSession, raw_dir: str, warehouse_dir: str, fmt:
                 else:
                     current[model] = write_table(current[model], target)
                 current[model].createOrReplaceTempView(model)
-                written.add(model)
-                _refresh(current, written)
+            else:
+                # Not published, but its checks and later models still read it: store it once.
+                current[model] = reusable(current[model])
+            done.add(model)
+            _refresh(current, done)
             status.append((model, ok))
         # All checks of one wave run as one job.
         checks = checks_by_model(current)
@@ -233,11 +238,11 @@ WAVES = (
 )
 
 
-def _refresh(current: dict[str, DataFrame], written: set[str]) -> None:
-    """Rebuild models not yet written from the stored versions of their inputs."""
-    if "fct_creator_funnel" not in written:
+def _refresh(current: dict[str, DataFrame], done: set[str]) -> None:
+    """Rebuild models not yet stored from the stored versions of their inputs."""
+    if "fct_creator_funnel" not in done:
         current["fct_creator_funnel"] = FN.fct_creator_funnel(
             FN.funnel_stage_flags(current["stg_creator_events"]), current["dim_creator"]
         )
-    if "metric_daily_kpis" not in written:
+    if "metric_daily_kpis" not in done:
         current["metric_daily_kpis"] = K.metric_daily_kpis(current["fct_creator_daily"], current["fct_creator_funnel"])
