@@ -503,7 +503,8 @@ def _list_schema(cols, score):
 def run_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the funnel, A/B, monitoring, propensity and churn analyses; list the nine reports."""
     stg = W.staged(spark, data_dir)
-    return A.run_analyses(spark, stg, run_folder(spark, "analyses"))
+    return A.run_analyses(spark, stg, run_folder(spark, "analyses"),
+                          propensity=_propensity(spark, data_dir), churn=_churn(spark, data_dir))
 
 
 # Data checks

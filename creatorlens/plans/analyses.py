@@ -83,19 +83,31 @@ def model_outputs(spark: SparkSession, sm: M.ScoredModel | None, name: str, list
             Written(list_name, f"{out}/{list_name}.csv", ranked)]
 
 
-def propensity_step(spark: SparkSession, stg: dict[str, DataFrame], out: str, k: int = 2000) -> list[Written]:
-    return model_outputs(spark, propensity_run(stg), "propensity", "top_target_creators_propensity",
-                          PROPENSITY_LIST_COLUMNS, out, k)
+def propensity_step(
+    spark: SparkSession, stg: dict[str, DataFrame], out: str, k: int = 2000, fitted: M.ScoredModel | None = None
+) -> list[Written]:
+    sm = fitted if fitted is not None else propensity_run(stg)
+    return model_outputs(spark, sm, "propensity", "top_target_creators_propensity", PROPENSITY_LIST_COLUMNS, out, k)
 
 
-def churn_step(spark: SparkSession, stg: dict[str, DataFrame], out: str, k: int = 2000) -> list[Written]:
-    return model_outputs(spark, churn_run(stg), "churn", "top_at_risk_creators_churn", CHURN_LIST_COLUMNS, out, k)
+def churn_step(
+    spark: SparkSession, stg: dict[str, DataFrame], out: str, k: int = 2000, fitted: M.ScoredModel | None = None
+) -> list[Written]:
+    sm = fitted if fitted is not None else churn_run(stg)
+    return model_outputs(spark, sm, "churn", "top_at_risk_creators_churn", CHURN_LIST_COLUMNS, out, k)
 
 
-def run_analyses(spark: SparkSession, stg: dict[str, DataFrame], out: str) -> DataFrame:
-    """Run the five steps in order; return (report, path, n_rows) for the nine written reports."""
+def run_analyses(
+    spark: SparkSession, stg: dict[str, DataFrame], out: str,
+    propensity: M.ScoredModel | None = None, churn: M.ScoredModel | None = None,
+) -> DataFrame:
+    """Run the five steps in order; return (report, path, n_rows) for the nine written reports.
+
+    Models already fitted on the same staged tables can be passed in; otherwise
+    each model step fits its own.
+    """
     written = funnel_step(stg, out) + ab_step(stg, out) + monitoring_step(stg, out)
-    written += propensity_step(spark, stg, out) + churn_step(spark, stg, out)
+    written += propensity_step(spark, stg, out, fitted=propensity) + churn_step(spark, stg, out, fitted=churn)
     parts = [w.frame.agg(F.count(F.lit(1)).alias("n_rows")).select(
         F.lit(w.report).alias("report"), F.lit(w.path).alias("path"), "n_rows") for w in written]
     result = parts[0]
