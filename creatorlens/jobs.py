@@ -22,6 +22,7 @@ from creatorlens.plans import experiments as E
 from creatorlens.plans import features as FT
 from creatorlens.plans import models as M
 from creatorlens.plans import warehouse as W
+from creatorlens.plans.lineage import reusable
 from creatorlens.sources.sinks import export_csv, run_folder, write_table, write_text
 from creatorlens.sources.tables import read_table, table_path
 from creatorlens.streaming import maintained as ST
@@ -385,7 +386,9 @@ def creator_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable 75/25 split of propensity rows with exact per-class test counts."""
-    split = SM.stratified_split(_propensity_features(spark, data_dir), "label_enrolled", 0.25, seed=7)
+    # Stored once: the split counts the rows before ranking them.
+    feats = reusable(_propensity_features(spark, data_dir))
+    split = SM.stratified_split(feats, "label_enrolled", 0.25, seed=7)
     return split.select("creator_id", "label_enrolled", "is_test")
 
 

@@ -81,3 +81,23 @@ def test_ingest_from_csv_files_with_headers(spark, scratch_dir):
     assert sorted((r["creator_id"], r["episode_id"], r["revenue_usd"]) for r in revenue.collect()) == [(1, 100, 9.0), (1, 100, 18.0)]
     creators = spark.table("v_raw_creators")
     assert dict(creators.dtypes)["created_at"] == "timestamp_ntz" and creators.count() == 6
+
+
+def test_materialize_publishes_views_and_tables(spark, scratch_dir):
+    from creatorlens.sources.sinks import materialize
+    df = spark.createDataFrame([(1, "a")], "k long, v string")
+    materialize(df, "mat_view_check", kind="view")
+    assert spark.table("mat_view_check").count() == 1
+    stored = materialize(df, "mat_table_check", kind="table", warehouse_dir=scratch_dir)
+    assert stored.collect()[0]["v"] == "a"
+    assert spark.read.parquet(f"{scratch_dir}/mat_table_check").count() == 1
+    with pytest.raises(ValueError):
+        materialize(df, "x", kind="table")
+
+
+def test_read_csv_infers_types_without_a_table_name(spark, scratch_dir):
+    from creatorlens.sources.tables import read_csv
+    path = f"{scratch_dir}/anything.csv"
+    with open(path, "w") as fh:
+        fh.write("id,amount,label\n1,2.5,x\n2,3.0,y\n")
+    assert read_csv(spark, path).dtypes == [("id", "int"), ("amount", "double"), ("label", "string")]
