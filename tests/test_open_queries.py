@@ -6,6 +6,8 @@ import math
 
 import numpy as np
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from creatorlens import jobs
@@ -142,3 +144,21 @@ def test_dated_propensity_report_and_rows(spark, data_root):
     assert set(report) == {"0", "1", "accuracy", "macro avg", "weighted avg"}
     assert 0.5 <= report["1"]["roc_auc"] <= 1.0
     assert report["accuracy"]["support"] == report["0"]["support"] + report["1"]["support"]
+
+
+def test_sample_per_group_picks_every_item_equally_often(spark):
+    # Made-up: 300 days with the same 40 shows each; 10 are sampled per day.
+    rows = [(d, i) for d in range(300) for i in range(40)]
+    s = SM.sample_per_group(spark.createDataFrame(rows, "ds int, item long"), "ds", "item", n=10, seed=7)
+    freq = [r["count"] / 300 for r in s.groupBy("item").count().collect()]
+    assert len(freq) == 40 and all(abs(f - 0.25) < 0.1 for f in freq)
+
+
+@settings(max_examples=6, deadline=None)
+@given(st.lists(st.integers(min_value=0, max_value=2), min_size=1, max_size=120), st.floats(0.05, 0.95))
+def test_stratified_split_counts_for_any_label_mix(spark, labels, fraction):
+    df = spark.createDataFrame([(i, lab) for i, lab in enumerate(labels)], "creator_id long, label int")
+    got = {r["label"]: (r["m"], r["t"]) for r in SM.stratified_split(df, "label", fraction, seed=3, buckets=8).groupBy(
+        "label").agg(F.count("*").alias("m"), F.sum(F.col("is_test").cast("int")).alias("t")).collect()}
+    for m, t in got.values():
+        assert t == math.floor(fraction * m + 0.5)
