@@ -159,3 +159,18 @@ def test_lookup_join_broadcasts_only_the_hot_branch(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     assert plan.count("BroadcastHashJoin") == 1 and "SortMergeJoin" in plan
+
+
+def test_daily_monitoring_rejects_unknown_match(spark):
+    t = {n: STAGING[n](df) for n, df in fixture_tables.tables(spark).items()}
+    with pytest.raises(ValueError):
+        K.daily_monitoring(t["listening_events"], t["revenue_events"], match="day")
+
+
+def test_lookup_join_inner_drops_unmatched_rows(spark):
+    from creatorlens.operators.joins import lookup_join
+    # Made-up facts with a hot key 1, a NULL key and a key without a lookup row.
+    facts = spark.createDataFrame([(1, i) for i in range(30)] + [(2, 0), (None, 1), (9, 2)], "k long, v long")
+    lookup = spark.createDataFrame([(1, "a"), (2, "b")], "k long, name string")
+    got = lookup_join(facts, lookup, "k", "inner", hot_share=0.5)
+    assert got.count() == 31 and got.filter(F.col("k").isNull() | (F.col("k") == 9)).count() == 0
