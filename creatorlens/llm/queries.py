@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlens.llm.decontamination import contamination
+from creatorlens.llm.mixing import cycled_weights, mix
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,3 +25,13 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), is_contaminated().alias("contaminated"),
     )
+
+
+# Weight of each source in turn, and how its rate leans towards the end (above 0) or the start of training.
+SOURCE_CYCLE = [(3, 0.0), (1, 0.5), (2, -0.25)]
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mix of 150% of the corpus takes from each document, and its positions in training."""
+    docs = table(spark, data_dir, "documents")
+    return mix(docs, cycled_weights(docs, SOURCE_CYCLE)).select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
