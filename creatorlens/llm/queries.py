@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlens.llm.decontamination import contamination
 from creatorlens.llm.mixing import cycled_weights, mix
+from creatorlens.llm.token_counts import token_counts
+from creatorlens.llm.token_files import read_token_files, write_token_files
+from creatorlens.sources.sinks import run_folder
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,3 +40,31 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that a mix of 150% of the corpus takes from each document, and its positions in training."""
     docs = table(spark, data_dir, "documents")
     return mix(docs, cycled_weights(docs, SOURCE_CYCLE)).select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
+
+
+def tokenizer_file(name: str) -> str:
+    """A tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+# Documents with more tokens than a training sequence holds.
+SEQUENCE_TOKENS = 4096
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a training sequence."""
+    counts = token_counts(table(spark, data_dir, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
+
+
+def tokenized(docs: DataFrame) -> DataFrame:
+    """Write the documents' token ids to a new folder in the warehouse, and describe what its files hold."""
+    folder = run_folder(docs.sparkSession, "token-ids")
+    write_token_files(docs, folder, tokenizer_file("byte_bpe_50k.json"))
+    stored = read_token_files(docs.sparkSession, folder)
+    return stored.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place, length and checksum in the token files of the whole corpus."""
+    return tokenized(table(spark, data_dir, "documents"))
