@@ -100,3 +100,22 @@ def hash_runs(hashes: np.ndarray, k: int) -> np.ndarray:
 def text_of(words: Words, a: int, b: int) -> list[str]:
     """The words from number `a` up to `b` as strings."""
     return [words.data[s:e].tobytes().decode("utf-8", "replace") for s, e in zip(words.starts[a:b], words.ends[a:b])]
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.RecordBatch, list[int]]]:
+    """Cut sorted batches between values of the integer column `key`: batches of whole groups, and where each group begins and ends."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        if batch.num_rows == 0:
+            continue
+        if rest and rest[0].column(key)[0] == batch.column(key)[batch.num_rows - 1]:
+            rest.append(batch)
+            continue
+        whole = pa.Table.from_batches([*rest, batch]).combine_chunks().to_batches()[0]
+        cuts = (np.flatnonzero(np.diff(whole.column(key).to_numpy())) + 1).tolist()
+        if cuts:
+            yield whole.slice(0, cuts[-1]), [0, *cuts]
+        rest = [whole.slice(cuts[-1] if cuts else 0)]
+    if rest:
+        whole = pa.Table.from_batches(rest).combine_chunks().to_batches()[0]
+        yield whole, [0, whole.num_rows]

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from creatorlens.llm.arrays import Words, hash_runs, hash_words, pieces, split_words, text_of
+from creatorlens.llm.frames import bit_filter
 from creatorlens.plans.lineage import reusable
 
 RUN_WORDS = 13
@@ -111,19 +112,6 @@ def _document_anchors(run: int, size: int, short_sizes: list[int], known) -> obj
     return scan
 
 
-def _hash_filter(anchors: DataFrame, bits: int) -> bytes:
-    """A bit for each of 2^bits hash remainders, set where an anchor has it: 2 MB for 24 bits, for any number of anchors."""
-    slot = F.col("hash").bitwiseAND((1 << bits) - 1)
-    rows = (
-        anchors.groupBy(F.shiftright(slot, 15).alias("block"))
-        .agg(F.bitmap_construct_agg(slot.bitwiseAND(32767)).alias("bits")).collect()
-    )
-    out = bytearray((1 << bits) // 8)
-    for row in rows:
-        out[row.block * 4096 : row.block * 4096 + 4096] = row.bits
-    return bytes(out)
-
-
 def contamination(
     docs: DataFrame, benchmark: DataFrame, id_cols: Sequence[str] = ("doc_id",), text_col: str = "text",
     item_id_col: str = "item_id", item_text_col: str = "text", run: int = RUN_WORDS, filter_bits: int = FILTER_BITS,
@@ -157,7 +145,7 @@ def contamination(
     )
     item_anchors = items.select("item", F.inline("anchors"))
     short_sizes = [r.n_words for r in items.where(f"n_words between 1 and {run - 1}").select("n_words").distinct().collect()]
-    known = spark.sparkContext.broadcast(_hash_filter(item_anchors, filter_bits))
+    known = spark.sparkContext.broadcast(bit_filter(item_anchors.select(F.col("hash").bitwiseAND((1 << filter_bits) - 1)), filter_bits))
 
     ids = [T.StructField(f"id{i}", docs.schema[c].dataType) for i, c in enumerate(id_cols)]
     scanned = reusable(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from creatorlens.llm.decontamination import contamination
 from creatorlens.llm.mixing import cycled_weights, mix
+from creatorlens.llm.ngram_join import similar_documents
 from creatorlens.llm.token_counts import token_counts
 from creatorlens.llm.token_files import read_token_files, write_token_files
 from creatorlens.sources.sinks import run_folder
@@ -68,3 +69,8 @@ def tokenized(docs: DataFrame) -> DataFrame:
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, length and checksum in the token files of the whole corpus."""
     return tokenized(table(spark, data_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, the number of its links, and the one of each group to keep."""
+    return similar_documents(table(spark, data_dir, "documents")).select("doc_id", "n_links", "group_id", "kept")
