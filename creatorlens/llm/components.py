@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creatorlens.plans.lineage import reusable
+from creatorlens.llm.frames import stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -21,16 +21,16 @@ def components(links: DataFrame) -> DataFrame:
     with a NULL are left out. A node linked only with itself is a component.
     """
     links = links.select(F.col("a").cast("long"), F.col("b").cast("long")).where("a is not null and b is not null")
-    links = reusable(links.union(links.select("b", "a")).distinct())
+    links = stored(links.union(links.select("b", "a")).distinct())
     joined: list[DataFrame] = []
     while not links.isEmpty():
         rank = lambda c: F.struct(F.xxhash64(c, F.lit(len(joined))).alias("rank"), F.col(c).alias("node"))
-        leaders = reusable(
+        leaders = stored(
             links.groupBy("a").agg(F.min(rank("b")).alias("best"))
             .select(F.col("a").alias("node"), F.least(F.col("best"), rank("a"))["node"].alias("leader"))
         )
         joined.append(leaders)
-        links = reusable(
+        links = stored(
             links.where("a != b").join(leaders.select(F.col("node").alias("a"), F.col("leader").alias("to_a")), "a")
             .join(leaders.select(F.col("node").alias("b"), F.col("leader").alias("to_b")), "b")
             .where("to_a != to_b").select(F.col("to_a").alias("a"), F.col("to_b").alias("b")).distinct()
@@ -41,6 +41,6 @@ def components(links: DataFrame) -> DataFrame:
     for leaders in reversed(joined):
         last = found.select(F.col("node").alias("leader"), F.col("leader").alias("root"))
         found = leaders.join(last, "leader", "left").select("node", F.coalesce("root", "leader").alias("leader"))
-    found = reusable(found)
+    found = stored(found)
     least = found.groupBy("leader").agg(F.min("node").alias("component"))
     return found.join(least, "leader").select("node", "component")

@@ -12,6 +12,8 @@ from creatorlens.llm.mixing import cycled_weights, mix
 from creatorlens.llm.ngram_join import similar_documents
 from creatorlens.llm.token_counts import token_counts
 from creatorlens.llm.token_files import read_token_files, write_token_files
+from creatorlens.llm.toxicity import Model, train_on, with_toxicity
+from creatorlens.llm.url_rules import judge_urls
 from creatorlens.sources.sinks import run_folder
 
 
@@ -58,10 +60,10 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > SEQUENCE_TOKENS)
 
 
-def tokenized(docs: DataFrame) -> DataFrame:
+def tokenized(docs: DataFrame, order_by: tuple[str, ...] = ()) -> DataFrame:
     """Write the documents' token ids to a new folder in the warehouse, and describe what its files hold."""
     folder = run_folder(docs.sparkSession, "token-ids")
-    write_token_files(docs, folder, tokenizer_file("byte_bpe_50k.json"))
+    write_token_files(docs, folder, tokenizer_file("byte_bpe_50k.json"), order_by=order_by)
     stored = read_token_files(docs.sparkSession, folder)
     return stored.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
@@ -74,3 +76,35 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, the number of its links, and the one of each group to keep."""
     return similar_documents(table(spark, data_dir, "documents")).select("doc_id", "n_links", "group_id", "kept")
+
+
+def held_out() -> F.Column:
+    """Documents whose labels are never learned from."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> Model:
+    """A toxicity model fitted to a sample of the labelled documents that are not held out."""
+    labels = labels.where(~held_out()).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    labelled = docs.select("doc_id", "text").join(labels, "doc_id")
+    return train_on(labelled, "doc_id", "text", "toxic")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, and whether its label was held out from training."""
+    docs = table(spark, data_dir, "documents")
+    model = toxicity_model(docs, table(spark, data_dir, "labels"))
+    scores = with_toxicity(docs, model, keep=["doc_id"], score_col="score")
+    return scores.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+URL_RULES = [
+    ("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"), ("com", "/de/", "block"),
+]
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, and the rule that says so."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")

@@ -11,7 +11,7 @@ partial file.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -86,11 +86,12 @@ def _encode(tokenizer_path: str, end_id: int, block_ids: int):
     return scan
 
 
-def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text", block_ids: int = BLOCK_IDS) -> None:
+def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text", order_by: Sequence[str] = (), block_ids: int = BLOCK_IDS) -> None:
     """Write the token ids of all texts, each followed by `end_id`, as files in a new folder `path`.
 
-    Documents lie in ascending order of `id_col`, NULL first; rows with the
-    same id are ordered by a hash of their text. NULL texts count as empty and
+    Documents lie in ascending order of the columns `order_by`, if any are
+    given, and of `id_col`, NULL first; rows with the same id are ordered by a
+    hash of their text. NULL texts count as empty and
     have the end id alone. Other columns are left out. `path` must not exist.
     """
     kind = docs.schema[id_col].dataType
@@ -99,10 +100,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         T.StructField("doc_ids", T.ArrayType(kind)), T.StructField("lengths", T.ArrayType(T.LongType())),
         *[T.StructField(c, T.BinaryType()) for c in ("ranked", "control", "data")],
     ])
-    order = [F.col("id").asc_nulls_first(), F.xxhash64("text")]
+    first = [f"order{i}" for i in range(len(order_by))]
+    order = [*[F.col(c).asc_nulls_first() for c in [*first, "id"]], F.xxhash64("text")]
     (
-        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-        .repartitionByRange(*order).sortWithinPartitions(*order)
+        docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), *[F.col(c).alias(o) for c, o in zip(order_by, first)])
+        .repartitionByRange(*order).sortWithinPartitions(*order).select("id", "text")
         .mapInArrow(_encode(tokenizer_path, end_id, block_ids), schema)
         .write.parquet(path)
     )
