@@ -29,8 +29,9 @@ from creatorlens.llm.arrays import hash_words, pieces, split_words
 WINDOW, STEP = 32, 24
 STATES = 8
 TABLE_BITS = 17
-SAMPLE_PER_LABEL = 3_000
+SAMPLE_PER_LABEL = 2_000
 SAMPLE_CHARS = 20_000
+CHUNK_TEXTS = 200
 ROUNDS, STEPS, BATCH = 2, 250, 256
 INPUTS = 5
 
@@ -155,20 +156,39 @@ def gradients(inputs: np.ndarray, at: np.ndarray, target: np.ndarray, w: dict[st
     }
 
 
-def _log_odds(d: Distinct, toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _log_odds(texts: Sequence[str], toxic: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each slot of the word and 4-gram tables: log odds of standing in a toxic document, drawn towards 0 where documents are few."""
-    text = np.repeat(np.arange(len(toxic)), np.diff(d.first))
-    sizes = np.diff(d.begins)[d.which]
-    ends = np.cumsum(sizes)
-    grams = d.grams[np.repeat(d.begins[d.which] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
-    out = []
-    for slot, of in ((d.slots[d.which], text), (grams, np.repeat(text, sizes))):
-        seen = np.unique(of << TABLE_BITS | slot)
-        label, slot = toxic[seen >> TABLE_BITS], seen & ((1 << TABLE_BITS) - 1)
-        one, zero = (np.bincount(slot[label == y], minlength=1 << TABLE_BITS) for y in (1, 0))
-        odds = np.log((one + 0.5) / (toxic.sum() + 1)) - np.log((zero + 0.5) / ((1 - toxic).sum() + 1))
-        out.append((odds * (one + zero) / (one + zero + 3) / 2).astype(np.float32))
-    return out[0], out[1]
+    counts = np.zeros((2, 2, 1 << TABLE_BITS))
+    for i in range(0, len(texts), CHUNK_TEXTS):
+        d, label = distinct_words(pa.array(texts[i : i + CHUNK_TEXTS], pa.string())), toxic[i : i + CHUNK_TEXTS]
+        text = np.repeat(np.arange(len(label)), np.diff(d.first))
+        pairs = np.unique(text * len(d.slots) + d.which)  # each word once in a text
+        text, word = pairs // max(1, len(d.slots)), pairs % max(1, len(d.slots))
+        sizes = np.diff(d.begins)[word]
+        ends = np.cumsum(sizes)
+        grams = d.grams[np.repeat(d.begins[word] - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)]
+        for table, slot, of in ((0, d.slots[word], text), (1, grams, np.repeat(text, sizes))):
+            seen = np.unique(of << TABLE_BITS | slot)
+            for y in (0, 1):
+                counts[table, y] += np.bincount(seen[label[seen >> TABLE_BITS] == y] & ((1 << TABLE_BITS) - 1), minlength=1 << TABLE_BITS)
+    n = [np.sum(toxic == y) + 1 for y in (0, 1)]
+    zero, one = counts[:, 0], counts[:, 1]
+    odds = np.log((one + 0.5) / n[1]) - np.log((zero + 0.5) / n[0])
+    words, grams = (odds * (one + zero) / (one + zero + 3) / 2).astype(np.float32)
+    return words, grams
+
+
+def _examples(texts: Sequence[str], tables: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Inputs for the words of all texts, the windows that refer to them, and the number of windows of each text."""
+    inputs, at, counts, n = [], [], [], 0
+    for i in range(0, len(texts), CHUNK_TEXTS):
+        d = distinct_words(pa.array(texts[i : i + CHUNK_TEXTS], pa.string()))
+        places, begins = windows(d)
+        inputs.append(evidence(d, *tables))
+        at.append((places + n).astype(np.int32))
+        counts.append(np.diff(begins))
+        n += len(inputs[-1])
+    return np.concatenate(inputs), np.concatenate(at), np.concatenate(counts)
 
 
 def _window_scores(inputs: np.ndarray, at: np.ndarray, w: dict[str, np.ndarray]) -> np.ndarray:
@@ -181,15 +201,15 @@ def train(texts: Sequence[str], toxic: Sequence[int], toxic_share: float, seed:
     half = np.zeros(len(label), bool)
     for y in (0, 1):
         half[np.flatnonzero(label == y)[::2]] = True
-    tables = _log_odds(distinct_words(pa.array([t for t, h in zip(texts, half) if h], pa.string())), label[half])
+    tables = _log_odds([t for t, h in zip(texts, half) if h], label[half])
     label = label[~half]
     shape = {"in": (INPUTS, 6 * STATES), "ahead": (STATES, 3 * STATES), "back": (STATES, 3 * STATES), "attend": (2 * STATES,), "out": (2 * STATES,)}
     w = {k: rng.normal(0, 0.3, s).astype(np.float32) for k, s in shape.items()} | {"bias": np.zeros(6 * STATES, np.float32), "base": np.zeros(1, np.float32)}
     if not len(label) or label.min() == label.max():
         return Model(*tables, w, np.array([0.0, 0.0, np.log((toxic_share + 1e-3) / (1 - toxic_share + 1e-3))]))
-    d = distinct_words(pa.array([t for t, h in zip(texts, half) if not h], pa.string()))
-    inputs, (at, begins) = evidence(d, *tables), windows(d)
-    text = np.repeat(np.arange(len(label)), np.diff(begins))
+    inputs, at, counts = _examples([t for t, h in zip(texts, half) if not h], tables)
+    begins = np.append(0, np.cumsum(counts))
+    text = np.repeat(np.arange(len(label)), counts)
     score = (inputs[:, 0] + inputs[:, 1])[at].max(axis=1)
     mean, square, step = {k: 0 * v for k, v in w.items()}, {k: 0 * v for k, v in w.items()}, 0
     for _ in range(ROUNDS):  # in each text, the window that looks most toxic so far stands for its label
@@ -204,7 +224,7 @@ def train(texts: Sequence[str], toxic: Sequence[int], toxic_share: float, seed:
                 square[k] = 0.99 * square[k] + 0.01 * g * g
                 w[k] = (w[k] - 0.01 * mean[k] / (1 - 0.9**step) / (np.sqrt(square[k] / (1 - 0.99**step)) + 1e-6)).astype(np.float32)
         score = _window_scores(inputs, at, w)
-    known = _features(np.maximum.reduceat(score, begins[:-1]), np.diff(begins))
+    known = _features(np.maximum.reduceat(score, begins[:-1]), counts)
     weight = np.where(label == 1, toxic_share / label.mean(), (1 - toxic_share) / (1 - label.mean()))
     scale = np.array([1.0, 0.0, 0.0])
     for _ in range(50):  # Newton steps of a logistic regression that keeps weights small
