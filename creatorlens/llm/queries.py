@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlens.llm.decontamination import contamination
+from creatorlens.llm.license_scan import notices, scan_licenses
 from creatorlens.llm.mixing import cycled_weights, mix
 from creatorlens.llm.ngram_join import similar_documents
 from creatorlens.llm.token_counts import token_counts
 from creatorlens.llm.token_files import read_token_files, write_token_files
 from creatorlens.llm.toxicity import Model, train_on, with_toxicity
 from creatorlens.llm.url_rules import judge_urls
+from creatorlens.llm.vector_join import similar_vectors
 from creatorlens.sources.sinks import run_folder
 
 
@@ -108,3 +110,34 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's url is allowed or blocked, and the rule that says so."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to others of its label, and its component."""
+    return similar_vectors(table(spark, data_dir, "embeddings"))
+
+
+# The grant and disclaimer of short licences, and the notices that name longer ones.
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
+LICENSE_TEXTS = [("MIT", MIT), ("MIT", f"The MIT License (MIT) {MIT}"), ("MIT", f"MIT License {MIT}"), ("ISC", ISC), ("ISC", f"ISC License {ISC}")]
+LICENSE_NOTICES = [
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+    ("MIT", "Released under the MIT License."),
+]
+LICENSE_NOTICES += [(f"CC-{kind}-4.0", f"Licensed under CC {kind} 4.0.") for kind in ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")]
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document's whole text is, and those that its lines name."""
+    docs, schema = table(spark, data_dir, "documents"), "name string, text string"
+    whole = scan_licenses(docs.select("doc_id", "text"), spark.createDataFrame(LICENSE_TEXTS + LICENSE_NOTICES, schema)).drop("text")
+    named = notices(docs.select("doc_id", "text"), spark.createDataFrame(LICENSE_NOTICES, schema)).groupBy("doc_id").agg(F.sort_array(F.collect_set("license")).alias("notices"))
+    return whole.join(named, "doc_id", "left").select("doc_id", "license", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"))

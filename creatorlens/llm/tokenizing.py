@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 
 from creatorlens.llm.arrays import flat_bytes
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 250_000
 JOINED_WORDS = 2_000
 
 

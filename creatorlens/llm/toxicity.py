@@ -192,7 +192,7 @@ def _examples(texts: Sequence[str], tables: tuple[np.ndarray, np.ndarray]) -> tu
 
 
 def _window_scores(inputs: np.ndarray, at: np.ndarray, w: dict[str, np.ndarray]) -> np.ndarray:
-    return np.concatenate([forward(inputs, at[i : i + 2048], w)[0] for i in range(0, len(at), 2048)])
+    return np.concatenate([forward(inputs, at[i : i + 512], w)[0] for i in range(0, len(at), 512)])
 
 
 def train(texts: Sequence[str], toxic: Sequence[int], toxic_share: float, seed: int = 1) -> Model:
@@ -277,7 +277,7 @@ def with_toxicity(docs: DataFrame, model: Model, keep: Sequence[str], text_col:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "c0", 1 << 21):
+        for batch in pieces(batches, "c0", 1 << 20):
             scores = pa.array(score_texts(batch.column("c0"), shared.value))
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], scores], names=[str(i) for i in range(len(keep) + 1)])
 
