@@ -7,6 +7,7 @@ run, so that no Python code runs per text or per word.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -15,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PIECE_BYTES = 4 << 20
+LIBC = ctypes.CDLL(None)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -53,6 +55,8 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = PIEC
         for a, b in zip(cuts, cuts[1:]):
             yield batch.slice(a, b - a)
         pa.default_memory_pool().release_unused()
+    if hasattr(LIBC, "malloc_trim"):  # Spark uses its Python processes again; what they hold would add up over stages
+        LIBC.malloc_trim(0)
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

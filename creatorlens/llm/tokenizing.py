@@ -37,6 +37,13 @@ class Encoder:
         self.known: dict[str, int] = {}
         self.ids, self.begins = np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
+    def forget(self, keep: int = 50_000) -> None:
+        """Drop all but the words met first, at the end of a task: its process lives on and needs its memory for other work."""
+        if len(self.known) > keep:
+            self.known = dict(list(self.known.items())[:keep])
+            n = max(self.known.values()) + 2
+            self.ids, self.begins = self.ids[: self.begins[n - 1]].copy(), self.begins[:n].copy()
+
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Ids of whole texts, as the library gives them."""
         raise NotImplementedError
