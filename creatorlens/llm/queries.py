@@ -11,6 +11,7 @@ from creatorlens.llm.decontamination import contamination
 from creatorlens.llm.license_scan import notices, scan_licenses
 from creatorlens.llm.mixing import cycled_weights, mix
 from creatorlens.llm.ngram_join import similar_documents
+from creatorlens.llm.passages import repeated_passages
 from creatorlens.llm.token_counts import token_counts
 from creatorlens.llm.token_files import read_token_files, write_token_files
 from creatorlens.llm.toxicity import Model, train_on, with_toxicity
@@ -141,3 +142,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     whole = scan_licenses(docs.select("doc_id", "text"), spark.createDataFrame(LICENSE_TEXTS + LICENSE_NOTICES, schema)).drop("text")
     named = notices(docs.select("doc_id", "text"), spark.createDataFrame(LICENSE_NOTICES, schema)).groupBy("doc_id").agg(F.sort_array(F.collect_set("license")).alias("notices"))
     return whole.join(named, "doc_id", "left").select("doc_id", "license", F.coalesce("notices", F.array().cast("array<string>")).alias("notices"))
+
+
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more of each document that stand in the corpus more than once."""
+    return repeated_passages(table(spark, data_dir, "documents"))
