@@ -105,22 +105,20 @@ def welch_ttest(
     )
 
 
-def poisson_one_weight(u: Column, max_k: int = 12) -> Column:
+def poisson_one_weight(u: Column) -> Column:
     """Turn a uniform draw into a Poisson(1) count by inverting its CDF.
 
     Used for the Poisson bootstrap, where each unit enters a resample a
-    Poisson(1) number of times. The thresholds come from the Poisson(1)
-    probabilities e^-1 / k!, so counts above `max_k` (probability < 1e-9)
-    are folded into `max_k`.
+    Poisson(1) number of times. The thresholds are the running sums of the
+    Poisson(1) probabilities e^-1 / k!, up to the last one that double
+    precision can tell from the next.
     """
-    expr = F.lit(max_k)
-    cumulative = []
-    total = 0.0
-    for k in range(max_k):
-        total += math.exp(-1.0) / math.factorial(k)
-        cumulative.append(total)
-    for k in reversed(range(max_k)):
-        expr = F.when(u < F.lit(cumulative[k]), F.lit(k)).otherwise(expr)
+    thresholds = [math.exp(-1.0)]
+    while (total := thresholds[-1] + math.exp(-1.0) / math.factorial(len(thresholds))) > thresholds[-1]:
+        thresholds.append(total)
+    expr = F.lit(len(thresholds))
+    for k in reversed(range(len(thresholds))):
+        expr = F.when(u < F.lit(thresholds[k]), F.lit(k)).otherwise(expr)
     return expr
 
 

@@ -20,7 +20,7 @@ def stage_timing(events: DataFrame, creators: DataFrame) -> DataFrame:
     For each creator with a sign-up event, the first event of each stage
     (exact name) is measured in calendar days from the first sign-up; a stage
     logged before sign-up gives negative days. Creators join their tier and
-    arm as stored (one row per creators row, as in the funnel fact). Output
+    arm as stored; a re-delivered creator counts once. Output
     per (tier, experiment_group, stage): creators who reached it, mean days,
     and how many reached it within 30 and 90 days. All exact aggregates.
     """
@@ -36,7 +36,7 @@ def stage_timing(events: DataFrame, creators: DataFrame) -> DataFrame:
             for i, s in enumerate(later, start=1)
         ])),
     ).filter(F.col("days").isNotNull())
-    attrs = creators.select("creator_id", "tier", "experiment_group")
+    attrs = one_per_creator(creators, "tier", "experiment_group")
     return long.join(attrs, "creator_id").groupBy("tier", "experiment_group", "stage_no", "stage").agg(
         F.count(F.lit(1)).alias("creators"),
         F.avg("days").alias("mean_days"),

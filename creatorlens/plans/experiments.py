@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creatorlens.functions.columns import money_sum, ratio, round_half_away, seeded_unit
+from creatorlens.functions.columns import money_sum, ratio, round_half_away, scalar_literal, seeded_unit
 from creatorlens.functions.stats import (
     Z_975,
     poisson_one_weight,
@@ -152,21 +152,22 @@ def bootstrap_revenue_ci(
 def ab_guardrails(creators: DataFrame, daily: DataFrame, arm: str = "experiment_group") -> DataFrame:
     """Guardrail metrics per arm among eligible creators, with Welch t statistics.
 
-    episodes_per_day = episodes published / days spanned by the creator's
-    creator-day rows (0 without rows); revenue_per_active_day = revenue /
-    creator-day rows, for creators with rows only.
+    episodes_per_day = episodes published / days from the first to the last
+    date of the whole creator-day fact (0 for creators without rows);
+    revenue_per_active_day = revenue / creator-day rows, for creators with
+    rows only.
     """
+    span = scalar_literal(daily.agg(F.datediff(F.max("ds"), F.min("ds")) + 1))
     units = eligible_units(creators, arm)
     per = daily.groupBy("creator_id").agg(
         F.sum("episodes_published").alias("_eps"),
         money_sum("revenue_usd").alias("_rev"),
         F.count(F.lit(1)).alias("_rows"),
-        (F.datediff(F.max("ds"), F.min("ds")) + 1).alias("_span"),
     )
     joined = units.join(per, "creator_id", "left")
     metrics = F.array(
         F.struct(F.lit("episodes_per_day").alias("metric"),
-                 F.coalesce(F.col("_eps") / F.col("_span"), F.lit(0.0)).alias("value")),
+                 F.coalesce(F.col("_eps") / span, F.lit(0.0)).alias("value")),
         F.struct(F.lit("revenue_per_active_day").alias("metric"),
                  (F.col("_rev") / F.col("_rows")).alias("value")),
     )

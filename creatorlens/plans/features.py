@@ -88,20 +88,24 @@ def propensity_features_dated(
 ) -> DataFrame:
     """Propensity rows whose features predate the enrollment they predict.
 
-    cut = the latest activity date (episodes, listening, revenue) minus
-    `horizon_days`. Rows: eligible creators rows with no 'enroll' event
-    dated before cut. Features: episodes, listens and revenue dated before
+    cut = the latest listening or revenue date minus `horizon_days`; episodes
+    can be scheduled ahead, so their dates don't move it. Rows: eligible
+    creators rows with no 'enroll' event dated before cut. Enrolled creators
+    without such an event at all are left out, since they may have enrolled
+    before it. Features: episodes, listens and revenue dated before
     cut (0 when absent), so revenue earned after enrolling cannot leak into
     the features. label_enrolled = the snapshot's enrolled flag.
     """
     acts = _activity_rows(episodes, listening, revenue)
-    cut = scalar_literal(acts.agg(F.date_sub(F.max("_d"), int(horizon_days))))
+    measured = listening.select("event_date").unionByName(revenue.select("event_date"))
+    cut = scalar_literal(measured.agg(F.date_sub(F.max("event_date"), int(horizon_days))))
     before = _per_creator(acts.filter(F.col("_d") < cut))
-    enrolled_early = (
-        events.filter((F.col("event_name") == "enroll") & (F.to_date("event_ts") < cut))
-        .select("creator_id").distinct()
+    enrolled = (
+        events.filter(F.col("event_name") == "enroll").groupBy("creator_id").agg(F.min(F.to_date("event_ts")).alias("_enrolled_on"))
+    )
+    pool = creators.filter(F.col("eligible") == 1).join(enrolled, "creator_id", "left").filter(
+        F.coalesce(F.col("_enrolled_on") >= cut, F.coalesce(F.col("enrolled"), F.lit(0)) == 0)
     )
-    pool = creators.filter(F.col("eligible") == 1).join(enrolled_early, "creator_id", "left_anti")
     return pool.join(before, "creator_id", "left").select(
         "creator_id", *SEGMENTS,
         F.coalesce("_episodes", F.lit(0)).cast("bigint").alias("episodes_before"),

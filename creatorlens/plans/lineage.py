@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
+TRAINING_PARTITIONS = 64
+
 
 def checkpoint_dir(df: DataFrame) -> str | None:
     spark = df.sparkSession
@@ -27,18 +29,13 @@ def checkpoint_dir(df: DataFrame) -> str | None:
 def reusable(df: DataFrame, spread: bool = False) -> DataFrame:
     """Materialize `df` for repeated reads, checkpointed when a checkpoint folder is configured.
 
-    With `spread=True` a stored result with fewer partitions than the
-    cluster's default parallelism is spread over that many and stored again
-    (a small input coalesced by adaptive execution would otherwise train a
-    model on a few cores). The partition count is read from the stored
-    result, so the input is computed once; only small results are stored twice.
+    With `spread=True` rows are dealt out by `creator_id` into a fixed number
+    of sorted partitions. Model training draws its samples per partition, so
+    the same rows then give the same model on any cluster.
     """
-    out = _materialize(df)
     if spread:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        if out.rdd.getNumPartitions() < target:
-            out = _materialize(out.repartition(target))
-    return out
+        df = df.repartition(TRAINING_PARTITIONS, "creator_id").sortWithinPartitions("creator_id")
+    return _materialize(df)
 
 
 def _materialize(df: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
@@ -36,6 +36,19 @@ def materialize(df: DataFrame, name: str, kind: str = "table", warehouse_dir: st
     return df
 
 
+def plain_number(value: Column) -> Column:
+    """A double with all its digits and without an exponent, so that reading it back gives the same double."""
+    text = value.cast("string")
+    whole = F.regexp_replace(value.cast(DecimalType(38, 10)).cast("string"), r"\.?0+$", "")
+    digits = F.regexp_replace(F.regexp_replace(F.regexp_extract(text, r"^-?([\d.]+)E-", 1), r"\.", ""), "(?<=.)0+$", "")
+    zeros = F.repeat(F.lit("0"), F.regexp_extract(text, r"E-(\d+)$", 1).try_cast("int") - 1)
+    return (
+        F.when(text.contains("E-"), F.concat(F.when(value < 0, "-").otherwise(""), F.lit("0."), zeros, digits))
+        .when(text.contains("E") & (F.abs(value) < 1e27), whole)
+        .otherwise(F.regexp_replace(text, r"\.0$", ""))
+    )
+
+
 def export_csv(df: DataFrame, path: str, order_by: Sequence[str] = (), descending: Sequence[str] = ()) -> None:
     """Write a bounded report as one CSV file with a header, replacing `path`.
 
@@ -48,12 +61,7 @@ def export_csv(df: DataFrame, path: str, order_by: Sequence[str] = (), descendin
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, (DoubleType, FloatType)):
-            plain = F.when(
-                F.isnan(F.col(f.name)) | (F.abs(F.col(f.name)) == float("inf")),
-                F.col(f.name).cast("string"),
-            ).otherwise(F.col(f.name).cast(DecimalType(38, 10)).cast("string"))
-            trimmed = F.regexp_replace(F.regexp_replace(plain, r"(\.\d*?[1-9])0+$", "$1"), r"\.0+$", "")
-            cols.append(trimmed.alias(f.name))
+            cols.append(plain_number(F.col(f.name).cast("double")).alias(f.name))
         else:
             cols.append(F.col(f.name))
     keys = [F.col(c).desc_nulls_last() if c in descending else F.col(c).asc_nulls_last() for c in order_by]

@@ -8,9 +8,11 @@ import pytest
 
 from creatorlens.operators import daily as K
 from creatorlens.operators import funnel as FN
+from creatorlens.operators.lifecycle import stage_timing
 from creatorlens.plans import experiments as E
 from creatorlens.plans import features as FT
 from creatorlens.plans.warehouse import STAGING
+from creatorlens.sources.sinks import export_csv
 from tests import fixture_tables
 
 
@@ -84,3 +86,24 @@ def test_churn_label_window_boundary(stg):
     churn = FT.churn_features(stg["creators"], stg["episodes"], stg["listening_events"])
     labels = {r["creator_id"]: r["label_churn"] for r in churn.collect()}
     assert labels == {1: 0, 2: 0, 3: 1, 4: 1, 5: 1, 6: 1}
+
+
+def test_guardrails_share_one_span(stg):
+    """The fact spans 2024-02-29 to 2024-04-02, 34 days; creators 1 and 2 (control) published once, of 3 and 5 only 3 did."""
+    daily = K.fct_creator_daily(stg["listening_events"], stg["revenue_events"], stg["episodes"])
+    found = {r.metric: r for r in E.ab_guardrails(stg["creators"], daily).collect()}
+    assert found["episodes_per_day"].control_mean == pytest.approx(1 / 34)
+    assert found["episodes_per_day"].treatment_mean == pytest.approx(0.5 / 34)
+    assert found["revenue_per_active_day"].control_mean == pytest.approx((27 / 3 + 0) / 2)
+
+
+def test_stage_timing_counts_redelivered_creators_once(stg):
+    once = rows(stage_timing(stg["creator_events"], stg["creators"]))
+    assert rows(stage_timing(stg["creator_events"], stg["creators"].union(stg["creators"]))) == once
+
+
+def test_exported_doubles_read_back_equal(spark, scratch_dir):
+    values = [1e-12, 1.2345678901234567e-7, 0.1, -3.5e-5, 123456789.12345679, 1.0, 0.0, 2.5e15]
+    export_csv(spark.createDataFrame([(v,) for v in values], "v double"), f"{scratch_dir}/v")
+    text = [r.value for r in spark.read.text(f"{scratch_dir}/v").collect()][1:]
+    assert sorted(map(float, text)) == sorted(values) and not any("E" in t for t in text)
