@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-TRAINING_PARTITIONS = 64
+TRAINING_PARTITION_ROWS = 100_000
 
 
 def checkpoint_dir(df: DataFrame) -> str | None:
@@ -29,13 +29,15 @@ def checkpoint_dir(df: DataFrame) -> str | None:
 def reusable(df: DataFrame, spread: bool = False) -> DataFrame:
     """Materialize `df` for repeated reads, checkpointed when a checkpoint folder is configured.
 
-    With `spread=True` rows are dealt out by `creator_id` into a fixed number
-    of sorted partitions. Model training draws its samples per partition, so
+    With `spread=True` rows are dealt out by `creator_id` into sorted
+    partitions, whose number depends on the number of rows alone. Model training draws its samples per partition, so
     the same rows then give the same model on any cluster.
     """
+    out = _materialize(df)
     if spread:
-        df = df.repartition(TRAINING_PARTITIONS, "creator_id").sortWithinPartitions("creator_id")
-    return _materialize(df)
+        parts = max(8, -(-out.count() // TRAINING_PARTITION_ROWS))
+        out = _materialize(out.repartition(parts, "creator_id").sortWithinPartitions("creator_id"))
+    return out
 
 
 def _materialize(df: DataFrame) -> DataFrame:
