@@ -22,10 +22,12 @@ from pyspark.sql.window import Window
 
 from creatorlens.llm.arrays import hash_runs, hash_words, mixed, pieces, seeds, split_words
 from creatorlens.llm.frames import bit_filter, stored
+from creatorlens.operators.joins import lookup_join
 
 RUN_WORDS = 5
 PASSAGE_WORDS = 50
 HASHES = 4
+ROWS_AT_ONCE = 20_000
 
 
 def least_in_windows(values: np.ndarray, size: int) -> np.ndarray:
@@ -66,66 +68,116 @@ def compact_windows(values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarr
     return places, first, last
 
 
-def around(runs: np.ndarray, place: int, reach: int) -> bytes:
-    """32-bit hashes of the runs up to `reach` before and after `place`; zeros beyond the text."""
-    out = np.zeros(2 * reach + 1, np.uint32)
-    a, b = max(0, place - reach), min(len(runs), place + reach + 1)
-    out[a - place + reach : b - place + reach] = (runs[a:b] >> np.uint64(32)) | np.uint64(1)
-    return out.tobytes()
+def around(runs: np.ndarray, reach: int) -> np.ndarray:
+    """For each run of a text, 32-bit hashes of the runs up to `reach` before and after it; zeros beyond the text."""
+    padded = np.zeros(len(runs) + 2 * reach, np.uint32)
+    padded[reach : reach + len(runs)] = (runs >> np.uint64(32)) | np.uint64(1)
+    return np.lib.stride_tricks.sliding_window_view(padded, 2 * reach + 1)
 
 
-def _signatures(passage: int, run: int, known=None):
-    """Signatures of all compact windows, or with `known` the windows whose signature passes that filter."""
+def _signatures(passage: int, run: int):
+    """The signatures of all compact windows, each once for a text."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            words = split_words(pc.utf8_lower(batch.column("text")))
+            runs = hash_runs(hash_words(words), run)
+            found = [np.zeros(0, np.uint64)]
+            for i in np.flatnonzero(np.diff(words.first) >= passage).tolist():
+                own = runs[words.first[i] : words.first[i + 1] - run + 1]
+                for factor in seeds(HASHES, 11_000):
+                    values = mixed(own * factor)
+                    found.append(np.unique(values[least_in_windows(values, passage - run + 1)]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["signature"])
+    return scan
+
+
+WINDOW = "signature long, row long, place int, first int, last int, runs binary"
+
+
+def _window_rows(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    *numbers, runs = (np.concatenate(x) for x in zip(*found))
+    ends = np.arange(len(runs) + 1, dtype=np.int32) * np.int32(4 * runs.shape[1])
+    columns = [pa.array(x, kind) for x, kind in zip(numbers, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()))]
+    columns.append(pa.Array.from_buffers(pa.binary(), len(runs), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(runs))]))
+    return pa.RecordBatch.from_arrays(columns, names=["signature", "row", "place", "first", "last", "runs"])
+
+
+def _windows(passage: int, run: int, known):
+    """The compact windows whose signature passes the filter `known`, with the runs around their place."""
     size = passage - run + 1
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        present = None if known is None else np.unpackbits(np.frombuffer(known.value, np.uint8), bitorder="little").view(bool)
+        present = np.unpackbits(np.frombuffer(known.value, np.uint8), bitorder="little").view(bool)
         for batch in pieces(batches, "text"):
             words = split_words(pc.utf8_lower(batch.column("text")))
             runs = hash_runs(hash_words(words), run)
-            rows: list[tuple] = []
-            ids = batch.column("row").to_numpy()
+            ids, found, waiting = batch.column("row").to_numpy(), [], 0
             for i in np.flatnonzero(np.diff(words.first) >= passage).tolist():
                 own = runs[words.first[i] : words.first[i + 1] - run + 1]
+                near = around(own, size - 1)
                 for factor in seeds(HASHES, 11_000):
                     values = mixed(own * factor)
-                    if present is None:
-                        rows += [(v,) for v in np.unique(values[least_in_windows(values, size)]).view(np.int64).tolist()]
-                        continue
                     places, first, last = compact_windows(values, size)
                     keep = present[values[places] & np.uint64(len(present) - 1)]
-                    rows += [
-                        (int(v), int(ids[i]), p, a, b, around(own, p, size - 1))
-                        for v, p, a, b in zip(values[places[keep]].view(np.int64).tolist(), places[keep].tolist(), first[keep].tolist(), last[keep].tolist())
-                    ]
-            kinds = [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary()]
-            names = ["signature", "row", "place", "first", "last", "runs"][: 1 if present is None else 6]
-            columns = list(zip(*rows)) or [()] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], names=names)
+                    at = places[keep]
+                    if len(at):
+                        found.append((values[at].view(np.int64), np.full(len(at), ids[i]), at, first[keep], last[keep], near[at]))
+                        waiting += len(at)
+                if waiting >= ROWS_AT_ONCE:
+                    yield _window_rows(found)
+                    found, waiting = [], 0
+            if found:
+                yield _window_rows(found)
     return scan
 
 
+def in_same_row(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """For each 32-bit value of `x`, whether the same row of `y` has it too."""
+    row = np.arange(len(x), dtype=np.uint64)[:, None] << np.uint64(32)
+    known, wanted = (np.sort(y, axis=1) | row).ravel(), (x | row).ravel()
+    return (known[np.minimum(np.searchsorted(known, wanted), len(known) - 1)] == wanted).reshape(x.shape)
+
+
 def _alike(size: int, threshold: float):
     """Where two passages of `size` runs around a shared one are alike: of `size` runs each, enough are common."""
     need = int(np.ceil(2 * size * threshold / (1 + threshold) - 1e-9))
 
+    def reaches(runs: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whether any stretch of `size` runs within the text has enough common ones, the first that has and the last."""
+        sums = [np.pad(np.cumsum(x, axis=1, dtype=np.int32), ((0, 0), (1, 0))) for x in (common, runs > 0)]
+        n_common, n_runs = (x[:, size:] - x[:, :-size] for x in sums)
+        good = (n_common >= need) & (n_runs == size)
+        return good.any(axis=1), good.argmax(axis=1), good.shape[1] - 1 - good[:, ::-1].argmax(axis=1)
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for row, place, runs, of, at, others in zip(*[c.to_pylist() for c in batch.columns]):
-                own, other = np.frombuffer(runs, np.uint32), np.frombuffer(others, np.uint32)
-                for who, where, x, y in ((row, place, own, other), (of, at, other, own)):
-                    common = np.append(0, np.cumsum(np.isin(x, y[y > 0]) & (x > 0)))
-                    inside = np.append(0, np.cumsum(x > 0))
-                    good = np.flatnonzero((common[size:] - common[:-size] >= need) & (inside[size:] - inside[:-size] == size))
-                    if not len(good):
-                        break
-                    rows.append((who, where - size + 1 + int(good[0]), where + 1 + int(good[-1]), of))
-            columns = list(zip(*rows)) or [()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["row", "start", "end", "of"])
+            if batch.num_rows == 0:
+                continue
+            row, place, of, at = (batch.column(c).to_numpy().astype(np.int64) for c in ("row", "place", "of", "at"))
+            own, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(batch.num_rows, -1) for c in ("runs", "others"))
+            common, common_other = own > 0, other > 0
+            differ = np.flatnonzero((own != other).any(axis=1))  # of equal surroundings all is common
+            common[differ] &= in_same_row(own[differ], other[differ]) if len(differ) else False
+            common_other[differ] &= in_same_row(other[differ], own[differ]) if len(differ) else False
+            ok, first, last = reaches(own, common)
+            ok_other, first_other, last_other = reaches(other, common_other)
+            ok_other &= ok
+            sides = ((row, place, ok, first, last), (of, at, ok_other, first_other, last_other))
+            columns = [
+                np.concatenate([who[y] for who, _, y, _, _ in sides]),
+                np.concatenate([(where - size + 1 + a)[y] for _, where, y, a, _ in sides]),
+                np.concatenate([(where + 1 + b)[y] for _, where, y, _, b in sides]),
+                np.concatenate([of[y] for _, _, y, _, _ in sides]),
+            ]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["row", "start", "end", "of"])
     return scan
 
 
+def _n_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in pieces(batches, "text"):
+        yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(np.diff(split_words(pc.utf8_lower(batch.column("text"))).first), pa.int64())], names=["row", "n"])
+
+
 def repeated_passages(
     docs: DataFrame, passage: int = PASSAGE_WORDS, threshold: float = 0.8, run: int = RUN_WORDS, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
@@ -135,8 +187,9 @@ def repeated_passages(
     `threshold` or more. Words are lower-cased runs of ASCII letters and digits
     and of all non-ASCII characters.
 
-    A passage ends where the next words would no longer leave it alike, which
-    may be a few words beyond an exact repetition.
+    Texts that occur several times are searched once; all of such a text is
+    repeated. A passage ends where the next words would no longer leave it
+    alike, which may be a few words beyond an exact repetition.
 
     Returns one row per row of `docs`: `doc_id`, `n_words_repeated`, `passages`
     (merged ranges of words, start and end) and `first_in` (sorted ids of the
@@ -147,23 +200,28 @@ def repeated_passages(
     their signature.
     """
     size = passage - run + 1
-    texts = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    shared = (
-        texts.select("row", "text").mapInArrow(_signatures(passage, run), "signature long")
-        .groupBy("signature").agg(F.count("*").alias("n"))
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+    classes = stored(
+        rows.where("text is not null").groupBy(F.md5(F.col("text").cast("binary")).alias("key")).agg(F.min("row").alias("node"), F.count("*").alias("copies"))
     )
+    keyed = rows.select("row", "id", F.md5(F.col("text").cast("binary")).alias("key"))
+    members = stored(lookup_join(keyed, classes, "key").select("row", "id", "node"))
+    texts = rows.select("row", "text").join(classes.select(F.col("node").alias("row"), "copies"), "row")
+    shared = texts.select("row", "text").mapInArrow(_signatures(passage, run), "signature long").groupBy("signature").agg(F.count("*").alias("n"))
     seen_twice = stored(shared.where("n > 1").select("signature"))
     known = docs.sparkSession.sparkContext.broadcast(bit_filter(seen_twice.select(F.col("signature").bitwiseAND((1 << 24) - 1))))
-    places = stored(
-        texts.select("row", "text").mapInArrow(_signatures(passage, run, known), "signature long, row long, place int, first int, last int, runs binary")
-        .join(seen_twice, "signature", "left_semi")
-    )
+    places = stored(texts.select("row", "text").mapInArrow(_windows(passage, run, known), WINDOW).join(seen_twice, "signature", "left_semi"))
     first = places.groupBy("signature").agg(F.min(F.struct("row", "place", "runs")).alias("one"))
     links = places.join(first, "signature").where((F.col("row") != F.col("one.row")) | (F.col("place") != F.col("one.place")))
-    found = stored(
+    near = (
         links.select("row", "place", "runs", F.col("one.row").alias("of"), F.col("one.place").alias("at"), F.col("one.runs").alias("others"))
-        .mapInArrow(_alike(size, threshold), "row long, start long, end long, of long").distinct()
+        .mapInArrow(_alike(size, threshold), "row long, start long, end long, of long")
+    )
+    copied = (
+        texts.where("copies > 1").select("row", "text").mapInArrow(_n_words, "row long, n long").where(F.col("n") >= passage)
+        .select("row", F.lit(0).cast("long").alias("start"), (F.col("n") - run + 1).alias("end"), F.col("row").alias("of"))
     )
+    found = stored(near.union(copied).distinct())
     in_order = Window.partitionBy("row").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     merged = (
@@ -172,9 +230,10 @@ def repeated_passages(
         .groupBy("row", "range").agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .groupBy("row").agg(F.sum(F.col("end") - F.col("start")).alias("n"), F.sort_array(F.collect_list(F.struct("start", "end"))).alias("passages"))
     )
-    origins = found.select("row", "of").distinct().join(texts.select(F.col("row").alias("of"), F.col("id").alias("of_id")), "of")
+    origins = found.select("row", "of").distinct().join(rows.select(F.col("row").alias("of"), F.col("id").alias("of_id")), "of")
     origins = origins.groupBy("row").agg(F.sort_array(F.collect_set("of_id")).alias("first_in"))
-    return texts.select("row", "id").join(merged, "row", "left").join(origins, "row", "left").select(
+    of_texts = merged.join(origins, "row").withColumnRenamed("row", "node")
+    return lookup_join(members, of_texts, "node").select(
         F.col("id").alias("doc_id"), F.coalesce("n", F.lit(0)).alias("n_words_repeated"),
         F.coalesce("passages", F.array().cast(merged.schema["passages"].dataType)).alias("passages"),
         F.coalesce("first_in", F.array().cast(origins.schema["first_in"].dataType)).alias("first_in"),

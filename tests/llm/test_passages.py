@@ -6,7 +6,7 @@ import random
 
 import numpy as np
 
-from creatorlens.llm.passages import compact_windows, repeated_passages
+from creatorlens.llm.passages import compact_windows, in_same_row, repeated_passages
 
 
 def test_compact_windows_cover_every_range():
@@ -38,3 +38,21 @@ def test_planted_passages(spark):
     assert rows[3].n_words_repeated >= 50 and rows[4].n_words_repeated >= 50
     assert all(rows[i].passages == [] for i in (5, 6, 7, 8, 9))
     assert repeated_passages(docs.limit(0)).collect() == []
+
+
+def test_copies_are_repeated_as_a_whole(spark):
+    rng = random.Random(6)
+    prose = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
+    copied, short = prose(70), prose(49)
+    rows = [(1, copied), (2, copied), (2, copied), (None, copied), (3, short), (4, short), (5, prose(90)), (6, None), (7, None)]
+    found = repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(found) == len(rows)
+    for row in found:
+        whole = row.doc_id in (1, 2, None)
+        assert row.n_words_repeated == (70 if whole else 0) and [tuple(p) for p in row.passages] == ([(0, 70)] if whole else [])
+
+
+def test_values_in_the_same_row():
+    rng = np.random.default_rng(4)
+    x, y = rng.integers(0, 9, (50, 7), np.uint32), rng.integers(0, 9, (50, 5), np.uint32)
+    assert (in_same_row(x, y) == np.array([np.isin(a, b) for a, b in zip(x, y)])).all()
