@@ -6,8 +6,6 @@ segments is evaluated in one pass and no sample leaves the executors.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,23 +103,6 @@ def welch_ttest(
     )
 
 
-def poisson_one_weight(u: Column) -> Column:
-    """Turn a uniform draw into a Poisson(1) count by inverting its CDF.
-
-    Used for the Poisson bootstrap, where each unit enters a resample a
-    Poisson(1) number of times. The thresholds are the running sums of the
-    Poisson(1) probabilities e^-1 / k!, up to the last one that double
-    precision can tell from the next.
-    """
-    thresholds = [math.exp(-1.0)]
-    while (total := thresholds[-1] + math.exp(-1.0) / math.factorial(len(thresholds))) > thresholds[-1]:
-        thresholds.append(total)
-    expr = F.lit(len(thresholds))
-    for k in reversed(range(len(thresholds))):
-        expr = F.when(u < F.lit(thresholds[k]), F.lit(k)).otherwise(expr)
-    return expr
-
-
 def diff_in_proportions(
     df: DataFrame, p1: str, n1: str, p2: str, n2: str, alpha: float = 0.05
 ) -> DataFrame:

@@ -1,8 +1,9 @@
 """Runnable jobs: one function per report or table, each taking (spark, data_dir).
 
 `data_dir` holds the raw tables as `<name>.parquet`. Jobs that publish a
-table or a report write it under a fresh folder in the session's warehouse
-folder and return the published result; the others return a lazy DataFrame.
+table or a report write a new version under the session's warehouse folder,
+which `sources.sinks.latest_output` finds, and return the published result; the
+others return a lazy DataFrame.
 """
 
 from __future__ import annotations
@@ -23,10 +24,13 @@ from creatorlens.plans import features as FT
 from creatorlens.plans import models as M
 from creatorlens.plans import warehouse as W
 from creatorlens.plans.lineage import reusable
-from creatorlens.sources.sinks import export_csv, run_folder, write_table, write_text
+from creatorlens.sources.sinks import export_csv, job_folder, run_folder, write_table, write_text
 from creatorlens.sources.tables import read_table, table_path
 from creatorlens.streaming import maintained as ST
 
+# Input files that one merge of an upkeep job takes in.
+FILES_PER_BATCH = 1000
+
 
 def _stg(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return W.STAGING[name](read_table(spark, data_dir, name))
@@ -115,28 +119,28 @@ def stg_revenue_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_creator(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the creator dimension, replacing the previous one, and return it."""
-    return write_table(S.dim_creator(_creators(spark, data_dir)), f"{run_folder(spark, 'dim_creator')}/dim_creator")
+    return write_table(S.dim_creator(_creators(spark, data_dir)), f"{run_folder(spark, 'dim_creator', data_dir)}/dim_creator")
 
 
 def dim_podcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the show dimension, replacing the previous one, and return it."""
-    return write_table(S.dim_podcast(_podcasts(spark, data_dir)), f"{run_folder(spark, 'dim_podcast')}/dim_podcast")
+    return write_table(S.dim_podcast(_podcasts(spark, data_dir)), f"{run_folder(spark, 'dim_podcast', data_dir)}/dim_podcast")
 
 
 def seed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the category lookup as a table and return it."""
     seed = read_table(spark, data_dir, "categories")
-    return write_table(seed, f"{run_folder(spark, 'seed_categories')}/seed_categories")
+    return write_table(seed, f"{run_folder(spark, 'seed_categories', data_dir)}/seed_categories")
 
 
 def ingest_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the six raw tables with declared schemas, replacing earlier loads; report their sizes."""
-    return W.ingest_raw_tables(spark, data_dir, run_folder(spark, "raw"))
+    return W.ingest_raw_tables(spark, data_dir, run_folder(spark, "raw", data_dir))
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild staging, dimensions, facts and KPIs; run the 25 checks; return the check report."""
-    return W.build_warehouse(spark, data_dir, run_folder(spark, "warehouse"))
+    return W.build_warehouse(spark, data_dir, run_folder(spark, "warehouse", data_dir))
 
 
 # Funnel
@@ -154,20 +158,20 @@ def funnel_nested_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_creator_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the funnel fact, replacing the previous one, and return it."""
-    return write_table(_funnel(spark, data_dir), f"{run_folder(spark, 'fct_creator_funnel')}/fct_creator_funnel")
+    return write_table(_funnel(spark, data_dir), f"{run_folder(spark, 'fct_creator_funnel', data_dir)}/fct_creator_funnel")
 
 
 def funnel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row of stage totals over the whole lifecycle log; also exported as CSV."""
     out = FN.funnel_summary(_flags(spark, data_dir))
-    export_csv(out, f"{run_folder(spark, 'reports')}/funnel_summary.csv")
+    export_csv(out, f"{run_folder(spark, 'reports', data_dir)}/funnel_summary.csv")
     return out
 
 
 def funnel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funnel counts and conversion rates per tier and arm; also exported as CSV."""
     out = FN.funnel_by_segment(_funnel(spark, data_dir))
-    export_csv(out, f"{run_folder(spark, 'reports')}/funnel_by_tier_experiment.csv", order_by=("tier", "experiment_group"))
+    export_csv(out, f"{run_folder(spark, 'reports', data_dir)}/funnel_by_tier_experiment.csv", order_by=("tier", "experiment_group"))
     return out
 
 
@@ -196,20 +200,21 @@ def flag_event_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_creator_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the creator-day fact, replacing the previous one, and return it."""
-    return K.publish_creator_daily(_daily(spark, data_dir), f"{run_folder(spark, 'fct_creator_daily')}/fct_creator_daily")
+    return K.publish_creator_daily(_daily(spark, data_dir), f"{run_folder(spark, 'fct_creator_daily', data_dir)}/fct_creator_daily")
 
 
 def metric_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the daily KPI table, replacing the previous one, and return it in date order."""
-    stored = write_table(_kpis(spark, data_dir), f"{run_folder(spark, 'metric_daily_kpis')}/metric_daily_kpis")
+    stored = write_table(_kpis(spark, data_dir), f"{run_folder(spark, 'metric_daily_kpis', data_dir)}/metric_daily_kpis")
     return stored.orderBy("ds")
 
 
 def daily_monitoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily listening creators, listens and revenue matched by episode; also exported as CSV."""
-    out = K.daily_monitoring(_listening(spark, data_dir), _revenue(spark, data_dir), match="episode")
-    export_csv(out, f"{run_folder(spark, 'reports')}/daily_monitoring.csv", order_by=("ds",))
-    return out
+    folder = run_folder(spark, "reports", data_dir)
+    out = write_table(K.daily_monitoring(_listening(spark, data_dir), _revenue(spark, data_dir), match="episode"), f"{folder}/daily_monitoring")
+    export_csv(out, f"{folder}/daily_monitoring.csv", order_by=("ds",))
+    return out.orderBy(F.asc_nulls_last("ds"))
 
 
 def daily_monitoring_episode_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,6 +242,11 @@ def segment_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.segment_daily_kpis(_daily(spark, data_dir), _creators(spark, data_dir))
 
 
+def arm_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily KPIs per experiment arm, to follow the publishing guardrail over time."""
+    return K.segment_daily_kpis(_daily(spark, data_dir), _creators(spark, data_dir), "experiment_group")
+
+
 def creator_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of creators per tier who published within the churn label window."""
     return K.retention_by(_churn_features(spark, data_dir), ("tier",))
@@ -254,13 +264,13 @@ def fct_creator_daily_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     The source tables are read as batches in file order; the streaming
     checkpoint records merged batches, so a rerun merges only new files.
     """
-    base = run_folder(spark, "fct_creator_daily_upsert")
+    base = job_folder(spark, "fct_creator_daily_upsert", data_dir)
     sources = {n: table_path(data_dir, n) for n in ("listening_events", "revenue_events", "episodes")}
     return upsert_creator_daily(spark, sources, f"{base}/table", f"{base}/checkpoint")
 
 
 def upsert_creator_daily(spark: SparkSession, sources: dict[str, str], table: str, checkpoint: str,
-                         max_files_per_trigger: int | None = 1) -> DataFrame:
+                         max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Merge all available batches of the sources into the creator-day table at `table`."""
     q = ST.start_creator_daily(spark, sources, table, checkpoint, max_files_per_trigger=max_files_per_trigger)
     q.awaitTermination()
@@ -269,18 +279,18 @@ def upsert_creator_daily(spark: SparkSession, sources: dict[str, str], table: st
 
 def streaming_creator_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream listening and revenue rows into the creator-day table until all are processed."""
-    base = run_folder(spark, "streaming_creator_daily")
+    base = job_folder(spark, "streaming_creator_daily", data_dir)
     sources = {n: table_path(data_dir, n) for n in ("listening_events", "revenue_events")}
-    q = ST.start_creator_daily(spark, sources, f"{base}/table", f"{base}/checkpoint", max_files_per_trigger=1)
+    q = ST.start_creator_daily(spark, sources, f"{base}/table", f"{base}/checkpoint", max_files_per_trigger=FILES_PER_BATCH)
     q.awaitTermination()
     return ST.read_creator_daily(spark, f"{base}/table").select("ds", "creator_id", "listens", "revenue_usd")
 
 
 def streaming_funnel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream lifecycle events into the funnel-flag table until all are merged."""
-    base = run_folder(spark, "streaming_funnel_flags")
+    base = job_folder(spark, "streaming_funnel_flags", data_dir)
     q = ST.start_funnel_flags(spark, table_path(data_dir, "creator_events"), f"{base}/table", f"{base}/checkpoint",
-                              max_files_per_trigger=1)
+                              max_files_per_trigger=FILES_PER_BATCH)
     q.awaitTermination()
     return ST.read_funnel_flags(spark, f"{base}/table")
 
@@ -291,14 +301,14 @@ def streaming_funnel_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 def ab_summary_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per arm: creators, eligible creators, eligible and enrolled creators; also exported as CSV."""
     out = E.ab_summary_counts(_creators(spark, data_dir))
-    export_csv(out, f"{run_folder(spark, 'reports')}/ab_summary_counts.csv", order_by=("experiment_group",))
+    export_csv(out, f"{run_folder(spark, 'reports', data_dir)}/ab_summary_counts.csv", order_by=("experiment_group",))
     return out
 
 
 def ab_effect_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrollment rate among eligible creators per arm, difference and 95% interval; exported with the counts."""
     creators = _creators(spark, data_dir)
-    folder = run_folder(spark, "reports")
+    folder = run_folder(spark, "reports", data_dir)
     export_csv(E.ab_summary_counts(creators), f"{folder}/ab_summary_counts.csv", order_by=("experiment_group",))
     out = E.ab_effect_estimate(creators)
     export_csv(out, f"{folder}/ab_effect_estimate.csv")
@@ -444,14 +454,14 @@ def propensity_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     if sm is None:
         return spark.createDataFrame([], "label string, precision double, recall double, f1 double, support bigint, roc_auc double")
     report = M.model_report(sm)
-    write_text(spark, M.report_lines(report), f"{run_folder(spark, 'reports')}/propensity_model_report.txt")
+    write_text(spark, M.report_lines(report), f"{run_folder(spark, 'reports', data_dir)}/propensity_model_report.txt")
     return report
 
 
 def propensity_targeting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the propensity model, write its report and the ranked list, return the list."""
     written = A.model_outputs(spark, _propensity(spark, data_dir), "propensity", "top_target_creators_propensity",
-                              A.PROPENSITY_LIST_COLUMNS, run_folder(spark, "propensity_targeting"), 2000)
+                              A.PROPENSITY_LIST_COLUMNS, run_folder(spark, "propensity_targeting", data_dir), 2000)
     if not written:
         return spark.createDataFrame([], _list_schema(A.PROPENSITY_LIST_COLUMNS, "p_enroll"))
     return written[1].frame
@@ -464,7 +474,7 @@ def propensity_targets_not_enrolled(spark: SparkSession, data_dir: str) -> DataF
         return spark.createDataFrame([], _list_schema(A.PROPENSITY_LIST_COLUMNS, "p_enroll"))
     candidates = sm.scored.filter(F.col("label_enrolled") == 0)
     ranked = M.top_k(candidates, "p_enroll", A.PROPENSITY_LIST_COLUMNS, 2000)
-    export_csv(ranked, f"{run_folder(spark, 'reports')}/propensity_targets_not_enrolled.csv",
+    export_csv(ranked, f"{run_folder(spark, 'reports', data_dir)}/propensity_targets_not_enrolled.csv",
                order_by=("p_enroll", "creator_id"), descending=("p_enroll",))
     return ranked
 
@@ -483,14 +493,14 @@ def churn_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     if sm is None:
         return spark.createDataFrame([], "label string, precision double, recall double, f1 double, support bigint, roc_auc double")
     report = M.model_report(sm)
-    write_text(spark, M.report_lines(report), f"{run_folder(spark, 'reports')}/churn_model_report.txt")
+    write_text(spark, M.report_lines(report), f"{run_folder(spark, 'reports', data_dir)}/churn_model_report.txt")
     return report
 
 
 def churn_risk_targeting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the churn forest, write its report and the ranked at-risk list, return the list."""
     written = A.model_outputs(spark, _churn(spark, data_dir), "churn", "top_at_risk_creators_churn",
-                              A.CHURN_LIST_COLUMNS, run_folder(spark, "churn_risk_targeting"), 2000)
+                              A.CHURN_LIST_COLUMNS, run_folder(spark, "churn_risk_targeting", data_dir), 2000)
     if not written:
         return spark.createDataFrame([], _list_schema(A.CHURN_LIST_COLUMNS, "p_churn"))
     return written[1].frame
@@ -506,7 +516,7 @@ def _list_schema(cols, score):
 def run_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the funnel, A/B, monitoring, propensity and churn analyses; list the nine reports."""
     stg = W.staged(spark, data_dir)
-    return A.run_analyses(spark, stg, run_folder(spark, "analyses"),
+    return A.run_analyses(spark, stg, run_folder(spark, "analyses", data_dir),
                           propensity=_propensity(spark, data_dir), churn=_churn(spark, data_dir))
 
 

@@ -175,11 +175,15 @@ def daily_monitoring(listening: DataFrame, revenue: DataFrame, match: str = "epi
             F.count(F.lit(1)).alias("rev_rows"),
             money_sum("revenue_usd").alias("rev_sum"),
         )
-        paired = lookup_join(listening, per_episode, "episode_id", "left").select(
-            F.col("event_date").alias("ds"),
+        # An episode has one row per day and creator here, so no episode is hot.
+        listened = listening.groupBy("episode_id", F.col("event_date").alias("ds"), "creator_id").agg(
+            F.sum("listens").alias("listens"), F.count(F.lit(1)).alias("listen_rows")
+        )
+        paired = lookup_join(listened, per_episode, "episode_id", "left", hot=[]).select(
+            "ds",
             "creator_id",
             (F.col("listens") * F.greatest(F.coalesce(F.col("rev_rows"), F.lit(0)), F.lit(1))).alias("listens"),
-            F.col("rev_sum").alias("revenue_usd"),
+            (F.col("rev_sum") * F.col("listen_rows")).alias("revenue_usd"),
         )
         per_creator = paired.groupBy("ds", "creator_id").agg(
             F.sum("listens").alias("listens"), money_sum("revenue_usd").alias("revenue_usd")

@@ -6,15 +6,17 @@ or two aggregation passes; no sample is collected to the driver.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from creatorlens.functions.columns import money_sum, ratio, round_half_away, scalar_literal, seeded_unit
+from creatorlens.functions.columns import money_sum, ratio, round_half_away, scalar_literal
 from creatorlens.functions.stats import (
     Z_975,
-    poisson_one_weight,
     proportion,
     wald_halfwidth,
     welch_ttest,
@@ -113,25 +115,42 @@ def revenue_welch_ttest(creators: DataFrame, revenue: DataFrame, arm: str = "exp
     )
 
 
+def _resampled(n_boot: int):
+    """Per group and resample, the sums of a task's weights and of weight times value."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict[tuple, np.ndarray] = {}
+        kinds: list[pa.DataType] = []
+        for batch in batches:
+            kinds = batch.schema.types
+            for *group, value, copies, seed in zip(*[c.to_pylist() for c in batch.columns]):
+                weights = np.random.default_rng(seed).poisson(copies, n_boot)
+                total = sums.setdefault(tuple(group), np.zeros((2, n_boot)))
+                total += np.stack([weights, weights * value])
+        for group, (weight, weighted) in sums.items():
+            columns = [pa.array([g] * n_boot, kind) for g, kind in zip(group, kinds)]
+            columns += [pa.array(np.arange(n_boot, dtype=np.int32)), pa.array(weight), pa.array(weighted)]
+            yield pa.RecordBatch.from_arrays(columns, names=[*map(str, range(len(group))), "_rep", "_w", "_wv"])
+    return scan
+
+
 def bootstrap_mean_ci(
-    units: DataFrame, value: str, key: str, by: Sequence[str], n_boot: int = 2000,
-    alpha: float = 0.05, seed: int = 7,
+    units: DataFrame, value: str, by: Sequence[str], n_boot: int = 2000, alpha: float = 0.05, seed: int = 7,
 ) -> DataFrame:
     """Percentile bootstrap interval of the mean of `value` per group.
 
-    Each resample gives every unit a Poisson(1) weight drawn from a seeded
-    hash of (seed, replicate, key), the Poisson bootstrap, so resamples need
-    no join and no sort: the weighted sums of all replicates are one
-    aggregate with map-side combining, one row per (group, replicate) per task
-    in the shuffle. The interval endpoints are exact percentiles of the
-    replicate means. Output: by columns, n, mean, ci_low, ci_high.
+    In each resample a unit has a Poisson(1) weight, the Poisson bootstrap, so
+    resamples need no join and no sort. Units of equal value are drawn
+    together, as the weights of n units sum to a Poisson(n) number. Draws are
+    seeded by group and value and so don't depend on how rows are partitioned.
+    A task passes on one row per group and resample. NULL values are left out
+    of the mean. The interval endpoints are exact percentiles of the resamples'
+    means. Output: by columns, n, mean, ci_low, ci_high.
     """
-    reps = units.select(*by, key, F.col(value).cast("double").alias("_v")).withColumn(
-        "_rep", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1)))
-    )
-    reps = reps.withColumn("_w", poisson_one_weight(seeded_unit(seed, "_rep", key)))
-    per_rep = reps.groupBy(*by, "_rep").agg(
-        ratio(F.sum(F.col("_w") * F.col("_v")), F.sum("_w")).alias("_mean")
+    equal = units.where(F.col(value).isNotNull()).groupBy(*by, F.col(value).cast("double").alias("_v")).agg(F.count("*").alias("_n"))
+    drawn = equal.withColumn("_seed", F.xxhash64(F.lit(seed), *by, "_v").bitwiseAND(2**63 - 1))
+    schema = T.StructType([units.schema[c] for c in by]).add("_rep", T.IntegerType()).add("_w", T.DoubleType()).add("_wv", T.DoubleType())
+    per_rep = drawn.mapInArrow(_resampled(n_boot), schema).groupBy(*by, "_rep").agg(
+        ratio(F.sum("_wv"), F.sum("_w")).alias("_mean")
     )
     lo, hi = alpha / 2, 1 - alpha / 2
     ci = per_rep.groupBy(*by).agg(
@@ -146,7 +165,7 @@ def bootstrap_revenue_ci(
 ) -> DataFrame:
     """Bootstrap 95% interval of mean revenue per eligible creator in each arm."""
     units = revenue_per_unit(creators, revenue, arm)
-    return bootstrap_mean_ci(units, "value", "creator_id", (arm,), n_boot=n_boot, seed=seed)
+    return bootstrap_mean_ci(units, "value", (arm,), n_boot=n_boot, seed=seed)
 
 
 def ab_guardrails(creators: DataFrame, daily: DataFrame, arm: str = "experiment_group") -> DataFrame:

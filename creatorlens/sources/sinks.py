@@ -7,6 +7,8 @@ file each.
 
 from __future__ import annotations
 
+import hashlib
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -84,7 +86,23 @@ def write_text(spark: SparkSession, lines: DataFrame | list[str], path: str) ->
     lines.coalesce(1).write.mode("overwrite").text(path)
 
 
-def run_folder(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run's outputs under the session's warehouse folder."""
+def job_folder(spark: SparkSession, job: str, data_dir: str = "") -> str:
+    """The folder of a job's outputs for one input folder, the same on every call, under the session's warehouse folder."""
     base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{base}/creatorlens/{job}-{uuid.uuid4().hex[:12]}"
+    return f"{base}/creatorlens/{job}-{hashlib.sha256(data_dir.rstrip('/').encode()).hexdigest()[:12]}"
+
+
+def run_folder(spark: SparkSession, job: str, data_dir: str = "") -> str:
+    """A fresh folder for one run's outputs within the job's folder; names of later runs sort after earlier ones."""
+    return f"{job_folder(spark, job, data_dir)}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_output(spark: SparkSession, job: str, data_dir: str, name: str) -> str | None:
+    """Path of the table or report `name` that a job wrote last, None if it never did.
+
+    A new run takes the place of the last one as soon as its output is
+    complete. Older runs stay readable until their owner removes them.
+    """
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{job_folder(spark, job, data_dir)}/*/{name}/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    return max((status.getPath().getParent().toString() for status in found or ()), default=None)

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from creatorlens.operators.daily import creator_day_increments
 from creatorlens.operators.funnel import FLAG_COLUMNS, funnel_stage_flags
 from creatorlens.plans.warehouse import STAGING
-from creatorlens.sources.keyed_table import merge_batch, read_current
+from creatorlens.sources.keyed_table import merge_batch, merged_batches, read_current
 from creatorlens.sources.schemas import schema_of
 from creatorlens.sources.tables import conform
 
@@ -62,8 +62,14 @@ def _stream_location(spark: SparkSession, path: str) -> tuple[str, str | None]:
     return path, None
 
 
-def _start(stream: DataFrame, merge, checkpoint_path: str, available_now: bool, name: str) -> StreamingQuery:
-    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path).queryName(name)
+def _start(stream: DataFrame, merge, table_path: str, checkpoint_path: str, available_now: bool, name: str) -> StreamingQuery:
+    """Start the stream, unless its checkpoint is lost: batches would be numbered anew and merged a second time."""
+    spark = stream.sparkSession
+    progress = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(checkpoint_path, "metadata")
+    known = progress.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(progress)
+    if not known and merged_batches(spark, table_path):
+        raise ValueError(f"{table_path} holds merged batches, but {checkpoint_path} has no record of them")
+    writer =stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
@@ -97,7 +103,7 @@ def start_creator_daily(
         merge_batch(batch.sparkSession, table_path, batch_id, batch, DAY_KEYS, measures, partition=day_month,
                     snapshot_every=snapshot_every)
 
-    return _start(rows, merge, checkpoint_path, available_now, f"creator_daily_{zlib.crc32(table_path.encode())}")
+    return _start(rows, merge, table_path, checkpoint_path, available_now, f"creator_daily_{zlib.crc32(table_path.encode())}")
 
 
 def read_creator_daily(spark: SparkSession, table_path: str, with_episodes: bool = False) -> DataFrame:
@@ -130,7 +136,7 @@ def start_funnel_flags(
         merge_batch(batch.sparkSession, table_path, batch_id, funnel_stage_flags(batch), FLAG_KEYS, measures,
                     snapshot_every=snapshot_every)
 
-    return _start(events, merge, checkpoint_path, available_now, f"funnel_flags_{zlib.crc32(table_path.encode())}")
+    return _start(events, merge, table_path, checkpoint_path, available_now, f"funnel_flags_{zlib.crc32(table_path.encode())}")
 
 
 def read_funnel_flags(spark: SparkSession, table_path: str) -> DataFrame:

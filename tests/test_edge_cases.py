@@ -147,18 +147,23 @@ def test_kpi_anomalies_flags_a_spike_against_its_baseline(spark):
     assert got == [(base + dt.timedelta(days=28), "listens")]
 
 
-def test_lookup_join_broadcasts_only_the_hot_branch(spark):
+def test_lookup_join_spreads_hot_and_null_keys_over_tasks(spark):
     from creatorlens.operators.joins import lookup_join
-    # Made-up facts: key 1 carries most rows.
-    facts = spark.createDataFrame([(1, i) for i in range(60)] + [(2, 0), (3, 1)], "k long, v long")
+    # Made-up facts: key 1 and NULL carry most rows.
+    facts = spark.createDataFrame([(k, i) for k in (1, None) for i in range(300)] + [(2, 0), (3, 1)], "k long, v long")
     lookup = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k long, name string")
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    previous = {name: spark.conf.get(name) for name in settings}
     try:
-        plan = lookup_join(facts, lookup, "k", "left", hot_share=0.5)._jdf.queryExecution().executedPlan().toString()
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        for hot in (None, [1]):
+            joined = lookup_join(facts, lookup, "k", "left", hot_share=0.3, hot=hot).withColumn("task", F.spark_partition_id())
+            tasks = {r.k: r.n for r in joined.groupBy("k").agg(F.countDistinct("task").alias("n")).collect()}
+            assert tasks[1] > 2 and tasks[None] > 2 and tasks[2] == 1
     finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
-    assert plan.count("BroadcastHashJoin") == 1 and "SortMergeJoin" in plan
+        for name, value in previous.items():
+            spark.conf.set(name, value)
 
 
 def test_daily_monitoring_rejects_unknown_match(spark):

@@ -64,7 +64,7 @@ def test_bootstrap_interval_near_exact_bootstrap(spark):
     vals = {"control": rng.lognormal(3, 1.0, 300), "treatment": rng.lognormal(3.2, 1.2, 200)}
     rows = [(f"{g}-{i}", g, float(v)) for g, arr in vals.items() for i, v in enumerate(arr)]
     df = spark.createDataFrame(rows, "creator_id string, experiment_group string, value double")
-    got = {r["experiment_group"]: r for r in E.bootstrap_mean_ci(df, "value", "creator_id", ("experiment_group",)).collect()}
+    got = {r["experiment_group"]: r for r in E.bootstrap_mean_ci(df, "value", ("experiment_group",)).collect()}
     for g, arr in vals.items():
         means = np.array([rng.choice(arr, len(arr)).mean() for _ in range(4000)])
         lo, hi = np.quantile(means, [0.025, 0.975])
@@ -75,7 +75,7 @@ def test_bootstrap_interval_near_exact_bootstrap(spark):
 
 def test_bootstrap_single_unit_collapses(spark):
     df = spark.createDataFrame([("a", "control", 5.0)], "creator_id string, experiment_group string, value double")
-    (row,) = E.bootstrap_mean_ci(df, "value", "creator_id", ("experiment_group",), n_boot=200).collect()
+    (row,) = E.bootstrap_mean_ci(df, "value", ("experiment_group",), n_boot=200).collect()
     assert row["ci_low"] == row["ci_high"] == 5.0
 
 

@@ -170,3 +170,35 @@ def test_snapshots_bound_the_folders_read(spark, scratch_dir):
     merge_batch(spark, table, 6, spark.createDataFrame([(0, 1), (16, 6), (None, 2)], "k long, v long"), keys, measures,
                 snapshot_every=3)
     assert dict(map(tuple, read_current(spark, table, keys, ["v"]).collect())) == expected
+
+
+def test_upkeep_goes_on_in_the_same_table_and_needs_its_checkpoint(spark, scratch_dir):
+    import pytest
+
+    rows = {"listening_events": LISTEN, "revenue_events": REVENUE}
+    for name, batches in rows.items():
+        _land(spark, scratch_dir, f"{name}", batches[:1])
+    for name in rows:  # jobs read `<name>.parquet`
+        spark.read.parquet(f"{scratch_dir}/{name}").coalesce(1).write.mode("append").parquet(f"{scratch_dir}/{name}.parquet")
+    first = jobs.streaming_creator_daily(spark, scratch_dir)
+    assert {(r.ds, r.creator_id): r.listens for r in first.collect()}[(D(2024, 1, 1), 1)] == 100
+    late = spark.createDataFrame(LISTEN[1], RAW_SCHEMAS["listening_events"]).coalesce(1)
+    late.write.mode("append").parquet(f"{scratch_dir}/listening_events.parquet")
+    again = jobs.streaming_creator_daily(spark, scratch_dir)
+    assert {(r.ds, r.creator_id): r.listens for r in again.collect()}[(D(2024, 1, 1), 1)] == 114
+    table = jobs.job_folder(spark, "streaming_creator_daily", scratch_dir) + "/table"
+    assert merged_batches(spark, table) == [0, 1]
+    with pytest.raises(ValueError, match="no record"):
+        ST.start_creator_daily(spark, {"listening_events": f"{scratch_dir}/listening_events.parquet"}, table, f"{scratch_dir}/other")
+
+
+def test_a_second_run_takes_the_place_of_the_first(spark, data_root):
+    from creatorlens.sources.sinks import latest_output
+
+    folder = f"{data_root}/sf0.001"
+    first = jobs.dim_podcast(spark, folder)
+    one = latest_output(spark, "dim_podcast", folder, "dim_podcast")
+    jobs.dim_podcast(spark, folder)
+    two = latest_output(spark, "dim_podcast", folder + "/", "dim_podcast")
+    assert one < two and spark.read.parquet(two).count() == first.count()
+    assert latest_output(spark, "dim_podcast", folder, "other") is None
