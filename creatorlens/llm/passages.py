@@ -6,7 +6,7 @@ place and how far a passage may reach on either side. These are the nodes of
 the Cartesian tree over the hashes, and a text has only about two for each
 shortest passage length. Passages that are alike share signatures, so windows
 are joined on them. Every place is then joined with the first one of its
-signature, and the two passages are compared run by run around the shared one.
+signature, and what lies within both windows is compared run by run.
 """
 
 from __future__ import annotations
@@ -48,12 +48,12 @@ def least_in_windows(values: np.ndarray, size: int) -> np.ndarray:
     return np.flatnonzero(best == values)
 
 
-def compact_windows(values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Place, first and last value of every compact window that holds `size` values or more."""
+def compact_windows(values: np.ndarray, size: int, reach: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place, first and last value of every compact window that holds `size` values or more; ends are sought up to about `reach` values away."""
     places = least_in_windows(values, size)
     first, last = places.copy(), places.copy()
     tables, width = [values], 1
-    while 2 * width <= len(values):
+    while 2 * width <= min(len(values), reach or len(values)):
         tables.append(np.minimum(tables[-1][: len(tables[-1]) - width], tables[-1][width:]))
         width *= 2
     for table in tables[::-1]:  # stretch both ends while nothing smaller comes in
@@ -68,38 +68,44 @@ def compact_windows(values: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarr
     return places, first, last
 
 
-def around(runs: np.ndarray, reach: int) -> np.ndarray:
-    """For each run of a text, 32-bit hashes of the runs up to `reach` before and after it; zeros beyond the text."""
+def runs_of(texts: pa.Array, run: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of `run` words, one text after the other, and where each text's begin. Runs across the end of a text are 0."""
+    words = split_words(pc.utf8_lower(texts))
+    hashes = np.append(hash_runs(hash_words(words), run) | np.uint64(1), np.zeros(run - 1, np.uint64))[: words.first[-1]]
+    for j in range(1, run):
+        ends = words.first[1:] - j
+        hashes[ends[ends >= 0]] = 0
+    return hashes, words.first
+
+
+def hashed(runs: np.ndarray, factor: np.uint64) -> np.ndarray:
+    """Values of runs under one hash function. The zeros between texts stay the least of all, so that no window reaches over them."""
+    return np.where(runs > 0, mixed(runs * factor) | np.uint64(1), np.uint64(0))
+
+
+def around(runs: np.ndarray, places: np.ndarray, first: np.ndarray, last: np.ndarray, reach: int) -> np.ndarray:
+    """For each place, 32-bit hashes of the runs up to `reach` before and after it; zeros beyond its compact window."""
     padded = np.zeros(len(runs) + 2 * reach, np.uint32)
     padded[reach : reach + len(runs)] = (runs >> np.uint64(32)) | np.uint64(1)
-    return np.lib.stride_tricks.sliding_window_view(padded, 2 * reach + 1)
+    near = np.lib.stride_tricks.sliding_window_view(padded, 2 * reach + 1)[places]
+    offsets = np.arange(-reach, reach + 1)
+    near *= (offsets >= (first - places)[:, None]) & (offsets <= (last - places)[:, None])
+    return near
 
 
 def _signatures(passage: int, run: int):
-    """The signatures of all compact windows, each once for a text."""
+    """The signatures of all compact windows."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
-            words = split_words(pc.utf8_lower(batch.column("text")))
-            runs = hash_runs(hash_words(words), run)
-            found = [np.zeros(0, np.uint64)]
-            for i in np.flatnonzero(np.diff(words.first) >= passage).tolist():
-                own = runs[words.first[i] : words.first[i + 1] - run + 1]
-                for factor in seeds(HASHES, 11_000):
-                    values = mixed(own * factor)
-                    found.append(np.unique(values[least_in_windows(values, passage - run + 1)]))
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found).view(np.int64))], names=["signature"])
+            runs, _ = runs_of(batch.column("text"), run)
+            for factor in seeds(HASHES, 11_000):
+                values = hashed(runs, factor)
+                found = values[least_in_windows(values, passage - run + 1)]
+                yield pa.RecordBatch.from_arrays([pa.array(found[found > 0].view(np.int64))], names=["signature"])
     return scan
 
 
-WINDOW = "signature long, row long, place int, first int, last int, runs binary"
-
-
-def _window_rows(found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    *numbers, runs = (np.concatenate(x) for x in zip(*found))
-    ends = np.arange(len(runs) + 1, dtype=np.int32) * np.int32(4 * runs.shape[1])
-    columns = [pa.array(x, kind) for x, kind in zip(numbers, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32()))]
-    columns.append(pa.Array.from_buffers(pa.binary(), len(runs), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(runs))]))
-    return pa.RecordBatch.from_arrays(columns, names=["signature", "row", "place", "first", "last", "runs"])
+WINDOW = "signature long, row long, place int, runs binary"
 
 
 def _windows(passage: int, run: int, known):
@@ -109,25 +115,21 @@ def _windows(passage: int, run: int, known):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         present = np.unpackbits(np.frombuffer(known.value, np.uint8), bitorder="little").view(bool)
         for batch in pieces(batches, "text"):
-            words = split_words(pc.utf8_lower(batch.column("text")))
-            runs = hash_runs(hash_words(words), run)
-            ids, found, waiting = batch.column("row").to_numpy(), [], 0
-            for i in np.flatnonzero(np.diff(words.first) >= passage).tolist():
-                own = runs[words.first[i] : words.first[i + 1] - run + 1]
-                near = around(own, size - 1)
-                for factor in seeds(HASHES, 11_000):
-                    values = mixed(own * factor)
-                    places, first, last = compact_windows(values, size)
-                    keep = present[values[places] & np.uint64(len(present) - 1)]
-                    at = places[keep]
-                    if len(at):
-                        found.append((values[at].view(np.int64), np.full(len(at), ids[i]), at, first[keep], last[keep], near[at]))
-                        waiting += len(at)
-                if waiting >= ROWS_AT_ONCE:
-                    yield _window_rows(found)
-                    found, waiting = [], 0
-            if found:
-                yield _window_rows(found)
+            runs, begins = runs_of(batch.column("text"), run)
+            ids = batch.column("row").to_numpy()
+            for factor in seeds(HASHES, 11_000):
+                values = hashed(runs, factor)
+                windows = compact_windows(values, size, size)
+                keep = np.flatnonzero((values[windows[0]] > 0) & present[values[windows[0]] & np.uint64(len(present) - 1)])
+                for i in range(0, len(keep), ROWS_AT_ONCE):
+                    at, first, last = (x[keep[i : i + ROWS_AT_ONCE]] for x in windows)
+                    text = np.searchsorted(begins, at, "right") - 1
+                    near = around(runs, at, first, last, size - 1)
+                    ends = np.arange(len(at) + 1, dtype=np.int32) * np.int32(4 * near.shape[1])
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(values[at].view(np.int64)), pa.array(ids[text]), pa.array((at - begins[text]).astype(np.int32)),
+                        pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(near)]),
+                    ], names=["signature", "row", "place", "runs"])
     return scan
 
 
@@ -194,10 +196,9 @@ def repeated_passages(
     Returns one row per row of `docs`: `doc_id`, `n_words_repeated`, `passages`
     (merged ranges of words, start and end) and `first_in` (sorted ids of the
     documents in which they were met first). Shorter, empty and NULL texts have
-    no passages. Other columns are left out. Every exact repetition is found.
-    A near one is missed if no signature of the two passages agrees, with
-    probability (1 - similarity)^4, or if both differ from the first passage of
-    their signature.
+    no passages. Other columns are left out. A repetition is missed if no
+    signature of the two passages agrees, which for near ones has a probability
+    of (1 - similarity)^4, or if for each signature an unlike passage comes first.
     """
     size = passage - run + 1
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")))
