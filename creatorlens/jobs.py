@@ -15,7 +15,9 @@ from creatorlens.operators import daily as K
 from creatorlens.operators import enrich as R
 from creatorlens.operators import funnel as FN
 from creatorlens.operators import lifecycle as LC
+from creatorlens.operators import payouts as P
 from creatorlens.operators import quality as Q
+from creatorlens.operators import reach as RC
 from creatorlens.operators import sampling as SM
 from creatorlens.operators import staging as S
 from creatorlens.plans import analyses as A
@@ -247,6 +249,29 @@ def arm_daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return K.segment_daily_kpis(_daily(spark, data_dir), _creators(spark, data_dir), "experiment_group")
 
 
+def guardrail_trend_by_arm(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily publishing and revenue of eligible creators per arm, with a seven-day trend."""
+    return E.guardrail_trend(_creators(spark, data_dir), _daily(spark, data_dir))
+
+
+def ab_outcomes_after_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enrollment, publishing and revenue per arm after creators first met the experiment."""
+    return E.outcomes_after_exposure(
+        _creators(spark, data_dir), read_table(spark, data_dir, "experiment_exposures"), _events(spark, data_dir),
+        _daily(spark, data_dir), _listening(spark, data_dir),
+    )
+
+
+def listener_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unique signed-in listeners of the last 1, 7 and 28 days, next to plays and listens, overall and per tier."""
+    return RC.listener_reach(read_table(spark, data_dir, "listener_plays"), _listening(spark, data_dir), _creators(spark, data_dir))
+
+
+def payout_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per creator and month: what listens should have earned, what was paid, and the gap."""
+    return P.payout_reconciliation(_listening(spark, data_dir), _revenue(spark, data_dir), _creators(spark, data_dir))
+
+
 def creator_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of creators per tier who published within the churn label window."""
     return K.retention_by(_churn_features(spark, data_dir), ("tier",))

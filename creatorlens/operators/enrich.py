@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creatorlens.functions.columns import round_half_away
@@ -32,6 +32,11 @@ def with_creator_attributes(episodes: DataFrame, creators: DataFrame) -> DataFra
 DEFAULT_RATES = {"enrolled": 18.0, "other": 6.0}
 
 
+def estimated_usd(rate: Column) -> Column:
+    """What a row's listens should earn at `rate` dollars per thousand, to cents."""
+    return round_half_away(F.greatest(F.col("listens") / 1000.0 * rate, F.lit(0.0)), 2)
+
+
 def estimate_revenue(listening: DataFrame, creators: DataFrame, rates: Mapping[str, float] = DEFAULT_RATES) -> DataFrame:
     """Estimated revenue per listening row: max(0, listens / 1000 * rate), to cents.
 
@@ -43,7 +48,7 @@ def estimate_revenue(listening: DataFrame, creators: DataFrame, rates: Mapping[s
     rate = F.when(F.col("enrolled") == 1, F.lit(rates["enrolled"])).otherwise(F.lit(rates["other"]))
     return lookup_join(listening, enrolled, "creator_id", "left").select(
         "event_date", "creator_id", "podcast_id", "episode_id",
-        round_half_away(F.greatest(F.col("listens") / 1000.0 * rate, F.lit(0.0)), 2).alias("revenue_usd"),
+        estimated_usd(rate).alias("revenue_usd"),
     )
 
 

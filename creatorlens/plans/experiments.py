@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from creatorlens.functions.columns import money_sum, ratio, round_half_away, scalar_literal
 from creatorlens.functions.stats import (
@@ -199,3 +200,72 @@ def ab_guardrails(creators: DataFrame, daily: DataFrame, arm: str = "experiment_
         (F.col("mean_a") - F.col("mean_b")).alias("diff"),
         "t_stat", "dof",
     )
+
+
+def guardrail_trend(creators: DataFrame, daily: DataFrame, arm: str = "experiment_group") -> DataFrame:
+    """Publishing and revenue of eligible creators per day and arm, with the mean of the last seven days.
+
+    Every date of the creator-day fact has a row for each arm that has
+    creators, also if that arm did nothing. Rates are per creator of the arm,
+    active or not. Dates without a row are left out of the mean.
+    """
+    units = eligible_units(creators, arm)
+    sizes = units.groupBy(arm).agg(F.count("*").alias("_units"))
+    days = daily.join(units, "creator_id", "left").groupBy("ds").agg(*[
+        F.struct(
+            F.lit(a).alias(arm), F.count_if(F.col(arm) == a).alias("active_creators"),
+            F.coalesce(F.sum(F.when(F.col(arm) == a, F.col("episodes_published"))), F.lit(0)).cast("bigint").alias("episodes_published"),
+            F.coalesce(money_sum(F.when(F.col(arm) == a, F.col("revenue_usd"))), F.lit(0.0)).alias("revenue_usd"),
+        ).alias(a) for a in (CONTROL, TREATMENT)
+    ])
+    week = Window.partitionBy(arm).orderBy(F.unix_date("ds")).rangeBetween(-6, 0)
+    return (
+        days.select("ds", F.inline(F.array(CONTROL, TREATMENT))).join(sizes, arm)
+        .withColumn("episodes_per_creator", F.col("episodes_published") / F.col("_units"))
+        .select(
+            "ds", arm, "active_creators", "episodes_published", "revenue_usd", "episodes_per_creator",
+            F.avg("episodes_per_creator").over(week).alias("episodes_per_creator_7d"),
+            ratio("revenue_usd", "active_creators").alias("revenue_per_active_creator"),
+        )
+    )
+
+
+def outcomes_after_exposure(
+    creators: DataFrame, exposures: DataFrame, events: DataFrame, daily: DataFrame, listening: DataFrame, arm: str = "experiment_group", z: float = Z_975,
+) -> DataFrame:
+    """Enrollment, publishing and revenue per arm, counted only after a creator first met the experiment.
+
+    Creators who enrolled before are left out of the enrollment rate. The
+    other metrics cover the dates after the exposure on which listening is
+    recorded: episodes per such date, and revenue per date with activity.
+    What can't be computed, as for an arm without creators, is NULL.
+    """
+    first, last = (F.lit(d).cast("date") for d in listening.agg(F.min("event_date"), F.max("event_date")).first())
+    exposed = exposures.groupBy("creator_id").agg(F.min("exposed_at").alias("exposed_at"))
+    units = eligible_units(creators, arm).join(exposed, "creator_id").withColumn("_from", F.greatest(F.date_add(F.to_date("exposed_at"), 1), first))
+    enrolled = events.where(F.col("event_name") == "enroll").groupBy("creator_id").agg(F.min("event_ts").alias("_enrolled_at"))
+    active = (
+        daily.join(units.select("creator_id", "_from"), "creator_id").where(F.col("ds").between(F.col("_from"), last)).groupBy("creator_id")
+        .agg(F.sum("episodes_published").alias("_episodes"), money_sum("revenue_usd").alias("_revenue"), F.count("*").alias("_days"))
+    )
+    n_dates = F.datediff(last, "_from") + 1
+    values = {
+        "enroll_rate": F.when(F.col("_enrolled_at").isNull(), 0.0).when(F.col("_enrolled_at") >= F.col("exposed_at"), 1.0),
+        "episodes_per_day": F.when(n_dates > 0, F.coalesce("_episodes", F.lit(0)) / n_dates),
+        "revenue_per_active_day": F.when(F.col("_days") > 0, F.coalesce("_revenue", F.lit(0.0)) / F.col("_days")),
+    }
+    per_unit = units.join(enrolled, "creator_id", "left").join(active, "creator_id", "left").select(arm, *[v.alias(m) for m, v in values.items()])
+    moments = []
+    for metric in values:
+        sides = []
+        for side in (CONTROL, TREATMENT):
+            value = F.when(F.col(arm) == side, F.col(metric))
+            var = F.avg(value) * (1 - F.avg(value)) if metric == "enroll_rate" else F.var_samp(value)
+            sides += [F.count(value).alias(f"n_{side}"), F.avg(value).alias(f"{side}_mean"), var.alias(f"_var_{side}")]
+        moments.append(F.struct(F.lit(metric).alias("metric"), *sides).alias(metric))
+    diff = F.col("treatment_mean") - F.col("control_mean")
+    half = z * F.sqrt(ratio("_var_control", "n_control") + ratio("_var_treatment", "n_treatment"))
+    return per_unit.agg(*moments).select(F.inline(F.array(*values))).select(
+        "metric", "n_control", "n_treatment", "control_mean", "treatment_mean", diff.alias("diff"),
+        (diff - half).alias("ci95_low"), (diff + half).alias("ci95_high"),
+    )

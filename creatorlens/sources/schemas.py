@@ -27,11 +27,16 @@ RAW_SCHEMAS: dict[str, str] = {
     ),
 }
 
+# Tables read by single reports, not loaded into the warehouse.
+DETAIL_SCHEMAS: dict[str, str] = {
+    "experiment_exposures": "exposed_at timestamp_ntz, creator_id bigint",
+    "listener_plays": "event_date date, episode_id bigint, creator_id bigint, listener_id bigint, plays bigint",
+}
+
 SEED_SCHEMAS: dict[str, str] = {"categories": "category string"}
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
 
 
 def schema_of(name: str) -> StructType:
-    ddl = RAW_SCHEMAS.get(name) or SEED_SCHEMAS[name]
-    return StructType.fromDDL(ddl)
+    return StructType.fromDDL((RAW_SCHEMAS | DETAIL_SCHEMAS | SEED_SCHEMAS)[name])
