@@ -4,9 +4,8 @@ Sources are read with Structured Streaming's file source, so the streaming
 checkpoint records which input files were processed: a restart resumes
 after the last committed micro-batch without losing or re-reading rows. Each
 micro-batch is pre-aggregated by key and merged into a keyed table
-(`creatorlens.sources.keyed_table`), which rewrites only the keys it touched
-and every `snapshot_every` batches stores a full snapshot that later reads
-start from;
+(`creatorlens.sources.keyed_table`), which rewrites only the keys it touched,
+and a touched month as a whole once `snapshot_every` batches hold rows of it;
 late rows update the day they belong to. No watermark is used, because no
 row may be dropped for lateness, and no streaming state is kept: the stored
 table is the state, so memory does not grow with the number of keys.
@@ -69,7 +68,7 @@ def _start(stream: DataFrame, merge, table_path: str, checkpoint_path: str, avai
     known = progress.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(progress)
     if not known and merged_batches(spark, table_path):
         raise ValueError(f"{table_path} holds merged batches, but {checkpoint_path} has no record of them")
-    writer =stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path).queryName(name)
+    writer = stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint_path).queryName(name)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 

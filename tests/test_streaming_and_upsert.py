@@ -172,6 +172,21 @@ def test_snapshots_bound_the_folders_read(spark, scratch_dir):
     assert dict(map(tuple, read_current(spark, table, keys, ["v"]).collect())) == expected
 
 
+def test_untouched_parts_are_never_rewritten(spark, scratch_dir):
+    from creatorlens.sources.keyed_table import live_parts
+
+    table, keys, measures = f"{scratch_dir}/parts", ("k",), {"v": "sum"}
+    part = lambda: F.when(F.col("k") >= 10, "high").when(F.col("k") >= 0, "low")
+    rows = [[(1, 1), (11, 1), (None, 1)]] + [[(1, 1), (i % 3, 1)] for i in range(1, 7)] + [[], [(None, 5), (12, 1)]]
+    expected: dict = {}
+    for i, changes in enumerate(rows):
+        for k, v in changes:
+            expected[k] = expected.get(k, 0) + v
+        merge_batch(spark, table, i, spark.createDataFrame(changes, "k long, v long"), keys, measures, partition=part, snapshot_every=2)
+        assert dict(map(tuple, read_current(spark, table, keys, ["v"]).collect())) == expected
+    assert live_parts(spark, table) == {"high": [0, 8], "low": [6], None: [0, 8]}
+
+
 def test_upkeep_goes_on_in_the_same_table_and_needs_its_checkpoint(spark, scratch_dir):
     import pytest
 
