@@ -1,17 +1,26 @@
 """Find passages that stand, nearly alike, in several places of a corpus, by compact windows.
 
-A passage's signature is the least hash of its 5-word runs. All passages of a
+Only runs of 5 words that stand in the corpus more than once can be shared. A
+passage's signature is the least hash of such runs in it. All passages of a
 text that have the same run as their least form one compact window: the run's
 place and how far a passage may reach on either side. These are the nodes of
 the Cartesian tree over the hashes, and a text has only about two for each
 shortest passage length. Passages that are alike share signatures, so windows
 are joined on them. Every place is then joined with the first one of its
 signature, and what lies within both windows is compared run by run.
+
+A frequent line gives its signature to many places whose surroundings differ.
+Passages that are unlike those around the first place are therefore grouped
+again, by their signature and the least hash of their runs that the first place
+lacks, and compared with the first of their new group, until no group has two.
+Passages that are the same word for word are found apart from this, by a hash
+of every passage whose runs all stand in the corpus more than once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +37,8 @@ RUN_WORDS = 5
 PASSAGE_WORDS = 50
 HASHES = 4
 ROWS_AT_ONCE = 20_000
+FILTER_BITS = 26
+SHARED = np.uint32(2)  # the bit of a run's 32-bit hash that says whether the run stands in the corpus more than once
 
 
 def least_in_windows(values: np.ndarray, size: int) -> np.ndarray:
@@ -83,52 +94,104 @@ def hashed(runs: np.ndarray, factor: np.uint64) -> np.ndarray:
     return np.where(runs > 0, mixed(runs * factor) | np.uint64(1), np.uint64(0))
 
 
-def around(runs: np.ndarray, places: np.ndarray, first: np.ndarray, last: np.ndarray, reach: int) -> np.ndarray:
-    """For each place, 32-bit hashes of the runs up to `reach` before and after it; zeros beyond its compact window."""
-    padded = np.zeros(len(runs) + 2 * reach, np.uint32)
-    padded[reach : reach + len(runs)] = (runs >> np.uint64(32)) | np.uint64(1)
+def stretch_sums(x: np.ndarray, size: int) -> np.ndarray:
+    """Sums of all stretches of `size` values along the last axis."""
+    sums = np.cumsum(x, axis=-1, dtype=np.int32)
+    out = sums[..., size - 1 :].copy()
+    out[..., 1:] -= sums[..., :-size]
+    return out
+
+
+def common_needed(size: int, threshold: float) -> int:
+    """How many runs two passages of `size` runs have in common if their Jaccard index is `threshold`."""
+    return int(np.ceil(2 * size * threshold / (1 + threshold) - 1e-9))
+
+
+def around(marks: np.ndarray, places: np.ndarray, first: np.ndarray, last: np.ndarray, reach: int) -> np.ndarray:
+    """For each place, the marks up to `reach` before and after it; zeros before `first` and after `last`."""
+    padded = np.zeros(len(marks) + 2 * reach, np.uint32)
+    padded[reach : reach + len(marks)] = marks
     near = np.lib.stride_tricks.sliding_window_view(padded, 2 * reach + 1)[places]
     offsets = np.arange(-reach, reach + 1)
     near *= (offsets >= (first - places)[:, None]) & (offsets <= (last - places)[:, None])
     return near
 
 
-def _signatures(passage: int, run: int):
-    """The signatures of all compact windows."""
+def binaries(rows: np.ndarray) -> pa.Array:
+    """Each row of 32-bit values as one binary value."""
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * np.int32(4 * rows.shape[1])
+    return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(rows))])
+
+
+def _all_runs(run: int):
+    """The hashes of all runs, and whether each stands once or more often (2) in its piece of the corpus."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             runs, _ = runs_of(batch.column("text"), run)
-            for factor in seeds(HASHES, 11_000):
-                values = hashed(runs, factor)
-                found = values[least_in_windows(values, passage - run + 1)]
-                yield pa.RecordBatch.from_arrays([pa.array(found[found > 0].view(np.int64))], names=["signature"])
+            found, n = np.unique(runs[runs > 0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.minimum(n, 2).astype(np.int32))], names=["run", "n"])
+    return scan
+
+
+def passes(runs: np.ndarray, known: bytes) -> np.ndarray:
+    """Which runs pass the filter of those that stand in the corpus more than once."""
+    bits = np.frombuffer(known, np.uint8)
+    slot = (runs >> np.uint64(1)) & np.uint64(8 * len(bits) - 1)
+    return (runs > 0) & ((bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
+
+
+def _stretches(size: int, run: int, known):
+    """A hash of every stretch of `size` runs that all pass the filter `known`."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches, "text"):
+            runs, begins = runs_of(batch.column("text"), run)
+            if len(runs) < size:
+                continue
+            at = np.flatnonzero(stretch_sums(passes(runs, known.value), size) == size)
+            hashes, width = runs, 1
+            while width < size:  # hashes of stretches that double in width
+                step = min(width, size - width)
+                hashes = mixed(hashes[: len(hashes) - step] * np.uint64(0xD6E8FEB86659FD93) + hashes[step:])
+                width += step
+            text = np.searchsorted(begins, at, "right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes[at].view(np.int64)), pa.array(batch.column("row").to_numpy()[text]), pa.array(at - begins[text])], names=["stretch", "row", "start"]
+            )
     return scan
 
 
 WINDOW = "signature long, row long, place int, runs binary"
 
 
-def _windows(passage: int, run: int, known):
-    """The compact windows whose signature passes the filter `known`, with the runs around their place."""
+def _windows(passage: int, run: int, threshold: float, known):
+    """The compact windows in which a passage can be repeated, as enough of its runs pass the filter `known`, with the runs around their place."""
     size = passage - run + 1
+    need = common_needed(size, threshold)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        present = np.unpackbits(np.frombuffer(known.value, np.uint8), bitorder="little").view(bool)
         for batch in pieces(batches, "text"):
             runs, begins = runs_of(batch.column("text"), run)
+            if len(runs) < size:
+                continue
             ids = batch.column("row").to_numpy()
+            shared = passes(runs, known.value)
+            starts = np.flatnonzero((stretch_sums(shared, size) >= need) & (stretch_sums(runs > 0, size) == size))
+            if not len(starts):
+                continue
+            marks = ((runs >> np.uint64(32)).astype(np.uint32) & ~np.uint32(3)) | (runs > 0) | (shared * SHARED)
             for factor in seeds(HASHES, 11_000):
-                values = hashed(runs, factor)
-                windows = compact_windows(values, size, size)
-                keep = np.flatnonzero((values[windows[0]] > 0) & present[values[windows[0]] & np.uint64(len(present) - 1)])
+                values = hashed(runs, factor)  # runs that stand nowhere else come after all others
+                values = np.where(shared, values >> np.uint64(1) | np.uint64(1), np.where(runs > 0, values | np.uint64(1 << 63), values))
+                places, first, last = compact_windows(values, size, size)
+                a = np.searchsorted(starts, np.maximum(first, places - size + 1))
+                b = np.searchsorted(starts, np.minimum(last - size + 1, places), "right") - 1
+                keep = np.flatnonzero(a <= b)
                 for i in range(0, len(keep), ROWS_AT_ONCE):
-                    at, first, last = (x[keep[i : i + ROWS_AT_ONCE]] for x in windows)
-                    text = np.searchsorted(begins, at, "right") - 1
-                    near = around(runs, at, first, last, size - 1)
-                    ends = np.arange(len(at) + 1, dtype=np.int32) * np.int32(4 * near.shape[1])
+                    one = keep[i : i + ROWS_AT_ONCE]
+                    at, text = places[one], np.searchsorted(begins, places[one], "right") - 1
+                    near = around(marks, at, starts[a[one]], starts[b[one]] + size - 1, size - 1)
                     yield pa.RecordBatch.from_arrays([
-                        pa.array(values[at].view(np.int64)), pa.array(ids[text]), pa.array((at - begins[text]).astype(np.int32)),
-                        pa.Array.from_buffers(pa.binary(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(near)]),
+                        pa.array(values[at].view(np.int64)), pa.array(ids[text]), pa.array((at - begins[text]).astype(np.int32)), binaries(near),
                     ], names=["signature", "row", "place", "runs"])
     return scan
 
@@ -140,22 +203,56 @@ def in_same_row(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return (known[np.minimum(np.searchsorted(known, wanted), len(known) - 1)] == wanted).reshape(x.shape)
 
 
-def _alike(size: int, threshold: float):
-    """Where two passages of `size` runs around a shared one are alike: of `size` runs each, enough are common."""
-    need = int(np.ceil(2 * size * threshold / (1 + threshold) - 1e-9))
+def regrouped(own: np.ndarray, common: np.ndarray, size: int, need: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """New groups for the stretches of `size` runs of which fewer than `need` are `common` with the place compared.
+
+    A stretch's key is the least hash of those of its runs that stand elsewhere
+    in the corpus but are not common. Returns rows of `own`, keys, and the runs
+    of the stretches that have the key.
+    """
+    still = (stretch_sums(own > 0, size) == size) & (stretch_sums(common, size) < need)
+    still &= stretch_sums((own & SHARED) > 0, size) >= need
+    none = np.uint32(0xFFFFFFFF)
+    keys, width = np.where(((own & SHARED) > 0) & ~common, own * np.uint32(0x9E3779B1), none), 1
+    while width < size:
+        step = min(width, size - width)
+        keys = np.minimum(keys[:, : keys.shape[1] - step], keys[:, step:])
+        width += step
+    at = np.flatnonzero(still)
+    if not len(at):
+        return at, np.zeros(0, np.uint64), own[:0]
+    code = (at // keys.shape[1]).astype(np.uint64) << np.uint64(32) | keys.ravel()[at]
+    order = np.argsort(code, kind="stable")
+    code, start = code[order], (at % keys.shape[1])[order]
+    begins = np.flatnonzero(np.append(True, code[1:] != code[:-1]))
+    low, high = start[begins], start[np.append(begins[1:], len(code)) - 1]
+    rows = (code[begins] >> np.uint64(32)).astype(np.int64)
+    offsets = np.arange(own.shape[1])
+    return rows, code[begins] & np.uint64(none), own[rows] * ((offsets >= low[:, None]) & (offsets < high[:, None] + size))
+
+
+COMPARED = "row long, start long, end long, of long, signature long, place int, runs binary"
+
+
+def _compare(passage: int, run: int, threshold: float):
+    """Compare places with the first of their group.
+
+    Gives where two passages around a shared run are alike (of the runs of
+    each, enough are common), and the windows to compare in other groups.
+    """
+    size = passage - run + 1
+    need = common_needed(size, threshold)
 
     def reaches(runs: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Whether any stretch of `size` runs within the text has enough common ones, the first that has and the last."""
-        sums = [np.pad(np.cumsum(x, axis=1, dtype=np.int32), ((0, 0), (1, 0))) for x in (common, runs > 0)]
-        n_common, n_runs = (x[:, size:] - x[:, :-size] for x in sums)
-        good = (n_common >= need) & (n_runs == size)
+        good = (stretch_sums(common, size) >= need) & (stretch_sums(runs > 0, size) == size)
         return good.any(axis=1), good.argmax(axis=1), good.shape[1] - 1 - good[:, ::-1].argmax(axis=1)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            row, place, of, at = (batch.column(c).to_numpy().astype(np.int64) for c in ("row", "place", "of", "at"))
+            signature, row, place, of, at = (batch.column(c).to_numpy().astype(np.int64) for c in ("signature", "row", "place", "of", "at"))
             own, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(batch.num_rows, -1) for c in ("runs", "others"))
             common, common_other = own > 0, other > 0
             differ = np.flatnonzero((own != other).any(axis=1))  # of equal surroundings all is common
@@ -163,6 +260,7 @@ def _alike(size: int, threshold: float):
             common_other[differ] &= in_same_row(other[differ], own[differ]) if len(differ) else False
             ok, first, last = reaches(own, common)
             ok_other, first_other, last_other = reaches(other, common_other)
+            ok &= (row != of) | (np.abs(place - at) >= passage)  # a passage does not repeat itself
             ok_other &= ok
             sides = ((row, place, ok, first, last), (of, at, ok_other, first_other, last_other))
             columns = [
@@ -171,7 +269,16 @@ def _alike(size: int, threshold: float):
                 np.concatenate([(where + 1 + b)[y] for _, where, y, _, b in sides]),
                 np.concatenate([of[y] for _, _, y, _, _ in sides]),
             ]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["row", "start", "end", "of"])
+            n, names = len(columns[0]), ["row", "start", "end", "of", "signature", "place", "runs"]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names=names)
+            for i in range(0, len(differ), ROWS_AT_ONCE // 4):
+                one = differ[i : i + ROWS_AT_ONCE // 4]
+                who, keys, runs = regrouped(own[one], common[one], size, need)
+                groups = mixed(signature[one][who].view(np.uint64) * np.uint64(0xD6E8FEB86659FD93) + keys).view(np.int64)
+                none = pa.nulls(len(who), pa.int64())
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(row[one][who]), none, none, none, pa.array(groups), pa.array(place[one][who].astype(np.int32)), binaries(runs),
+                ], names=names)
     return scan
 
 
@@ -196,9 +303,9 @@ def repeated_passages(
     Returns one row per row of `docs`: `doc_id`, `n_words_repeated`, `passages`
     (merged ranges of words, start and end) and `first_in` (sorted ids of the
     documents in which they were met first). Shorter, empty and NULL texts have
-    no passages. Other columns are left out. A repetition is missed if no
-    signature of the two passages agrees, which for near ones has a probability
-    of (1 - similarity)^4, or if for each signature an unlike passage comes first.
+    no passages. Other columns are left out. Every exact repetition is found. A
+    near one can be missed if the least hashes of the two passages differ, as
+    where a word of one was changed so that other texts have its new runs.
     """
     size = passage - run + 1
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")))
@@ -208,21 +315,31 @@ def repeated_passages(
     keyed = rows.select("row", "id", F.md5(F.col("text").cast("binary")).alias("key"))
     members = stored(lookup_join(keyed, classes, "key").select("row", "id", "node"))
     texts = rows.select("row", "text").join(classes.select(F.col("node").alias("row"), "copies"), "row")
-    shared = texts.select("row", "text").mapInArrow(_signatures(passage, run), "signature long").groupBy("signature").agg(F.count("*").alias("n"))
-    seen_twice = stored(shared.where("n > 1").select("signature"))
-    known = docs.sparkSession.sparkContext.broadcast(bit_filter(seen_twice.select(F.col("signature").bitwiseAND((1 << 24) - 1))))
-    places = stored(texts.select("row", "text").mapInArrow(_windows(passage, run, known), WINDOW).join(seen_twice, "signature", "left_semi"))
-    first = places.groupBy("signature").agg(F.min(F.struct("row", "place", "runs")).alias("one"))
-    links = places.join(first, "signature").where((F.col("row") != F.col("one.row")) | (F.col("place") != F.col("one.place")))
-    near = (
-        links.select("row", "place", "runs", F.col("one.row").alias("of"), F.col("one.place").alias("at"), F.col("one.runs").alias("others"))
-        .mapInArrow(_alike(size, threshold), "row long, start long, end long, of long")
-    )
+    runs = texts.select("row", "text").mapInArrow(_all_runs(run), "run long, n int").groupBy("run").agg(F.sum("n").alias("n")).where("n > 1")
+    slots = stored(runs.select(F.shiftrightunsigned("run", 1).bitwiseAND((1 << FILTER_BITS) - 1).alias("slot")))
+    known = docs.sparkSession.sparkContext.broadcast(bit_filter(slots, FILTER_BITS))
+    stretches = stored(texts.select("row", "text").mapInArrow(_stretches(size, run, known), "stretch long, row long, start long"))
+    apart = (F.min("row") < F.max("row")) | (F.max("start") - F.min("start") >= passage)
+    repeated = stretches.groupBy("stretch").agg(F.min("row").alias("of"), apart.alias("apart")).where("apart").select("stretch", "of")
+    exact = stretches.join(repeated, "stretch").select("row", "start", (F.col("start") + size).alias("end"), "of")
+    near = [exact]
+    places = stored(texts.select("row", "text").mapInArrow(_windows(passage, run, threshold, known), WINDOW))
+    while not places.isEmpty():  # each time every group loses its first place, until none has two
+        first = places.groupBy("signature").agg(F.min(F.struct("row", "place", "runs")).alias("one"))
+        links = places.join(first, "signature").where((F.col("row") != F.col("one.row")) | (F.col("place") != F.col("one.place")))
+        compared = stored(
+            links.select("signature", "row", "place", "runs", F.col("one.row").alias("of"), F.col("one.place").alias("at"), F.col("one.runs").alias("others"))
+            .mapInArrow(_compare(passage, run, threshold), COMPARED)
+        )
+        near.append(compared.where("of is not null").select("row", "start", "end", "of"))
+        left = compared.where("of is null").select("signature", "row", "place", "runs")
+        groups = left.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1").select("signature")
+        places = stored(left.join(groups, "signature", "left_semi"))
     copied = (
         texts.where("copies > 1").select("row", "text").mapInArrow(_n_words, "row long, n long").where(F.col("n") >= passage)
         .select("row", F.lit(0).cast("long").alias("start"), (F.col("n") - run + 1).alias("end"), F.col("row").alias("of"))
     )
-    found = stored(near.union(copied).distinct())
+    found = stored(reduce(DataFrame.union, near, copied).distinct())
     in_order = Window.partitionBy("row").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     merged = (

@@ -40,6 +40,29 @@ def test_planted_passages(spark):
     assert repeated_passages(docs.limit(0)).collect() == []
 
 
+def test_repeats_of_frequent_lines(spark):
+    """Two documents share lines next to each other that other documents, which come first, hold apart."""
+    rng = random.Random(7)
+    prose = lambda n: ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n)]
+    texts, pairs = [], []
+    for lengths in [(25, 25)] * 12 + [(40, 40)] * 6 + [(10,) * 5] * 6:
+        lines = [prose(n) for n in lengths]
+        texts += [prose(60) + line + prose(60) for line in lines for _ in range(3)]
+        pairs.append((lines, sum(lengths)))
+    apart = len(texts)
+    for lines, _ in pairs:
+        together = sum(lines, [])
+        changed = together[:12] + ["other"] + together[13:]
+        texts += [prose(55) + together + prose(70), prose(80) + together + prose(55), prose(60) + changed + prose(60) if len(together) > 60 else prose(90)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    rows = {r.doc_id: r for r in repeated_passages(docs).collect()}
+    assert all(rows[i].passages == [] for i in range(apart))
+    for k, (_, n) in enumerate(pairs):
+        for i, start in ((apart + 3 * k, 55), (apart + 3 * k + 1, 80)):
+            assert any(p.start <= start and p.end >= start + n for p in rows[i].passages), (k, i)
+        assert (rows[apart + 3 * k + 2].n_words_repeated >= 50) == (n > 60)
+
+
 def test_copies_are_repeated_as_a_whole(spark):
     rng = random.Random(6)
     prose = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n))
