@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from creatorlens.llm.decontamination import contamination
 from creatorlens.llm.license_scan import notices, scan_licenses
+from creatorlens.llm.license_texts import headed, standard_texts
 from creatorlens.llm.mixing import cycled_weights, mix
 from creatorlens.llm.ngram_join import similar_documents
 from creatorlens.llm.passages import repeated_passages
@@ -127,9 +128,10 @@ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLI
 ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.
 
 THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
-LICENSE_TEXTS = [("MIT", MIT), ("MIT", f"The MIT License (MIT) {MIT}"), ("MIT", f"MIT License {MIT}"), ("ISC", ISC), ("ISC", f"ISC License {ISC}")]
+LICENSE_TEXTS = headed("MIT", MIT) + headed("ISC", ISC) + standard_texts()
 LICENSE_NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("MIT", "Released under the MIT License."),
 ]
