@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlens.llm.decontamination import contamination
+from creatorlens.llm.filter_audit import interactions, repeats_earlier, text_profile
+from creatorlens.llm.frames import stored
 from creatorlens.llm.license_scan import notices, scan_licenses
 from creatorlens.llm.license_texts import headed, standard_texts
 from creatorlens.llm.mixing import cycled_weights, mix
 from creatorlens.llm.ngram_join import similar_documents
 from creatorlens.llm.passages import repeated_passages
+from creatorlens.llm.piece_codec import decode_pieces, encode_pieces
 from creatorlens.llm.token_counts import token_counts
 from creatorlens.llm.token_files import read_token_files, write_token_files
 from creatorlens.llm.toxicity import Model, train_on, with_toxicity
 from creatorlens.llm.url_rules import judge_urls
+from creatorlens.llm.vector_clusters import cluster_vectors, drawn_vectors, whole_numbers, with_inertia
 from creatorlens.llm.vector_join import similar_vectors
 from creatorlens.sources.sinks import run_folder
 
@@ -149,3 +153,46 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more of each document that stand in the corpus more than once."""
     return repeated_passages(table(spark, data_dir, "documents"))
+
+
+# What each filter of the corpus lets pass; see `filter_interactions`.
+SYMBOLS = "#$%&*|"
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each source, in every order in which they can run.
+
+    A: under 50 words; B: under 65% distinct words; C: over 5% capitals; D: a
+    symbol of markup or tables; E: the same text under a smaller id. Losses of
+    documents labelled good and toxic are counted as well.
+    """
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", F.coalesce("source", F.lit("")).alias("part"))
+    digest = F.unhex(F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256))
+    found = text_profile(docs.withColumn("digest", digest), SYMBOLS, keep=["doc_id", "part", "digest"])
+    found = repeats_earlier(stored(found), "doc_id", "digest", "repeated")
+    labels = table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max((F.col("quality") == 1).cast("int")).alias("good"), F.max((F.col("toxic") == 1).cast("int")).alias("toxic")
+    )
+    fails = {
+        "A": F.col("n_words") < 50, "B": 100 * F.col("n_distinct") < 65 * F.col("n_words"),
+        "C": 100 * F.col("n_capitals") > 5 * F.col("n_characters"), "D": F.col("n_symbols") > 0, "E": F.col("repeated"),
+    }
+    watched = {"good_lost": F.col("good") == 1, "toxic_lost": F.col("toxic") == 1}
+    return interactions(found.join(labels, "doc_id", "left"), fails, F.col("part"), watched)
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens and checksum of every document's sentencepiece ids, and the checksum of the text that they decode to."""
+    path = tokenizer_file("piece_bpe_32k.model")
+    encoded = encode_pieces(table(spark, data_dir, "documents"), path, keep=["doc_id"])
+    summed = encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"), "ids")
+    decoded = decode_pieces(summed, path, keep=["doc_id", "n_tokens", "ids_sha256"])
+    return decoded.withColumn("text", F.sha2(F.col("text").cast("binary"), 256)).withColumnRenamed("text", "decoded_sha256")
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eight clusters of the vectors, scaled to whole numbers, after ten rounds; how far each vector is from its centroid, and which one that is."""
+    vectors = whole_numbers(table(spark, data_dir, "embeddings"), "vec_id", "embedding", size=64, scale=1024)
+    assigned, centroids = cluster_vectors(vectors, drawn_vectors(vectors, 8, salt="3:"), rounds=10)
+    digests = F.array(*[F.sha2(F.lit(",".join(map(str, c))).cast("binary"), 256) for c in centroids]).cast("array<string>")
+    return with_inertia(assigned).withColumnRenamed("id", "vec_id").withColumn("centroid_sha256", F.get(digests, "cluster"))
