@@ -24,36 +24,11 @@ from pyspark.sql import types as T
 
 from creatorlens.llm.arrays import flat_bytes, pieces
 from creatorlens.llm.frames import unused
-from creatorlens.llm.span_table import Growing, SpanTable, run_positions, spans
+from creatorlens.llm.span_table import run_positions
+from creatorlens.llm.word_ids import WordIds, flat_ids
 
 MARKER = "▁"
 BPE, NORMAL, UNKNOWN, CONTROL, BYTE = 2, 1, 2, 3, 6
-TABLE_BYTES = 64 << 20
-
-
-class WordTable:
-    """Ids of the distinct marked words met so far. One that outgrows `max_bytes` begins anew."""
-
-    def __init__(self, max_bytes: int) -> None:
-        self.max_bytes = max_bytes
-        self.clear()
-
-    def clear(self) -> None:
-        self.words, self.ids, self.begins, self.counts = SpanTable(), Growing(np.uint32), Growing(np.int64), Growing(np.int64)
-
-    def lookup(self, data: np.ndarray, bounds: np.ndarray, encode) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of the words between neighbouring bounds, one word after the other, and how many each has. `encode` segments new words."""
-        if self.words.n_bytes + self.ids.room.nbytes + self.begins.room.nbytes + self.counts.room.nbytes > self.max_bytes:
-            self.clear()
-        entry, makers = self.words.insert(spans(data, bounds[:-1], bounds[1:]))
-        all_words = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(data))
-        new = encode(all_words.take(pa.array(makers)).to_pylist())
-        counts = np.fromiter(map(len, new), np.int64, len(new))
-        self.begins.add(self.ids.size + np.cumsum(counts) - counts)
-        self.counts.add(counts)
-        self.ids.add(np.fromiter((i for ids in new for i in ids), np.uint32, int(counts.sum())))
-        counts = self.counts.values[entry]
-        return self.ids.values[run_positions(self.begins.values[entry], counts)], counts
 
 
 class PieceCodec:
@@ -84,12 +59,12 @@ class PieceCodec:
         #: Ids that the library decodes by other rules.
         self.special = (kinds == UNKNOWN) | np.array([b == b" " for b in shown]) & (kinds == BYTE) if plain else np.ones(len(names), bool)
         self.control = kinds == CONTROL
-        self.table = WordTable(TABLE_BYTES)
+        self.table = WordIds()
 
-    def _segment(self, words: list[str]) -> list[list[int]]:
+    def _segment(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of words that begin with a space; the library puts it there itself."""
         found = self.processor.encode([w[1:] for w in words], num_threads=1)
-        return [ids if w != " " else [self.blank] for w, ids in zip(words, found)]
+        return flat_ids([ids if w != " " else [self.blank] for w, ids in zip(words, found)])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts, each between the begin and the end id, and where each text's begin (one more at the end). NULL counts as empty."""
@@ -105,12 +80,10 @@ class PieceCodec:
             cut[3:] &= (data[:-3] != a) | (data[1:-2] != b) | (data[2:-1] != c)
             cut[offsets[:-1][offsets[:-1] < offsets[1:]]] = True
             bounds = np.append(np.flatnonzero(cut), len(data))
-            ids, counts = self.table.lookup(data, bounds, self._segment)
-            begins = np.append(0, np.cumsum(counts))[np.searchsorted(bounds, offsets)]
+            ids, begins = self.table.lookup(data, bounds, self._segment)
+            begins = begins[np.searchsorted(bounds, offsets)]
         else:
-            found = self.processor.encode(texts.to_pylist(), num_threads=1)
-            begins = np.cumsum([0, *map(len, found)])
-            ids = np.fromiter((i for one in found for i in one), np.uint32, int(begins[-1]))
+            ids, begins = flat_ids(self.processor.encode(texts.to_pylist(), num_threads=1))
         at = np.stack((begins[:-1], begins[1:]), axis=1).ravel()
         return np.insert(ids, at, np.tile([self.begin, self.end], len(texts)).astype(np.uint32)), begins + 2 * np.arange(len(begins))
 

@@ -73,7 +73,6 @@ def _count(path: str):
                 counts[i] = len(encode_long(tokens, texts[i].as_py()))
             columns = [*batch.columns[:-1], sizes.cast(pa.int64()), pa.array(counts, pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, names=[str(i) for i in range(len(columns))])
-        tokens.forget()
     return scan
 
 

@@ -83,7 +83,6 @@ def _encode(tokenizer_path: str, end_id: int, block_ids: int):
                 start, size, waiting = start + size, 0, []
         if waiting:
             yield block()
-        tokens.forget()
     return scan
 
 

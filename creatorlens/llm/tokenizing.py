@@ -9,6 +9,7 @@ their words, so this saves most of the work.
 from __future__ import annotations
 
 import json
+import os
 from functools import lru_cache
 
 import numpy as np
@@ -16,8 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from creatorlens.llm.arrays import flat_bytes
+from creatorlens.llm.word_ids import WordIds, flat_ids
 
-CACHED_WORDS = 250_000
 JOINED_WORDS = 2_000
 
 
@@ -34,15 +35,7 @@ class Encoder:
     lead = 0
 
     def __init__(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids, self.begins = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def forget(self, keep: int = 50_000) -> None:
-        """Drop all but the words met first, at the end of a task: its process lives on and needs its memory for other work."""
-        if len(self.known) > keep:
-            self.known = dict(list(self.known.items())[:keep])
-            n = max(self.known.values()) + 2
-            self.ids, self.begins = self.ids[: self.begins[n - 1]].copy(), self.begins[:n].copy()
+        self.table = WordIds()
 
     def encode(self, texts: list[str]) -> list[list[int]]:
         """Ids of whole texts, as the library gives them."""
@@ -72,36 +65,8 @@ class Encoder:
         bounds = np.flatnonzero(cut)
         if len(bounds) < 2:
             return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
-        parts = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(data)))
-        coded = parts.dictionary_encode()
-        ids, begins = self._distinct(coded.dictionary.to_pylist())
-        which = coded.indices.to_numpy()
-        lengths = np.diff(begins)[which]
-        ends = np.cumsum(lengths)
-        out = ids[np.repeat(begins[which] - ends + lengths, lengths) + np.arange(ends[-1])]
-        return out, np.append(0, ends)[np.searchsorted(bounds, offsets)]
-
-    def _distinct(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        places = np.array([self.known.get(w, -1) for w in words], dtype=np.int64)
-        new = np.flatnonzero(places < 0)
-        ids, begins = self.encode_parts([words[i] for i in new.tolist()])
-        places[new] = len(self.begins) - 1 + np.arange(len(new))
-        ids, begins = np.concatenate((self.ids, ids)), np.concatenate((self.begins, begins[1:] + len(self.ids)))
-        room = max(0, CACHED_WORDS - len(self.known))
-        if room and len(new):
-            self.known.update((words[i], int(places[i])) for i in new[:room].tolist())
-            n = len(self.begins) + len(new[:room])
-            self.ids, self.begins = ids[: begins[n - 1]].copy(), begins[:n].copy()
-        lengths = np.diff(begins)[places]
-        ends = np.cumsum(lengths)
-        total = int(ends[-1]) if len(ends) else 0
-        return ids[np.repeat(begins[places] - ends + lengths, lengths) + np.arange(total)], np.append(0, ends)
-
-
-def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
-    ends = np.cumsum([len(x) for x in lists], dtype=np.int64)
-    total = int(ends[-1]) if len(ends) else 0
-    return np.fromiter((i for x in lists for i in x), np.uint32, total), np.append(0, ends)
+        ids, begins = self.table.lookup(data, bounds, self.encode_parts)
+        return ids, begins[np.searchsorted(bounds, offsets)]
 
 
 class ByteLevelEncoder(Encoder):
@@ -111,6 +76,7 @@ class ByteLevelEncoder(Encoder):
         from tokenizers import Tokenizer
 
         super().__init__()
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a Spark task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
@@ -133,8 +99,8 @@ class ByteLevelEncoder(Encoder):
         joined = np.array([p[:1] in " \n\t\r\v\f" and "!" <= p[-1:] <= "~" for p in parts], bool) & self.by_word
         alone, together = np.flatnonzero(~joined), np.flatnonzero(joined)
         groups = [together[i : i + JOINED_WORDS].tolist() for i in range(0, len(together), JOINED_WORDS)]
-        ids, begins = _flat(self.encode([parts[i] for i in alone.tolist()]))
-        ids2, _ = _flat(self.encode(["".join([parts[i] for i in g]) for g in groups]))
+        ids, begins = flat_ids(self.encode([parts[i] for i in alone.tolist()]))
+        ids2, _ = flat_ids(self.encode(["".join([parts[i] for i in g]) for g in groups]))
         sizes = np.array([len(parts[i].encode()) for i in together.tolist()], np.int64)
         counts = np.zeros(len(parts), np.int64)
         counts[alone] = np.diff(begins)
@@ -181,7 +147,7 @@ class PieceEncoder(Encoder):
     def encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The library puts a space before every text, which stands for the one that a part begins with."""
         found = self.encode([p[1:] if self.by_word and p[:1] == " " else p for p in parts])
-        return _flat([ids if p != " " or not self.by_word else [self.blank] for ids, p in zip(found, parts)])
+        return flat_ids([ids if p != " " or not self.by_word else [self.blank] for ids, p in zip(found, parts)])
 
     def encode_array(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         if self.by_word:  # put the library's space there, so that first words are like all others
