@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creatorlens.functions.columns import scalar_literal
 from creatorlens.operators import daily as K
 from creatorlens.operators import enrich as R
 from creatorlens.operators import funnel as FN
@@ -20,12 +21,16 @@ from creatorlens.operators import quality as Q
 from creatorlens.operators import reach as RC
 from creatorlens.operators import sampling as SM
 from creatorlens.operators import staging as S
+from creatorlens.operators.staging import one_per_creator
 from creatorlens.plans import analyses as A
+from creatorlens.plans import cleaning as C
 from creatorlens.plans import experiments as E
 from creatorlens.plans import features as FT
+from creatorlens.plans import model_store as MS
 from creatorlens.plans import models as M
 from creatorlens.plans import warehouse as W
 from creatorlens.plans.lineage import reusable
+from creatorlens.sources.schemas import RAW_TABLES
 from creatorlens.sources.sinks import export_csv, job_folder, run_folder, write_table, write_text
 from creatorlens.sources.tables import read_table, table_path
 from creatorlens.streaming import maintained as ST
@@ -145,6 +150,12 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.build_warehouse(spark, data_dir, run_folder(spark, "warehouse", data_dir))
 
 
+def clean_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the six raw tables into clean tables and quarantined rows; report how many rows went where."""
+    raw = {name: read_table(spark, data_dir, name) for name in RAW_TABLES}
+    return C.clean_warehouse(spark, raw, read_table(spark, data_dir, "categories"), job_folder(spark, "clean_warehouse", data_dir))
+
+
 # Funnel
 
 
@@ -360,6 +371,11 @@ def bootstrap_revenue_ci(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.bootstrap_revenue_ci(_creators(spark, data_dir), _revenue(spark, data_dir))
 
 
+def bootstrap_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bootstrap 95% intervals of quartiles and the 90th percentile of revenue per earning creator in each arm."""
+    return E.bootstrap_revenue_quantiles(_creators(spark, data_dir), _revenue(spark, data_dir))
+
+
 def ab_guardrails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publishing frequency and revenue per active day per arm, with Welch statistics."""
     return E.ab_guardrails(_creators(spark, data_dir), _daily(spark, data_dir))
@@ -512,6 +528,22 @@ def top_decile_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.top_decile_by_segment(sm.scored, "p_enroll", ("tier",))
 
 
+# Creators who signed up in the last days before the latest sign-up count as new.
+NEW_CREATOR_DAYS = 90
+
+
+def score_new_creators(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and store a propensity model on earlier creators, then load it and score those who signed up lately."""
+    creators = _creators(spark, data_dir)
+    cut = scalar_literal(creators.agg(F.date_sub(F.to_date(F.max("created_at")), NEW_CREATOR_DAYS)))
+    signed_up = one_per_creator(creators, "created_at").select("creator_id", (F.to_date("created_at") >= cut).alias("is_new"))
+    rows = reusable(_propensity_features(spark, data_dir).distinct().join(signed_up, "creator_id"))
+    path = f"{run_folder(spark, 'propensity_model', data_dir)}/propensity_model"
+    MS.save_model(spark, MS.fit_to_store(rows.where(~F.col("is_new")), "label_enrolled"), path)
+    scored = MS.score(rows.where("is_new"), MS.load_model(spark, path), "p_enroll")
+    return scored.select(*A.PROPENSITY_LIST_COLUMNS, "p_enroll")
+
+
 def churn_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ROC-AUC and per-class precision, recall and F1 of the churn forest; written as text."""
     sm = _churn(spark, data_dir)

@@ -20,8 +20,10 @@ from creatorlens.functions.stats import (
     Z_975,
     proportion,
     wald_halfwidth,
+    welch_from_moments,
     welch_ttest,
 )
+from creatorlens.operators.ranking import with_position
 from creatorlens.operators.staging import one_per_creator
 
 CONTROL, TREATMENT = "control", "treatment"
@@ -169,8 +171,73 @@ def bootstrap_revenue_ci(
     return bootstrap_mean_ci(units, "value", (arm,), n_boot=n_boot, seed=seed)
 
 
+def _resampled_ranks(quantiles: Sequence[float], n_boot: int):
+    """Which order statistics make up each quantile of each resample; resample 0 is the group itself.
+
+    Drawing n units with replacement is placing n uniform numbers on the
+    sorted units. A quantile needs two neighbouring ones of those numbers in
+    sorted order, and their joint distribution is known, so they are drawn directly.
+    """
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, n, seed in zip(*[c.to_pylist() for c in batch.columns]):
+                rng = np.random.default_rng(seed)
+                for q in quantiles:
+                    below = int(q * (n - 1))
+                    low = rng.beta(below + 1, n - below, n_boot)
+                    high = 1 - (1 - low) * rng.random(n_boot) ** (1 / max(n - below - 1, 1))
+                    ranks = np.minimum(np.floor(n * np.stack([low, high])).astype(np.int64), n - 1)
+                    ranks = np.column_stack([[below, min(below + 1, n - 1)], ranks])
+                    size = 2 * (n_boot + 1)
+                    yield pa.RecordBatch.from_pydict({
+                        "_first": np.full(size, first), "q": np.full(size, q), "_rep": np.tile(np.arange(n_boot + 1, dtype=np.int32), 2),
+                        "_upper": pa.array(np.repeat([False, True], n_boot + 1)), "_share": np.full(size, q * (n - 1) - below),
+                        "_position": first + ranks.ravel(),
+                    })
+    return scan
+
+
+def bootstrap_quantile_ci(
+    units: DataFrame, value: str, by: Sequence[str], key: str, quantiles: Sequence[float], n_boot: int = 2000, alpha: float = 0.05, seed: int = 7,
+) -> DataFrame:
+    """Percentile bootstrap intervals of quantiles of `value` per group.
+
+    Units are sorted once, over all tasks. Each resample then takes only the
+    two order statistics that its quantile lies between, so the work after the
+    sort doesn't grow with the data. Draws are seeded by group. `key` orders
+    units of equal value. NULL values are left out. Quantiles are interpolated
+    linearly. Output: by columns, q, n, value, ci_low, ci_high.
+    """
+    rows = units.where(F.col(value).isNotNull()).select(*by, key, F.col(value).cast("double").alias("_v"))
+    placed = with_position(rows, "_position", *[F.col(c).asc_nulls_first() for c in (*by, "_v", key)])
+    groups = placed.groupBy(*by).agg(F.min("_position").alias("_first"), F.count("*").alias("n"))
+    drawn = groups.select("_first", "n", F.xxhash64(F.lit(seed), *by).bitwiseAND(2**63 - 1)).mapInArrow(
+        _resampled_ranks(quantiles, n_boot), "_first long, q double, _rep int, _upper boolean, _share double, _position long"
+    )
+    side = lambda upper: F.max(F.when(F.col("_upper") == upper, F.col("_v")))
+    found = drawn.join(placed.select("_position", "_v"), "_position").groupBy("_first", "q", "_rep").agg(
+        F.least(side(True), side(False) + F.max("_share") * (side(True) - side(False))).alias("_stat")
+    )
+    resampled = F.when(F.col("_rep") > 0, F.col("_stat"))
+    ci = found.groupBy("_first", "q").agg(
+        F.max(F.when(F.col("_rep") == 0, F.col("_stat"))).alias("value"),
+        F.percentile(resampled, alpha / 2).alias("ci_low"), F.percentile(resampled, 1 - alpha / 2).alias("ci_high"),
+    )
+    return groups.join(ci, "_first").select(*by, "q", "n", "value", "ci_low", "ci_high")
+
+
+REVENUE_QUANTILES = (0.25, 0.5, 0.75, 0.9)
+
+
+def bootstrap_revenue_quantiles(creators: DataFrame, revenue: DataFrame, arm: str = "experiment_group", n_boot: int = 2000, seed: int = 7) -> DataFrame:
+    """Bootstrap 95% intervals of quantiles of revenue per eligible creator with revenue, in each arm."""
+    totals = revenue.groupBy("creator_id").agg(money_sum("revenue_usd").alias("value"))
+    units = eligible_units(creators, arm).join(totals, "creator_id")
+    return bootstrap_quantile_ci(units, "value", (arm,), "creator_id", REVENUE_QUANTILES, n_boot=n_boot, seed=seed)
+
+
 def ab_guardrails(creators: DataFrame, daily: DataFrame, arm: str = "experiment_group") -> DataFrame:
-    """Guardrail metrics per arm among eligible creators, with Welch t statistics.
+    """Guardrail metrics per arm among eligible creators, with Welch t statistics. One row per metric; what can't be computed is NULL.
 
     episodes_per_day = episodes published / days from the first to the last
     date of the whole creator-day fact (0 for creators without rows);
@@ -185,20 +252,18 @@ def ab_guardrails(creators: DataFrame, daily: DataFrame, arm: str = "experiment_
         F.count(F.lit(1)).alias("_rows"),
     )
     joined = units.join(per, "creator_id", "left")
-    metrics = F.array(
-        F.struct(F.lit("episodes_per_day").alias("metric"),
-                 F.coalesce(F.col("_eps") / span, F.lit(0.0)).alias("value")),
-        F.struct(F.lit("revenue_per_active_day").alias("metric"),
-                 (F.col("_rev") / F.col("_rows")).alias("value")),
-    )
-    long = joined.select("creator_id", arm, F.inline(metrics))
-    t = welch_ttest(long, "value", arm, a=TREATMENT, b=CONTROL, by=("metric",))
-    return t.select(
-        "metric",
-        F.col("mean_b").alias("control_mean"),
-        F.col("mean_a").alias("treatment_mean"),
-        (F.col("mean_a") - F.col("mean_b")).alias("diff"),
-        "t_stat", "dof",
+    values = {"episodes_per_day": F.coalesce(F.col("_eps") / span, F.lit(0.0)), "revenue_per_active_day": F.col("_rev") / F.col("_rows")}
+    moments = []
+    for metric, value in values.items():
+        sides = []
+        for side in (CONTROL, TREATMENT):
+            of = F.when(F.col(arm) == side, value)
+            sides += [F.count(of).alias(f"n_{side}"), F.avg(of).alias(f"{side}_mean"), F.var_samp(of).alias(f"var_{side}")]
+        moments.append(F.struct(F.lit(metric).alias("metric"), *sides).alias(metric))
+    t, dof = welch_from_moments(*[F.col(c) for side in (TREATMENT, CONTROL) for c in (f"n_{side}", f"{side}_mean", f"var_{side}")])
+    return joined.agg(*moments).select(F.inline(F.array(*values))).select(
+        "metric", "control_mean", "treatment_mean", (F.col("treatment_mean") - F.col("control_mean")).alias("diff"),
+        t.alias("t_stat"), dof.alias("dof"),
     )
 
 
