@@ -24,14 +24,16 @@ from creatorlens.operators import staging as S
 from creatorlens.operators.staging import one_per_creator
 from creatorlens.plans import analyses as A
 from creatorlens.plans import cleaning as C
+from creatorlens.plans import dashboards as D
 from creatorlens.plans import experiments as E
 from creatorlens.plans import features as FT
 from creatorlens.plans import model_store as MS
 from creatorlens.plans import models as M
+from creatorlens.plans import uplift as U
 from creatorlens.plans import warehouse as W
 from creatorlens.plans.lineage import reusable
 from creatorlens.sources.schemas import RAW_TABLES
-from creatorlens.sources.sinks import export_csv, job_folder, run_folder, write_table, write_text
+from creatorlens.sources.sinks import Report, export_csv, job_folder, run_folder, write_table, write_text
 from creatorlens.sources.tables import read_table, table_path
 from creatorlens.streaming import maintained as ST
 
@@ -188,6 +190,16 @@ def funnel_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def funnel_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many funnel stages each creator went through in order and in time, and when they had."""
+    return FN.funnel_in_order(_events(spark, data_dir), _creators(spark, data_dir))
+
+
+def enrollment_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of eligible creators enrolled by each day since eligibility, per arm, counting those still undecided."""
+    return LC.enrollment_curve(_creators(spark, data_dir), _events(spark, data_dir), _listening(spark, data_dir))
+
+
 def funnel_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Funnel counts and conversion rates per creator country."""
     return FN.funnel_by(_funnel(spark, data_dir), ("country",))
@@ -273,6 +285,17 @@ def ab_outcomes_after_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def banner_uplift_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the banner raises each exposed creator's chance to enroll, ranked; also written as CSV files in order of rank."""
+    features = U.uplift_features(
+        _creators(spark, data_dir), read_table(spark, data_dir, "experiment_exposures"), _events(spark, data_dir), _daily(spark, data_dir)
+    )
+    path = f"{run_folder(spark, 'banner_uplift_scores', data_dir)}/banner_uplift_scores"
+    ranked = write_table(U.banner_uplift(features), path)
+    ranked.repartitionByRange("uplift_rank").sortWithinPartitions("uplift_rank").write.option("header", True).csv(f"{path}.csv")
+    return ranked
+
+
 def listener_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unique signed-in listeners of the last 1, 7 and 28 days, next to plays and listens, overall and per tier."""
     return RC.listener_reach(read_table(spark, data_dir, "listener_plays"), _listening(spark, data_dir), _creators(spark, data_dir))
@@ -577,6 +600,21 @@ def run_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
                           propensity=_propensity(spark, data_dir), churn=_churn(spark, data_dir))
 
 
+def dashboard_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the twelve reports behind the dashboard tabs under fixed names; list them with their sizes."""
+    propensity, churn = _propensity(spark, data_dir), _churn(spark, data_dir)
+    ranked = lambda sm, score, cols: Report(
+        M.top_k(sm.scored, score, cols, 2000) if sm else spark.createDataFrame([], _list_schema(cols, score)), (score, "creator_id"), (score,)
+    )
+    targeting = {
+        "propensity_targeting": ranked(propensity, "p_enroll", A.PROPENSITY_LIST_COLUMNS),
+        "churn_risk_targeting": ranked(churn, "p_churn", A.CHURN_LIST_COLUMNS),
+        "top_decile_by_segment": Report(top_decile_by_segment(spark, data_dir), ("tier",)),
+    }
+    reports = D.dashboard_reports(W.staged(spark, data_dir), targeting)
+    return D.publish_dashboards(spark, reports, job_folder(spark, "dashboards", data_dir))
+
+
 # Data checks
 
 

@@ -119,6 +119,44 @@ def funnel_dropoff(funnel: DataFrame, by: Sequence[str] = ("tier", "experiment_g
     )
 
 
+# Days after the sign-up within which each later stage must happen to count in order.
+STAGE_LIMITS: tuple[int, ...] = (60, 90, 120)
+
+
+def funnel_in_order(
+    events: DataFrame, creators: DataFrame, stages: Sequence[str] = STAGES, limit_days: Sequence[int] = STAGE_LIMITS
+) -> DataFrame:
+    """How many stages each creator went through in order and in time, and when they had.
+
+    A stage counts if it follows the one before it, or happens at the same
+    time, within its limit of days (24 hours each) after the sign-up. Of
+    repeated events any may serve, sign-ups included. After a given sign-up
+    the earliest next event leaves most room for the later ones, so each event
+    carries the times of the stages that follow it soonest. Creators without a
+    sign-up have 0 stages. A re-delivered creator counts once.
+    """
+    number = sum((F.when(F.col("event_name") == s, i).otherwise(0) for i, s in enumerate(stages)), F.lit(0))
+    rows = (
+        events.where(F.col("creator_id").isNotNull() & F.col("event_name").isin(list(stages)))
+        .select("creator_id", "event_ts", number.alias("_stage")).distinct().withColumn("_next", F.array().cast("array<timestamp_ntz>"))
+    )
+    times = F.concat(F.array("event_ts"), "_next")
+    from_the_end = Window.partitionBy("creator_id").orderBy(F.desc("event_ts"), F.desc("_stage"))
+    for stage in range(len(stages) - 1, 0, -1):
+        soonest = F.last(F.when(F.col("_stage") == stage, times), ignorenulls=True).over(from_the_end.rowsBetween(Window.unboundedPreceding, 0))
+        rows = rows.withColumn("_next", F.coalesce(soonest, F.array().cast("array<timestamp_ntz>")))
+    in_time, reached = F.lit(True), F.lit(1)
+    for i, days in enumerate(limit_days):
+        in_time = in_time & F.coalesce(F.get("_next", F.lit(i)) <= F.col("event_ts") + F.make_dt_interval(F.lit(days)), F.lit(False))
+        reached = reached + in_time.cast("int")
+    best = rows.where("_stage = 0").select("creator_id", (-reached).alias("_n"), F.get(times, reached - 1).alias("_at")).groupBy("creator_id").agg(
+        F.min(F.struct("_n", "_at")).alias("_best")
+    )
+    return one_per_creator(creators, "tier", "experiment_group").join(best, "creator_id", "left").select(
+        "creator_id", "tier", "experiment_group", F.coalesce(-F.col("_best._n"), F.lit(0)).alias("stages_reached"), F.col("_best._at").alias("reached_at")
+    )
+
+
 def check_funnel_monotonic(funnel: DataFrame) -> DataFrame:
     """The stage totals, only if signup >= eligible >= enroll >= first_payout fails."""
     totals = funnel_summary(funnel)

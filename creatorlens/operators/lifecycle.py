@@ -6,10 +6,11 @@ times of the lifecycle log and the publish dates of episodes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from creatorlens.functions.columns import ratio, round_half_away
+from creatorlens.functions.columns import ratio, round_half_away, scalar_literal
+from creatorlens.functions.stats import Z_975
 from creatorlens.operators.funnel import STAGES
 from creatorlens.operators.staging import one_per_creator
 
@@ -97,3 +98,35 @@ def creator_cohorts(creators: DataFrame, episodes: DataFrame) -> DataFrame:
         "cohort_month", "months_since", "cohort_size", "active_creators",
         round_half_away(ratio("active_creators", "cohort_size"), 4).alias("active_share"),
     )
+
+
+def enrollment_curve(creators: DataFrame, events: DataFrame, listening: DataFrame, arms: tuple[str, ...] = ("control", "treatment"), z: float = Z_975) -> DataFrame:
+    """Share of eligible creators enrolled by each day since eligibility, per arm.
+
+    The observation ends with the latest listening date. Creators who had not
+    enrolled by then count as undecided for as long as they were observed (the
+    product-limit estimate), with Greenwood's interval, not clipped. Creators
+    eligible after the end, or enrolled before they were eligible, are left out.
+    """
+    end = scalar_literal(listening.agg(F.max("event_date")))
+    firsts = events.groupBy("creator_id").agg(
+        *[F.to_date(F.min(F.when(F.col("event_name") == s, F.col("event_ts")))).alias(s) for s in ("eligible", "enroll")]
+    )
+    units = one_per_creator(creators, "experiment_group").where(F.col("experiment_group").isin(*arms)).join(firsts, "creator_id")
+    observed = units.where((F.col("eligible") <= end) & F.coalesce(F.col("enroll") >= F.col("eligible"), F.lit(True)))
+    done = F.coalesce(F.col("enroll") <= end, F.lit(False))
+    # From here on, one row per arm and day.
+    days = observed.groupBy("experiment_group", F.datediff(F.when(done, F.col("enroll")).otherwise(end), "eligible").alias("day")).agg(
+        F.count_if(done).alias("enrolled"), F.count_if(~done).alias("undecided")
+    )
+    arm = Window.partitionBy("experiment_group")
+    so_far = arm.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    at_risk = F.sum(F.col("enrolled") + F.col("undecided")).over(arm.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0))
+    left = F.col("at_risk") - F.col("enrolled")
+    curve = days.withColumn("at_risk", at_risk).withColumn("_open", F.product(left / F.col("at_risk")).over(so_far)).withColumn(
+        "_half", z * F.col("_open") * F.sqrt(F.sum(ratio("enrolled", F.col("at_risk") * left)).over(so_far))
+    )
+    half, share = F.when(left > 0, F.col("_half")), 1 - F.col("_open")
+    return curve.select(
+        "experiment_group", "day", "at_risk", "enrolled", "undecided", share.alias("share_enrolled"), (share - half).alias("ci95_low"), (share + half).alias("ci95_high")
+    )

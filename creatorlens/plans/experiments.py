@@ -295,6 +295,19 @@ def guardrail_trend(creators: DataFrame, daily: DataFrame, arm: str = "experimen
     )
 
 
+def exposed_units(creators: DataFrame, exposures: DataFrame, arm: str = "experiment_group") -> DataFrame:
+    """Distinct eligible creators of both arms with the time at which they first met the experiment."""
+    exposed = exposures.groupBy("creator_id").agg(F.min("exposed_at").alias("exposed_at"))
+    return eligible_units(creators, arm).join(exposed, "creator_id")
+
+
+def enrolled_after(units: DataFrame, events: DataFrame) -> DataFrame:
+    """`exposed_units` with `enrolled_after`: 1 if they enrolled at or after their exposure, 0 if never, NULL if before."""
+    enrolled = events.where(F.col("event_name") == "enroll").groupBy("creator_id").agg(F.min("event_ts").alias("_enrolled_at"))
+    outcome = F.when(F.col("_enrolled_at").isNull(), 0).when(F.col("_enrolled_at") >= F.col("exposed_at"), 1)
+    return units.join(enrolled, "creator_id", "left").withColumn("enrolled_after", outcome).drop("_enrolled_at")
+
+
 def outcomes_after_exposure(
     creators: DataFrame, exposures: DataFrame, events: DataFrame, daily: DataFrame, listening: DataFrame, arm: str = "experiment_group", z: float = Z_975,
 ) -> DataFrame:
@@ -306,20 +319,18 @@ def outcomes_after_exposure(
     What can't be computed, as for an arm without creators, is NULL.
     """
     first, last = (F.lit(d).cast("date") for d in listening.agg(F.min("event_date"), F.max("event_date")).first())
-    exposed = exposures.groupBy("creator_id").agg(F.min("exposed_at").alias("exposed_at"))
-    units = eligible_units(creators, arm).join(exposed, "creator_id").withColumn("_from", F.greatest(F.date_add(F.to_date("exposed_at"), 1), first))
-    enrolled = events.where(F.col("event_name") == "enroll").groupBy("creator_id").agg(F.min("event_ts").alias("_enrolled_at"))
+    units = exposed_units(creators, exposures, arm).withColumn("_from", F.greatest(F.date_add(F.to_date("exposed_at"), 1), first))
     active = (
         daily.join(units.select("creator_id", "_from"), "creator_id").where(F.col("ds").between(F.col("_from"), last)).groupBy("creator_id")
         .agg(F.sum("episodes_published").alias("_episodes"), money_sum("revenue_usd").alias("_revenue"), F.count("*").alias("_days"))
     )
     n_dates = F.datediff(last, "_from") + 1
     values = {
-        "enroll_rate": F.when(F.col("_enrolled_at").isNull(), 0.0).when(F.col("_enrolled_at") >= F.col("exposed_at"), 1.0),
+        "enroll_rate": F.col("enrolled_after").cast("double"),
         "episodes_per_day": F.when(n_dates > 0, F.coalesce("_episodes", F.lit(0)) / n_dates),
         "revenue_per_active_day": F.when(F.col("_days") > 0, F.coalesce("_revenue", F.lit(0.0)) / F.col("_days")),
     }
-    per_unit = units.join(enrolled, "creator_id", "left").join(active, "creator_id", "left").select(arm, *[v.alias(m) for m, v in values.items()])
+    per_unit = enrolled_after(units, events).join(active, "creator_id", "left").select(arm, *[v.alias(m) for m, v in values.items()])
     moments = []
     for metric in values:
         sides = []

@@ -10,7 +10,8 @@ from __future__ import annotations
 import hashlib
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,6 +80,42 @@ def export_csv(df: DataFrame, path: str, order_by: Sequence[str] = (), descendin
     )
 
 
+class Report(NamedTuple):
+    """Rows of a report and the columns that sort it, some of them from high to low."""
+
+    rows: DataFrame
+    order_by: Sequence[str] = ()
+    descending: Sequence[str] = ()
+
+
+def publish_csv(reports: Mapping[str, Report], folder: str) -> dict[str, str]:
+    """Write bounded reports as single files `<folder>/<name>.csv` with a header, and return their paths.
+
+    All reports are first written aside; then each takes the place of its
+    earlier file in one step. Readers thus always find a whole file, and a run that fails early changes nothing.
+    """
+    if not reports:
+        return {}
+    spark = next(iter(reports.values())).rows.sparkSession
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path
+    aside = f"{folder}/_new-{uuid.uuid4().hex}"
+    for name, report in reports.items():
+        export_csv(report.rows, f"{aside}/{name}", report.order_by, report.descending)
+    files = path(aside).getFileSystem(conf)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(files.getUri(), conf)
+    kind = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    replace = spark.sparkContext._gateway.new_array(kind, 1)
+    replace[0] = kind.OVERWRITE
+    published = {}
+    for name in reports:
+        (part,) = files.globStatus(path(f"{aside}/{name}/part-*"))
+        published[name] = f"{folder}/{name}.csv"
+        context.rename(part.getPath(), files.makeQualified(path(published[name])), replace)
+    files.delete(path(aside), True)
+    return published
+
+
 def write_text(spark: SparkSession, lines: DataFrame | list[str], path: str) -> None:
     """Write a small text report, one line per row of a one-column DataFrame."""
     if isinstance(lines, list):
