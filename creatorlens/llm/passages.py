@@ -30,14 +30,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from creatorlens.llm.arrays import hash_runs, hash_words, mixed, pieces, seeds, split_words
-from creatorlens.llm.frames import bit_filter, stored
+from creatorlens.llm.frames import stored
 from creatorlens.operators.joins import lookup_join
 
 RUN_WORDS = 5
 PASSAGE_WORDS = 50
 HASHES = 4
 ROWS_AT_ONCE = 20_000
-FILTER_BITS = 26
+BLOCK_BITS = 15
+SLOTS_AT_ONCE = 4_000_000
 SHARED = np.uint32(2)  # the bit of a run's 32-bit hash that says whether the run stands in the corpus more than once
 
 
@@ -123,16 +124,66 @@ def binaries(rows: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(rows))])
 
 
-def _all_runs(run: int):
-    """The hashes of all runs, and whether each stands once or more often (2) in its piece of the corpus."""
+def _run_slots(run: int, slot_bits: int):
+    """Where all runs fall among 2^`slot_bits` slots: for each block of slots the places in it, those of more than two runs twice."""
+    def packed(slots: np.ndarray) -> pa.RecordBatch:
+        slots = np.sort(slots)
+        slots = slots[np.append([True, True], slots[2:] != slots[:-2])[: len(slots)]]
+        block = slots >> np.uint64(BLOCK_BITS)
+        begins = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
+        places = (slots & np.uint64((1 << BLOCK_BITS) - 1)).astype("<u2")
+        ends = np.append(begins, len(slots)).astype(np.int32) * np.int32(2)
+        values = pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(ends), pa.py_buffer(places)])
+        return pa.RecordBatch.from_arrays([pa.array(block[begins].astype(np.int64)), values], names=["block", "places"])
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[np.ndarray] = []
         for batch in pieces(batches, "text"):
             runs, _ = runs_of(batch.column("text"), run)
-            found, n = np.unique(runs[runs > 0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(np.minimum(n, 2).astype(np.int32))], names=["run", "n"])
+            waiting.append(runs[runs > 0] >> np.uint64(1) & np.uint64((1 << slot_bits) - 1))
+            if sum(map(len, waiting)) > SLOTS_AT_ONCE:
+                yield packed(np.concatenate(waiting))
+                waiting = []
+        if sum(map(len, waiting)):
+            yield packed(np.concatenate(waiting))
     return scan
 
 
+def _met_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block of slots, a bit for every slot that more than one run fell in."""
+    size = 1 << BLOCK_BITS
+    for batch in batches:
+        for i in range(0, batch.num_rows, 500):
+            part = batch.slice(i, 500)
+            lists = [b"".join(p) for p in part.column("places").to_pylist()]
+            which = np.repeat(np.arange(len(lists)), [len(p) // 2 for p in lists])
+            slots = np.sort(which * size + np.frombuffer(b"".join(lists), "<u2"))
+            again = np.unique(slots[1:][slots[1:] == slots[:-1]])
+            bits = np.bincount(again >> 3, 1 << (again & 7), len(lists) * size // 8).astype(np.uint8)
+            ends = np.arange(len(lists) + 1, dtype=np.int32) * np.int32(size // 8)
+            yield pa.RecordBatch.from_arrays(
+                [part.column("block"), pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(bits)])], names=["block", "bits"]
+            )
+
+
+def repeated_runs(texts: DataFrame, run: int) -> bytes:
+    """A filter that all runs of `run` words pass which stand in `texts` more than once, and few others.
+
+    It has about a bit for each word, and 64 MB at most. Runs are counted by
+    slots, two bytes each; there are many more slots than runs, so few runs share one by chance.
+    """
+    n_bytes = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    filter_bits = min(max((n_bytes // 6).bit_length(), 20), 29)
+    slot_bits = min(max((n_bytes // 6).bit_length() + 3, filter_bits), 60)
+    blocks = texts.select("text").mapInArrow(_run_slots(run, slot_bits), "block long, places binary").groupBy("block").agg(F.collect_list("places").alias("places"))
+    twice = blocks.mapInArrow(_met_twice, "block long, bits binary")
+    rows = twice.groupBy(F.col("block").bitwiseAND((1 << filter_bits - BLOCK_BITS) - 1).alias("block")).agg(F.bitmap_or_agg("bits").alias("bits")).collect()
+    out, size = bytearray(1 << filter_bits - 3), 1 << BLOCK_BITS - 3
+    for row in rows:
+        out[row.block * size : (row.block + 1) * size] = row.bits
+    return bytes(out)
+
+
 def passes(runs: np.ndarray, known: bytes) -> np.ndarray:
     """Which runs pass the filter of those that stand in the corpus more than once."""
     bits = np.frombuffer(known, np.uint8)
@@ -308,16 +359,12 @@ def repeated_passages(
     where a word of one was changed so that other texts have its new runs.
     """
     size = passage - run + 1
-    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    classes = stored(
-        rows.where("text is not null").groupBy(F.md5(F.col("text").cast("binary")).alias("key")).agg(F.min("row").alias("node"), F.count("*").alias("copies"))
-    )
-    keyed = rows.select("row", "id", F.md5(F.col("text").cast("binary")).alias("key"))
-    members = stored(lookup_join(keyed, classes, "key").select("row", "id", "node"))
-    texts = rows.select("row", "text").join(classes.select(F.col("node").alias("row"), "copies"), "row")
-    runs = texts.select("row", "text").mapInArrow(_all_runs(run), "run long, n int").groupBy("run").agg(F.sum("n").alias("n")).where("n > 1")
-    slots = stored(runs.select(F.shiftrightunsigned("run", 1).bitwiseAND((1 << FILTER_BITS) - 1).alias("slot")))
-    known = docs.sparkSession.sparkContext.broadcast(bit_filter(slots, FILTER_BITS))
+    keyed = docs.select(F.col(id_col).alias("id"), F.md5(F.col(text_col).cast("binary")).alias("key"), F.col(text_col).alias("text"))
+    # Each text travels and is stored once, with the least id of its documents; all scans read that copy.
+    distinct = keyed.where("text is not null").groupBy("key").agg(F.first("text").alias("text"), F.min("id").alias("id"), F.count("*").alias("copies"))
+    texts = stored(distinct.withColumn("row", F.monotonically_increasing_id()))
+    members = stored(lookup_join(stored(keyed.drop("text")), texts.select("key", F.col("row").alias("node")), "key").select("id", "node"))
+    known = docs.sparkSession.sparkContext.broadcast(repeated_runs(texts, run))
     stretches = stored(texts.select("row", "text").mapInArrow(_stretches(size, run, known), "stretch long, row long, start long"))
     apart = (F.min("row") < F.max("row")) | (F.max("start") - F.min("start") >= passage)
     repeated = stretches.groupBy("stretch").agg(F.min("row").alias("of"), apart.alias("apart")).where("apart").select("stretch", "of")
@@ -348,7 +395,7 @@ def repeated_passages(
         .groupBy("row", "range").agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .groupBy("row").agg(F.sum(F.col("end") - F.col("start")).alias("n"), F.sort_array(F.collect_list(F.struct("start", "end"))).alias("passages"))
     )
-    origins = found.select("row", "of").distinct().join(rows.select(F.col("row").alias("of"), F.col("id").alias("of_id")), "of")
+    origins = found.select("row", "of").distinct().join(texts.select(F.col("row").alias("of"), F.col("id").alias("of_id")), "of")
     origins = origins.groupBy("row").agg(F.sort_array(F.collect_set("of_id")).alias("first_in"))
     of_texts = merged.join(origins, "row").withColumnRenamed("row", "node")
     return lookup_join(members, of_texts, "node").select(
