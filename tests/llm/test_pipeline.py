@@ -65,3 +65,24 @@ def test_stages(spark, corpus, scratch_dir):
     ids = corpus_pipeline.write_token_ids(spark, docs, folder)
     assert ids.count() == len(mixed)
     assert ids.agg(F.max(F.col("start") + F.col("n_tokens")), F.sum("n_tokens")).first()[:] in [(n, n) for n in [ids.agg(F.sum("n_tokens")).first()[0]]]
+
+
+# Names that the stages or their operators use for columns of their own.
+CLASHING = ["text_md5", "row_key", "row_alone", "toxicity", "row", "id", "of", "hash", "text_hash", "positions", "place", "size", "target", "taken", "order", "n", "c0", "TEXT_MD5_"]
+
+
+@pytest.mark.parametrize("number", range(len(corpus_pipeline.STAGES)))
+def test_stages_on_odd_tables(spark, corpus, number):
+    """Further columns of any name stay as they are, a very long text counts as a whole, and an empty table gives an empty table."""
+    folder, _ = corpus
+    stage = corpus_pipeline.STAGES[number][1]
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id is null or doc_id < 120 or doc_id >= 600")
+    long = spark.createDataFrame([(900, " ".join(prose(random.Random(10), 120_000)), "en", "s0", 7)], docs.schema)
+    odd = docs.union(long).withColumns({c: F.concat(F.lit(c), F.col("doc_id")) for c in CLASHING})
+    out = stage(spark, odd, folder)
+    rows = out.collect()
+    assert 900 in {r.doc_id for r in rows}
+    if number < len(corpus_pipeline.STAGES) - 1:
+        assert out.columns == odd.columns
+        assert all(r[c] == (None if r.doc_id is None else f"{c}{r.doc_id}") for r in rows for c in CLASHING)
+    assert stage(spark, odd.limit(0), folder).collect() == []
