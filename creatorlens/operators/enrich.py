@@ -42,7 +42,7 @@ def estimate_revenue(listening: DataFrame, creators: DataFrame, rates: Mapping[s
 
     The rate depends on whether the creator is enrolled; unknown creators get
     the non-enrolled rate. The creator lookup is a skew-safe left join: a
-    creator carrying a large share of listening rows joins by broadcast.
+    creator carrying a large share of listening rows is spread over tasks.
     """
     enrolled = one_per_creator(creators, "creator_id", "enrolled")
     rate = F.when(F.col("enrolled") == 1, F.lit(rates["enrolled"])).otherwise(F.lit(rates["other"]))
