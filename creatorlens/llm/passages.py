@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from creatorlens.llm.arrays import hash_runs, hash_words, mixed, pieces, seeds, split_words
-from creatorlens.llm.frames import stored
+from creatorlens.llm.frames import bit_filter, stored
 from creatorlens.operators.joins import lookup_join
 
 RUN_WORDS = 5
@@ -61,7 +61,11 @@ def least_in_windows(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def compact_windows(values: np.ndarray, size: int, reach: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Place, first and last value of every compact window that holds `size` values or more; ends are sought up to about `reach` values away."""
+    """Place, first and last value of every compact window that holds `size` values or more; ends are sought up to about `reach` values away.
+
+    Of equal values close together in one window, as where a word is said over and over, only the outer ones are kept: a range of `size` values
+    that holds one of them holds an outer one too.
+    """
     places = least_in_windows(values, size)
     first, last = places.copy(), places.copy()
     tables, width = [values], 1
@@ -77,7 +81,11 @@ def compact_windows(values: np.ndarray, size: int, reach: int | None = None) ->
         ok[ok] = table[last[ok] + 1] >= values[places[ok]]
         last = np.where(ok, last + width, last)
         width //= 2
-    return places, first, last
+    order = np.argsort(values[places], kind="stable")
+    at, value = places[order], values[places[order]]
+    joined = (value[1:] == value[:-1]) & (last[order[:-1]] >= at[1:]) & (at[1:] // size == at[:-1] // size)
+    outer = np.sort(order[~(np.append(False, joined) & np.append(joined, False))]) if len(order) else order
+    return places[outer], first[outer], last[outer]
 
 
 def runs_of(texts: pa.Array, run: int) -> tuple[np.ndarray, np.ndarray]:
@@ -191,6 +199,16 @@ def passes(runs: np.ndarray, known: bytes) -> np.ndarray:
     return (runs > 0) & ((bits[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1).astype(bool)
 
 
+def hash_stretches(runs: np.ndarray, size: int) -> np.ndarray:
+    """A hash of every stretch of `size` runs, from hashes of stretches that double in width."""
+    hashes, width = runs, 1
+    while width < size:
+        step = min(width, size - width)
+        hashes = mixed(hashes[: len(hashes) - step] * np.uint64(0xD6E8FEB86659FD93) + hashes[step:])
+        width += step
+    return hashes
+
+
 def _stretches(size: int, run: int, known):
     """A hash of every stretch of `size` runs that all pass the filter `known`."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,11 +217,7 @@ def _stretches(size: int, run: int, known):
             if len(runs) < size:
                 continue
             at = np.flatnonzero(stretch_sums(passes(runs, known.value), size) == size)
-            hashes, width = runs, 1
-            while width < size:  # hashes of stretches that double in width
-                step = min(width, size - width)
-                hashes = mixed(hashes[: len(hashes) - step] * np.uint64(0xD6E8FEB86659FD93) + hashes[step:])
-                width += step
+            hashes = hash_stretches(runs, size)
             text = np.searchsorted(begins, at, "right") - 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes[at].view(np.int64)), pa.array(batch.column("row").to_numpy()[text]), pa.array(at - begins[text])], names=["stretch", "row", "start"]
@@ -211,11 +225,30 @@ def _stretches(size: int, run: int, known):
     return scan
 
 
+def first_places(stretches: DataFrame) -> bytes:
+    """A filter that the first place of every stretch passes, and few others: 16 bits for each stretch, and 64 MB at most."""
+    first = stretches.groupBy("stretch").agg(F.min(F.struct("row", "start")).alias("one"))
+    bits = min(max(stretches.count().bit_length() + 3, 20), 29)
+    slot = F.col("stretch").bitwiseXOR(F.shiftright("one.row", 33) * 40503).bitwiseXOR(F.col("one.row")).bitwiseXOR(F.col("one.start") * 92821)
+    return bit_filter(first.select(slot.bitwiseAND((1 << bits) - 1).alias("slot")), bits)
+
+
+def may_be_first(stretches: np.ndarray, rows: np.ndarray, starts: np.ndarray, firsts: bytes) -> np.ndarray:
+    """Which of the stretches pass the filter made by `first_places`."""
+    bits = np.frombuffer(firsts, np.uint8)
+    slot = (stretches.view(np.int64) ^ (rows >> 33) * 40503 ^ rows ^ starts * 92821) & (8 * len(bits) - 1)
+    return ((bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1).astype(bool)
+
+
 WINDOW = "signature long, row long, place int, runs binary"
 
 
-def _windows(passage: int, run: int, threshold: float, known):
-    """The compact windows in which a passage can be repeated, as enough of its runs pass the filter `known`, with the runs around their place."""
+def _windows(passage: int, run: int, threshold: float, known, firsts):
+    """The compact windows in which a passage can be repeated, as enough of its runs pass the filter `known`, with the runs around their place.
+
+    Passages that stand in an earlier place word for word are left out, by the filter `firsts`: whatever is like them is like the first one.
+    So are those that differ from such a one only by runs at one end that stand nowhere else.
+    """
     size = passage - run + 1
     need = common_needed(size, threshold)
 
@@ -226,7 +259,16 @@ def _windows(passage: int, run: int, threshold: float, known):
                 continue
             ids = batch.column("row").to_numpy()
             shared = passes(runs, known.value)
-            starts = np.flatnonzero((stretch_sums(shared, size) >= need) & (stretch_sums(runs > 0, size) == size))
+            n_shared = stretch_sums(shared, size)
+            earlier = n_shared == size
+            at = np.flatnonzero(earlier)
+            text = np.searchsorted(begins, at, "right") - 1
+            earlier[at] = ~may_be_first(hash_stretches(runs, size)[at], ids[text], at - begins[text], firsts.value)
+            starts = np.flatnonzero((n_shared >= need) & (stretch_sums(runs > 0, size) == size))
+            order = np.arange(len(runs))
+            onward = np.minimum.accumulate(np.where(shared, order, len(runs))[::-1])[::-1][starts]  # where the first run in it stands that is shared
+            back = np.maximum.accumulate(np.where(shared, order, -1))[starts + size - 1] - size + 1
+            starts = starts[~earlier[np.minimum(onward, len(earlier) - 1)] & ~earlier[np.maximum(back, 0)]]
             if not len(starts):
                 continue
             marks = ((runs >> np.uint64(32)).astype(np.uint32) & ~np.uint32(3)) | (runs > 0) | (shared * SHARED)
@@ -370,18 +412,19 @@ def repeated_passages(
     repeated = stretches.groupBy("stretch").agg(F.min("row").alias("of"), apart.alias("apart")).where("apart").select("stretch", "of")
     exact = stretches.join(repeated, "stretch").select("row", "start", (F.col("start") + size).alias("end"), "of")
     near = [exact]
-    places = stored(texts.select("row", "text").mapInArrow(_windows(passage, run, threshold, known), WINDOW))
-    while not places.isEmpty():  # each time every group loses its first place, until none has two
-        first = places.groupBy("signature").agg(F.min(F.struct("row", "place", "runs")).alias("one"))
-        links = places.join(first, "signature").where((F.col("row") != F.col("one.row")) | (F.col("place") != F.col("one.place")))
+    firsts = docs.sparkSession.sparkContext.broadcast(first_places(stretches))
+    places = stored(texts.select("row", "text").mapInArrow(_windows(passage, run, threshold, known, firsts), WINDOW))
+    while not places.isEmpty():  # each time every group loses its first place, until none is left
+        least = places.groupBy("signature").agg(F.min(F.struct("row", "place")).alias("one"), F.count("*").alias("n")).where("n > 1")
+        # Both joins read one shuffle of the places, so that the runs travel once.
+        first = places.join(least, "signature").where("row = one.row and place = one.place").select("signature", F.col("row").alias("of"), F.col("place").alias("at"), F.col("runs").alias("others"))
+        links = places.join(first, "signature").where("row != of or place != at")
         compared = stored(
-            links.select("signature", "row", "place", "runs", F.col("one.row").alias("of"), F.col("one.place").alias("at"), F.col("one.runs").alias("others"))
+            links.select("signature", "row", "place", "runs", "of", "at", "others")
             .mapInArrow(_compare(passage, run, threshold), COMPARED)
         )
         near.append(compared.where("of is not null").select("row", "start", "end", "of"))
-        left = compared.where("of is null").select("signature", "row", "place", "runs")
-        groups = left.groupBy("signature").agg(F.count("*").alias("n")).where("n > 1").select("signature")
-        places = stored(left.join(groups, "signature", "left_semi"))
+        places = compared.where("of is null").select("signature", "row", "place", "runs")
     copied = (
         texts.where("copies > 1").select("row", "text").mapInArrow(_n_words, "row long, n long").where(F.col("n") >= passage)
         .select("row", F.lit(0).cast("long").alias("start"), (F.col("n") - run + 1).alias("end"), F.col("row").alias("of"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 
 import numpy as np
@@ -11,14 +12,14 @@ from creatorlens.llm.passages import compact_windows, in_same_row, repeated_pass
 
 def test_compact_windows_cover_every_range():
     rng = np.random.default_rng(3)
-    for n in (0, 3, 4, 5, 40, 77):
-        values = rng.permutation(n).astype(np.uint64)
+    for n, equal in itertools.product((0, 3, 4, 5, 40, 77), (1, 5, 100)):
+        values = (rng.permutation(n) // equal).astype(np.uint64)
         places, first, last = compact_windows(values, 4)
         for i in range(n):
             for j in range(i + 3, n):
-                least = i + int(np.argmin(values[i : j + 1]))
-                found = places == least
-                assert found.sum() == 1 and first[found][0] <= i and last[found][0] >= j
+                found = (places >= i) & (places <= j) & (values[places] == values[i : j + 1].min())
+                assert found.any() and (first[found] <= i).all() and (last[found] >= j).all()
+    assert len(compact_windows(np.ones(400, np.uint64), 40)[0]) == 20
 
 
 def test_planted_passages(spark):
