@@ -23,6 +23,7 @@ from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -375,6 +376,23 @@ def _compare(passage: int, run: int, threshold: float):
     return scan
 
 
+def may_have_copies(keyed: DataFrame):
+    """A function of a text's hexadecimal `key` that is true for all keys that `keyed` has more than once, and for few others.
+
+    It looks up a filter of 32 MB at most.
+    """
+    bits = min(max(keyed.count().bit_length() + 5, 20), 28)
+    digits = F.conv(F.substring("key", 1, 7), 16, 10).cast("long").bitwiseAND((1 << bits) - 1)
+    again = keyed.groupBy(digits.alias("slot")).agg(F.count("*").alias("n")).where("n > 1").select("slot")
+    known = keyed.sparkSession.sparkContext.broadcast(bit_filter(again, bits))
+
+    @F.pandas_udf("boolean")
+    def copied(key: pd.Series) -> pd.Series:
+        slot = np.array([int(k[:7], 16) for k in key], np.int64) & ((1 << bits) - 1)
+        return pd.Series((np.frombuffer(known.value, np.uint8)[slot >> 3] >> (slot & 7).astype(np.uint8) & 1).astype(bool))
+    return copied
+
+
 def _n_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in pieces(batches, "text"):
         yield pa.RecordBatch.from_arrays([batch.column("row"), pa.array(np.diff(split_words(pc.utf8_lower(batch.column("text"))).first), pa.int64())], names=["row", "n"])
@@ -402,8 +420,11 @@ def repeated_passages(
     """
     size = passage - run + 1
     keyed = docs.select(F.col(id_col).alias("id"), F.md5(F.col(text_col).cast("binary")).alias("key"), F.col(text_col).alias("text"))
-    # Each text travels and is stored once, with the least id of its documents; all scans read that copy.
-    distinct = keyed.where("text is not null").groupBy("key").agg(F.first("text").alias("text"), F.min("id").alias("id"), F.count("*").alias("copies"))
+    # Each text is stored once, with the least id of its documents; all scans read that copy. Only texts that may have copies travel for it.
+    present = keyed.where("text is not null").withColumn("copied", may_have_copies(keyed.where("text is not null"))("key"))
+    alone = present.where("not copied").select("key", "text", "id", F.lit(1).cast("long").alias("copies"))
+    grouped = present.where("copied").groupBy("key").agg(F.first("text").alias("text"), F.min("id").alias("id"), F.count("*").alias("copies"))
+    distinct = alone.union(grouped)
     texts = stored(distinct.withColumn("row", F.monotonically_increasing_id()))
     members = stored(lookup_join(stored(keyed.drop("text")), texts.select("key", F.col("row").alias("node")), "key").select("id", "node"))
     known = docs.sparkSession.sparkContext.broadcast(repeated_runs(texts, run))
