@@ -59,22 +59,41 @@ def position(share: Column, slope: Column) -> Column:
     return F.when(share <= 0, 0.0).otherwise(F.least(F.lit(1.0), 2 * share / (level + root)))
 
 
+def merged(taken: DataFrame) -> DataFrame:
+    """Merge the sources' streams by position: for each `row` that is read, `places`, its places in the order of training.
+
+    Positions fill the span from 0 to 1 with at most twice the mean density, so
+    equal slices of it are ranked one by one, each after all earlier ones.
+    """
+    slices = max(1, taken.count() // GROUP_ROWS)
+    reads = taken.select("row", "begins", "doc_id", "source", F.posexplode("positions").alias("pass", "position"))
+    reads = reads.withColumn("slice", F.least(F.floor(F.col("position") * slices), F.lit(slices - 1)))
+    earlier = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = reads.groupBy("slice").agg(F.count("*").alias("n")).select("slice", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    rank = F.row_number().over(Window.partitionBy("slice").orderBy("position", "doc_id", "source", "begins", "pass"))
+    return (
+        reads.withColumn("rank", rank).join(before, "slice")
+        .groupBy("row").agg(F.sort_array(F.collect_list(F.col("before") + F.col("rank") - 1)).alias("places"))
+    )
+
+
 def mix(
     docs: DataFrame, weights: DataFrame, total_share: float = 1.5, most: float = 2.0,
     id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """What the mix takes from each document, and when.
+    """What the mix takes from each document, and when and in which place.
 
     `weights` has one row per source: `source` (NULL for documents without
     one), `weight` above 0, and `slope` from -1 to 1: the source's rate starts at
     1 - slope times its mean and ends at 1 + slope times it.
 
     Returns one row per row of `docs`: `id_col` as `doc_id`, `source`, `size`,
-    `source_size`, `target`, `taken` and `positions`. `taken` is the number of
+    `source_size`, `target`, `taken`, `positions` and `places`. `taken` is the number of
     words the mix takes, repeats counted: each source's stream stops at the word
     at which its target is met, so its taken words add up to the target, rounded.
     `positions` has one training position for each pass in which the document
-    is read. NULL and empty texts have size 0 and are never taken, as are
+    is read, and `places` its place at each of them among all documents read,
+    counted from 0: the streams of all sources merged by position. NULL and empty texts have size 0 and are never taken, as are
     documents of a source without a weight, whose target is NULL. Repeated
     rows count as documents of their own. Other columns are left out, but for
     those in `keep`.
@@ -85,7 +104,7 @@ def mix(
     """
     sized = reusable(docs.select(
         F.col(id_col).alias("doc_id"), F.col(source_col).alias("source"), n_words(F.col(text_col)).alias("size"),
-        F.xxhash64(F.col(id_col).cast("string"), F.col(text_col)).alias("order"), *keep,
+        F.xxhash64(F.col(id_col).cast("string"), F.col(text_col)).alias("order"), F.monotonically_increasing_id().alias("row"), *keep,
     ))
     key = [F.col("source").isNull().alias("unnamed"), F.coalesce(F.col("source"), F.lit("")).alias("name")]
     by_source = ["unnamed", "name"]
@@ -108,15 +127,19 @@ def mix(
     goal = F.round("target").cast("long")
     read = lambda n: F.greatest(F.lit(0), F.least(F.col("size"), goal - n * F.col("source_size") - F.col("begins")))
     passes = F.expr(f"sequence(0, {max(1, int(-(-most // 1))) - 1})")
-    return (
+    taken = reusable(
         placed.join(totals, "group").withColumn("begins", begins)
         .withColumn("passes", F.filter(passes, lambda n: read(n) > 0))
         .select(
-            "doc_id", "source", "size", "source_size", "target",
+            "row", "begins", "doc_id", "source", "size", "source_size", "target",
             F.coalesce(F.aggregate("passes", F.lit(0).cast("long"), lambda total, n: total + read(n)), F.lit(0)).alias("taken"),
             F.transform("passes", lambda n: position((n * F.col("source_size") + F.col("begins")) / F.col("target"), F.col("slope"))).alias("positions"), *keep,
         )
     )
+    return (
+        taken.join(merged(taken), "row", "left").withColumn("places", F.coalesce("places", F.array().cast("array<long>")))
+        .select("doc_id", "source", "size", "source_size", "target", "taken", "positions", "places", *keep)
+    )
 
 
 def mixed_documents(docs: DataFrame, weights: DataFrame, total_share: float = 1.5, most: float = 2.0) -> DataFrame:
@@ -126,17 +149,17 @@ def mixed_documents(docs: DataFrame, weights: DataFrame, total_share: float = 1.
     source's stream counts if at least half of it is taken. Rows equal in
     `doc_id`, `source` and text are taken alike.
     """
-    text_hash, positions = unused("text_hash", docs), unused("positions", docs)
+    text_hash, places = unused("text_hash", docs), unused("places", docs)
     place = unused("place", docs)
     taken = mix(docs.withColumn(text_hash, F.xxhash64("text")), weights, total_share, most, keep=(text_hash,))
     taken = (
         taken.where("taken > 0").groupBy(F.col("doc_id").alias("id"), F.col("source").alias("of"), F.col(text_hash).alias("hash"))
-        .agg(F.max("positions").alias("all"), F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies"))
-        .select("id", "of", "hash", F.slice("all", 1, F.least("copies", F.size("all"))).alias(positions))
+        .agg(F.max("places").alias("all"), F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies"))
+        .select("id", "of", "hash", F.slice("all", 1, F.least("copies", F.size("all"))).alias(places))
     )
     same = F.col("doc_id").eqNullSafe(taken.id) & F.col("source").eqNullSafe(taken.of) & (F.xxhash64("text") == taken.hash)
     return (
-        docs.join(taken, same).select(*[docs[c] for c in docs.columns], F.explode(positions).alias(place))
+        docs.join(taken, same).select(*[docs[c] for c in docs.columns], F.explode(places).alias(place))
         .orderBy(place, "doc_id").drop(place)
     )
 

@@ -48,9 +48,9 @@ SOURCE_CYCLE = [(3, 0.0), (1, 0.5), (2, -0.25)]
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words that a mix of 150% of the corpus takes from each document, and its positions in training."""
+    """Words that a mix of 150% of the corpus takes from each document, and its positions and places in training."""
     docs = table(spark, data_dir, "documents")
-    return mix(docs, cycled_weights(docs, SOURCE_CYCLE)).select("doc_id", "size", "source_size", "target", "taken", "source", "positions")
+    return mix(docs, cycled_weights(docs, SOURCE_CYCLE)).select("doc_id", "size", "source_size", "target", "taken", "source", "positions", "places")
 
 
 def tokenizer_file(name: str) -> str:

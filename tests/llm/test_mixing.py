@@ -50,10 +50,19 @@ def test_targets_are_met(spark, seed):
         assert all(0 <= p <= 1 for p in r.positions) and (len(r.positions) > 0) == (r.taken > 0)
         taken[r.source] += r.taken
     assert all(abs(taken[s] - expected[s]) <= 0.51 for s in sizes)
+    order = sorted((place, position) for r in found for place, position in zip(r.places, r.positions, strict=True))
+    assert [place for place, _ in order] == list(range(len(order))) and [p for _, p in order] == sorted(p for _, p in order)
     again = mix(docs.repartition(7), cycled_weights(docs, CYCLE)).collect()
     assert sorted(map(str, again)) == sorted(map(str, found))
 
 
+def test_sources_are_merged_over_many_slices(spark, monkeypatch):
+    monkeypatch.setattr("creatorlens.llm.mixing.GROUP_ROWS", 9)
+    docs = spark.createDataFrame(rows(3), SCHEMA)
+    reads = [(place, p) for r in mix(docs, cycled_weights(docs, CYCLE)).collect() for place, p in zip(r.places, r.positions, strict=True)]
+    assert [place for place, _ in sorted(reads)] == list(range(len(reads))) and sorted(reads) == sorted(reads, key=lambda r: (r[1], r[0]))
+
+
 def test_slope_moves_a_source(spark):
     docs = spark.createDataFrame([(i, "one two", s, "") for i in range(200) for s in ("early", "late")], SCHEMA)
     weights = spark.createDataFrame([("early", 1, -1.0), ("late", 1, 1.0)], "source string, weight int, slope double")
