@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creatorlens.llm.frames import stored
+from creatorlens.plans.lineage import stored
 
 
 def components(links: DataFrame) -> DataFrame:

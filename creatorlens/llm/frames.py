@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,17 +25,3 @@ def bit_filter(slots: DataFrame, bits: int = 24) -> bytes:
     for row in rows:
         out[row.block * 4096 : row.block * 4096 + 4096] = row.bits
     return bytes(out)
-
-
-def stored(df: DataFrame) -> DataFrame:
-    """`df` written to a new folder beside the session's checkpoints and read back.
-
-    Unlike a checkpoint, the result carries nothing of the plan that made it.
-    In a loop, the conditions that the optimizer derives from earlier rounds
-    would otherwise pile up on the driver.
-    """
-    conf = df.sparkSession.conf
-    folder = (conf.get("spark.checkpoint.dir", None) or conf.get("spark.sql.warehouse.dir")).rstrip("/")
-    path = f"{folder}/stored-{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from creatorlens.llm.arrays import hash_runs, hash_words, mixed, pieces, seeds, split_words
-from creatorlens.llm.frames import bit_filter, stored
+from creatorlens.llm.frames import bit_filter
+from creatorlens.plans.lineage import stored
 from creatorlens.operators.joins import lookup_join
 
 RUN_WORDS = 5

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from creatorlens.llm.decontamination import contamination
 from creatorlens.llm.filter_audit import interactions, repeats_earlier, text_profile
-from creatorlens.llm.frames import stored
 from creatorlens.llm.license_scan import notices, scan_licenses
 from creatorlens.llm.license_texts import headed, standard_texts
 from creatorlens.llm.mixing import cycled_weights, mix
@@ -22,6 +21,7 @@ from creatorlens.llm.toxicity import Model, train_on, with_toxicity
 from creatorlens.llm.url_rules import judge_urls
 from creatorlens.llm.vector_clusters import cluster_vectors, drawn_vectors, whole_numbers, with_inertia
 from creatorlens.llm.vector_join import similar_vectors
+from creatorlens.plans.lineage import stored
 from creatorlens.sources.sinks import run_folder
 
 

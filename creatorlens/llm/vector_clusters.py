@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creatorlens.llm.frames import stored, unused
+from creatorlens.llm.frames import unused
+from creatorlens.plans.lineage import stored
 
 PIVOTS = 8
 #: Components below this keep squared distances of up to 1,024 components within 64 bits.

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from creatorlens.llm.arrays import whole_groups
 from creatorlens.llm.components import components
-from creatorlens.llm.frames import stored
+from creatorlens.plans.lineage import stored
 from creatorlens.llm.ngram_join import spread
 
 AXES = 6

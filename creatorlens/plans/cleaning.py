@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creatorlens.operators.quality import ACCEPTED_ARMS, ACCEPTED_EVENTS, ACCEPTED_TIERS
-from creatorlens.plans.lineage import reusable
+from creatorlens.plans.lineage import stored
 from creatorlens.sources.sinks import write_table
 
 NULL_KEY, UNACCEPTED, MISSING_PARENT, REPEATED = RULES = ("null_key", "unaccepted_value", "missing_parent", "repeated")
@@ -43,7 +43,7 @@ def warehouse_rules(categories: Sequence[str]) -> dict[str, TableRules]:
 
 
 def judge(rows: DataFrame, rules: TableRules, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """`rows` with `rule`, the first rule that a row breaks, NULL for those to keep.
+    """`rows` with `rule`, the first rule that a row breaks, NULL for those to keep, and `_copies`, how many such rows there are.
 
     `parents` has for each column in `rules.parents` a frame whose only column
     holds the keys that remain, each once. NULL passes all rules but that of the key.
@@ -58,14 +58,29 @@ def judge(rows: DataFrame, rules: TableRules, parents: Mapping[str, DataFrame])
         found = found.join(keys.select(F.col(keys.columns[0]).alias(f"_parent{i}")), F.col(column) == F.col(f"_parent{i}"), "left")
         broken = broken.when(F.col(column).isNotNull() & F.col(f"_parent{i}").isNull(), MISSING_PARENT)
         known.append(f"_parent{i}")
-    # Numbered and stored, so that of equal rows the same one stays wherever the rows are read.
-    judged = reusable(found.withColumn("rule", broken).drop(*known).withColumn("_row", F.monotonically_increasing_id()))
-    same = [rules.key] if rules.key else rows.columns
-    firsts = judged.where("rule is null").groupBy(*same).agg(F.min("_row").alias("_first")).select("_first")
+    found = found.withColumn("rule", broken).drop(*known)
+    if not rules.key:
+        # One of equal rows stays, so counting them is enough to tell them apart.
+        counted = found.groupBy(*rows.columns, "rule").agg(F.count("*").alias("_n"))
+        first = F.struct(F.col("rule"), F.when(F.col("rule").isNull(), 1).otherwise(F.col("_n")).alias("_copies"))
+        others = F.struct(F.lit(REPEATED).alias("rule"), (F.col("_n") - 1).alias("_copies"))
+        parts = F.when(F.col("rule").isNull() & (F.col("_n") > 1), F.array(first, others)).otherwise(F.array(first))
+        return counted.select(*rows.columns, F.inline(parts))
+    # Numbered and stored, so that of rows with the same key the same one stays wherever they are read.
+    judged = stored(found.withColumn("_row", F.monotonically_increasing_id()))
+    firsts = judged.where("rule is null").groupBy(rules.key).agg(F.min("_row").alias("_first")).select("_first")
     # Joined by row and not by value, so that many equal rows don't meet in one task.
     return judged.join(firsts, F.col("_row") == F.col("_first"), "left").withColumn(
         "rule", F.coalesce("rule", F.when(F.col("_first").isNull(), REPEATED))
-    ).drop("_row", "_first")
+    ).drop("_row", "_first").withColumn("_copies", F.lit(1).cast("long"))
+
+
+def repeated(counted: DataFrame) -> DataFrame:
+    """Each row as often as its `_copies` say, made in blocks so that no array holds them all."""
+    block = 10_000
+    blocks = counted.withColumn("_block", F.explode(F.sequence(F.lit(0), F.floor((F.col("_copies") - 1) / block))))
+    left = F.least(F.lit(block), F.col("_copies") - F.col("_block") * block)
+    return blocks.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), left))).drop("_copies", "_block", "_copy")
 
 
 def clean_warehouse(spark: SparkSession, raw: Mapping[str, DataFrame], categories: DataFrame, out: str) -> DataFrame:
@@ -81,8 +96,9 @@ def clean_warehouse(spark: SparkSession, raw: Mapping[str, DataFrame], categorie
     all_rules = warehouse_rules(accepted)
     for name, rules in all_rules.items():
         parents = {column: kept[parent].select(all_rules[parent].key) for column, parent in rules.parents.items()}
-        judged = reusable(judge(raw[name], rules, parents))
-        kept[name] = write_table(judged.where("rule is null").drop("rule"), f"{out}/{name}.parquet")
-        write_table(judged.where("rule is not null"), f"{out}/quarantine/{name}")
-        counts.append((name, *judged.agg(F.count("*"), F.count_if(F.col("rule").isNull()), *[F.count_if(F.col("rule") == r) for r in RULES]).first()))
+        judged = stored(judge(raw[name], rules, parents))
+        kept[name] = write_table(judged.where("rule is null").drop("rule", "_copies"), f"{out}/{name}.parquet")
+        write_table(repeated(judged.where("rule is not null")), f"{out}/quarantine/{name}")
+        n_rows = lambda condition: F.coalesce(F.sum(F.when(condition, F.col("_copies"))), F.lit(0))
+        counts.append((name, *judged.agg(n_rows(F.lit(True)), n_rows(F.col("rule").isNull()), *[n_rows(F.col("rule") == r) for r in RULES]).first()))
     return spark.createDataFrame(counts, "table_name string, n_rows long, n_kept long, " + ", ".join(f"n_{r} long" for r in RULES))

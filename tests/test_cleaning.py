@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from creatorlens.plans.cleaning import clean_warehouse
+from creatorlens.plans.cleaning import TableRules, clean_warehouse, judge, repeated
 from creatorlens.plans.warehouse import build_warehouse, quality_report, staged
 from creatorlens.sources.schemas import RAW_SCHEMAS
 from tests.fixture_tables import T0
@@ -47,6 +48,13 @@ def test_rows_go_where_their_first_fault_sends_them(spark, raw, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/warehouse/build_status").where("not published").collect() == []
 
 
+def test_many_copies_take_one_stored_row(spark):
+    rows = spark.range(25_000).select(F.lit(1).alias("n"), F.lit(None).cast("string").alias("note"))
+    judged = judge(rows, TableRules(), {})
+    assert sorted((r.rule or "", r["_copies"]) for r in judged.collect()) == [("", 1), ("repeated", 24_999)]
+    assert repeated(judged).groupBy("n", "note", "rule").count().orderBy("count").collect() == [(1, None, None, 1), (1, None, "repeated", 24_999)]
+
+
 def test_empty_tables(spark, raw, scratch_dir):
     report = clean_warehouse(spark, {n: df.limit(0) for n, df in raw.items()}, spark.createDataFrame([], "category string"), scratch_dir)
     assert [tuple(r)[1:] for r in report.collect()] == [(0,) * 6] * 6
