@@ -16,6 +16,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 64
+PARTITION_ROWS = 2_000_000
+
+
+def dealt(df: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Deal the `n_rows` rows of `df` by `keys` into partitions of about 2 million rows, before they are grouped.
+
+    Where most keys are distinct, summing up before the shuffle saves
+    nothing, and a task has to hold the groups of a whole split of a file.
+    Dealt rows are grouped where they are, a bounded number in each task.
+    """
+    at_least = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(max(at_least, -(-n_rows // PARTITION_ROWS)), *keys)
 
 
 def hot_keys(facts: DataFrame, key: str, hot_share: float = 0.001) -> list:
