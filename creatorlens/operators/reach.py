@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from creatorlens.operators.joins import lookup_join
+from creatorlens.operators.joins import dealt, lookup_join
 from creatorlens.operators.staging import one_per_creator
 
 REACH_DAYS = {"listeners": 1, "listeners_7d": 7, "listeners_28d": 28}
@@ -26,12 +26,18 @@ def listener_reach(plays: DataFrame, listening: DataFrame, creators: DataFrame)
         F.struct(F.lit(False).alias("is_total"), F.col("tier")), F.struct(F.lit(True).alias("is_total"), F.lit(None).cast("string").alias("tier")),
     )).alias("of")
 
-    played = plays.groupBy(day, "creator_id", "listener_id").agg(F.sum("plays").alias("plays"))
-    played = lookup_join(played, tiers, "creator_id").groupBy("ds", "tier", "listener_id").agg(F.sum("plays").alias("plays"))
-    played = played.select("ds", "listener_id", "plays", groups).groupBy("of", "ds", "listener_id").agg(F.sum("plays").alias("plays"))
-    heard = listening.groupBy(day, "creator_id").agg(F.sum("listens").alias("listens")).join(tiers, "creator_id", "left")
-
-    again = F.lead("ds").over(Window.partitionBy("of", "listener_id").orderBy("ds"))
+    n_plays = plays.count()
+    played = dealt(plays.select(day, "creator_id", "listener_id", "plays"), n_plays, "ds", "creator_id", "listener_id")
+    played = lookup_join(played.groupBy("ds", "creator_id", "listener_id").agg(F.sum("plays").alias("plays")), tiers, "creator_id")
+    # Plays without a listener are spread, so that they don't meet in one task.
+    anyone = F.when(F.col("listener_id").isNull(), F.pmod(F.xxhash64("ds", "creator_id"), F.lit(1024))).alias("anyone")
+    listener = ("of", "listener_id", "anyone")
+    played = dealt(played.select("ds", "listener_id", "plays", anyone, groups), 2 * n_plays, *listener)
+    played = played.groupBy(*listener, "ds").agg(F.sum("plays").alias("plays"))
+    heard = dealt(listening.select(day, "creator_id", "listens"), listening.count(), "ds", "creator_id")
+    heard = heard.groupBy("ds", "creator_id").agg(F.sum("listens").alias("listens")).join(tiers, "creator_id", "left")
+
+    again = F.lead("ds").over(Window.partitionBy(*listener).orderBy("ds"))
     days = played.where("listener_id is not null").select("of", "ds", again.alias("again"))
     changes = F.array(
         F.struct(F.col("ds"), *[F.lit(1).alias(c) for c in REACH_DAYS]),
