@@ -73,7 +73,7 @@ class SpanTable:
     """Distinct spans, numbered from 0 in the order of their arrival."""
 
     def __init__(self) -> None:
-        self.slots = np.full(1 << 12, -1, np.int64)
+        self.slots = np.full(1 << 12, -1, np.int32)
         self.lanes, self.first, self.hashes = Growing(np.uint64), Growing(np.int64), Growing(np.uint64)
 
     def __len__(self) -> int:
@@ -127,7 +127,7 @@ class SpanTable:
         """Keep half of the slots free."""
         if 2 * (len(self) + more) <= len(self.slots):
             return
-        self.slots = np.full(1 << int(2 * (len(self) + more)).bit_length(), -1, np.int64)
+        self.slots = np.full(1 << int(2 * (len(self) + more)).bit_length(), -1, np.int32)
         left, slot = np.arange(len(self)), self._slot(self.hashes.values)
         while len(left):
             free = left[self.slots[slot[left]] < 0]

@@ -9,7 +9,7 @@ import pyarrow as pa
 
 from creatorlens.llm.span_table import Growing, SpanTable, run_positions, spans
 
-TABLE_BYTES = 64 << 20
+TABLE_BYTES = 96 << 20
 
 
 def flat_ids(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -26,7 +26,7 @@ class WordIds:
         self.clear()
 
     def clear(self) -> None:
-        self.words, self.ids, self.begins, self.counts = SpanTable(), Growing(np.uint32), Growing(np.int64), Growing(np.int64)
+        self.words, self.ids, self.begins, self.counts = SpanTable(), Growing(np.uint32), Growing(np.int32), Growing(np.int32)
 
     def lookup(self, data: np.ndarray, bounds: np.ndarray, encode: Callable) -> tuple[np.ndarray, np.ndarray]:
         """Ids of the words between neighbouring bounds of UTF-8 bytes one after the other, and where each word's begin.
