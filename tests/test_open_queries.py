@@ -102,6 +102,13 @@ def test_newton_logistic_matches_numpy(spark):
     np.testing.assert_allclose(probs, 1 / (1 + np.exp(-(np.column_stack([x, np.ones(500)]) @ want))), rtol=1e-6)
 
 
+def test_newton_passes_read_only_features_and_label(spark):
+    rows = spark.createDataFrame([([0.0], 0), ([1.0], 1), ([1.0], 0), ([0.0], 0)], "f array<double>, y int")
+    fit = L.fit_logistic(rows.withColumn("other", F.raise_error(F.lit("was read")).cast("string")), "f", "y")
+    want = _numpy_logistic(np.array([[0.0], [1.0], [1.0], [0.0]]), np.array([0.0, 1.0, 0.0, 0.0]))
+    np.testing.assert_allclose(np.r_[fit.coefficients, fit.intercept], want, rtol=1e-6)
+
+
 def test_roc_auc_counts_ties_half(spark):
     df = spark.createDataFrame([(1, 0.8), (0, 0.8), (1, 0.9), (0, 0.1)], "y int, s double")
     assert M.roc_auc(df, "y", "s") == pytest.approx(0.875)
