@@ -40,7 +40,10 @@ PASSAGE_WORDS = 50
 HASHES = 4
 ROWS_AT_ONCE = 20_000
 BLOCK_BITS = 15
+RANGE_BITS = 12
+FAR = 65_535
 SLOTS_AT_ONCE = 4_000_000
+BLOCK_PLACES = 256  # a power of 2
 SHARED = np.uint32(2)  # the bit of a run's 32-bit hash that says whether the run stands in the corpus more than once
 
 
@@ -118,13 +121,17 @@ def common_needed(size: int, threshold: float) -> int:
     return int(np.ceil(2 * size * threshold / (1 + threshold) - 1e-9))
 
 
-def around(marks: np.ndarray, places: np.ndarray, first: np.ndarray, last: np.ndarray, reach: int) -> np.ndarray:
-    """For each place, the marks up to `reach` before and after it; zeros before `first` and after `last`."""
-    padded = np.zeros(len(marks) + 2 * reach, np.uint32)
-    padded[reach : reach + len(marks)] = marks
-    near = np.lib.stride_tricks.sliding_window_view(padded, 2 * reach + 1)[places]
+def around(held: pa.Array, begins: np.ndarray, which: np.ndarray, places: np.ndarray, low: np.ndarray, high: np.ndarray, reach: int) -> np.ndarray:
+    """For each place, the runs up to `reach` before and after it; zeros before `low` and after `high`, both counted from the place.
+
+    The runs are those of `held[which]`, which begin at `begins[which]` in their text.
+    """
+    sizes = pc.binary_length(held).to_numpy(zero_copy_only=False).astype(np.int64) // 4
+    runs = np.frombuffer(b"".join(held.to_pylist()), np.uint32)
     offsets = np.arange(-reach, reach + 1)
-    near *= (offsets >= (first - places)[:, None]) & (offsets <= (last - places)[:, None])
+    at = (np.cumsum(sizes) - sizes - begins)[which] + places
+    near = runs[np.clip(at[:, None] + offsets, 0, len(runs) - 1)]
+    near *= (offsets >= low[:, None]) & (offsets <= high[:, None])
     return near
 
 
@@ -134,17 +141,24 @@ def binaries(rows: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(rows))])
 
 
-def _run_slots(run: int, slot_bits: int):
-    """Where all runs fall among 2^`slot_bits` slots: for each block of slots the places in it, those of more than two runs twice."""
+def _run_slots(run: int, slot_bits: int, range_bits: int):
+    """Where all runs fall among 2^`slot_bits` slots: the slots in each of 2^`range_bits` ranges, those of more than two runs twice.
+
+    Slots are given by their distance from the one before, two bytes each. `FAR` stands for a step of that many slots to no run.
+    """
     def packed(slots: np.ndarray) -> pa.RecordBatch:
         slots = np.sort(slots)
-        slots = slots[np.append([True, True], slots[2:] != slots[:-2])[: len(slots)]]
-        block = slots >> np.uint64(BLOCK_BITS)
-        begins = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
-        places = (slots & np.uint64((1 << BLOCK_BITS) - 1)).astype("<u2")
-        ends = np.append(begins, len(slots)).astype(np.int32) * np.int32(2)
-        values = pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(ends), pa.py_buffer(places)])
-        return pa.RecordBatch.from_arrays([pa.array(block[begins].astype(np.int64)), values], names=["block", "places"])
+        slots = slots[np.append([True, True], slots[2:] != slots[:-2])[: len(slots)]].astype(np.int64)
+        part = slots >> (slot_bits - range_bits)
+        begins = np.flatnonzero(np.diff(part, prepend=-1))
+        steps = np.diff(slots, prepend=0)
+        steps[begins] = slots[begins] & ((1 << slot_bits - range_bits) - 1)
+        at = np.cumsum(steps // FAR + 1)  # one more than where each slot's own step stands
+        values = np.full(at[-1], FAR, "<u2")
+        values[at - 1] = steps % FAR
+        ends = np.append(np.append(0, at)[begins], at[-1]).astype(np.int32) * np.int32(2)
+        steps = pa.Array.from_buffers(pa.binary(), len(begins), [None, pa.py_buffer(ends), pa.py_buffer(values)])
+        return pa.RecordBatch.from_arrays([pa.array(part[begins]), steps], names=["part", "steps"])
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[np.ndarray] = []
@@ -159,21 +173,24 @@ def _run_slots(run: int, slot_bits: int):
     return scan
 
 
-def _met_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each block of slots, a bit for every slot that more than one run fell in."""
-    size = 1 << BLOCK_BITS
-    for batch in batches:
-        for i in range(0, batch.num_rows, 500):
-            part = batch.slice(i, 500)
-            lists = [b"".join(p) for p in part.column("places").to_pylist()]
-            which = np.repeat(np.arange(len(lists)), [len(p) // 2 for p in lists])
-            slots = np.sort(which * size + np.frombuffer(b"".join(lists), "<u2"))
-            again = np.unique(slots[1:][slots[1:] == slots[:-1]])
-            bits = np.bincount(again >> 3, 1 << (again & 7), len(lists) * size // 8).astype(np.uint8)
-            ends = np.arange(len(lists) + 1, dtype=np.int32) * np.int32(size // 8)
-            yield pa.RecordBatch.from_arrays(
-                [part.column("block"), pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(bits)])], names=["block", "bits"]
-            )
+def _met_twice(width_bits: int):
+    """For each block of slots, a bit for every slot that more than one run fell in. Ranges have 2^`width_bits` slots."""
+    blocks = 1 << width_bits - BLOCK_BITS
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                lists = batch.column("steps")[i].as_py()
+                steps = np.frombuffer(b"".join(lists), "<u2")
+                slots = np.append(0, np.cumsum(steps, dtype=np.int64))
+                sizes = np.array([len(p) // 2 for p in lists])
+                slots = np.sort((slots[1:] - np.repeat(slots[np.cumsum(sizes) - sizes], sizes))[steps != FAR])
+                again = np.unique(slots[1:][slots[1:] == slots[:-1]])
+                bits = np.bincount(again >> 3, 1 << (again & 7), blocks << BLOCK_BITS - 3).astype(np.uint8).reshape(blocks, -1)
+                some = np.flatnonzero(bits.any(axis=1))
+                held = pa.array([bits[j].tobytes() for j in some], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array(batch.column("part")[i].as_py() * blocks + some), held], names=["block", "bits"])
+    return scan
 
 
 def repeated_runs(texts: DataFrame, run: int) -> bytes:
@@ -185,8 +202,9 @@ def repeated_runs(texts: DataFrame, run: int) -> bytes:
     n_bytes = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     filter_bits = min(max((n_bytes // 6).bit_length(), 20), 29)
     slot_bits = min(max((n_bytes // 6).bit_length() + 3, filter_bits), 60)
-    blocks = texts.select("text").mapInArrow(_run_slots(run, slot_bits), "block long, places binary").groupBy("block").agg(F.collect_list("places").alias("places"))
-    twice = blocks.mapInArrow(_met_twice, "block long, bits binary")
+    range_bits = min(RANGE_BITS, slot_bits - BLOCK_BITS)  # as many ranges for any number of texts, so that rows grow as the texts do
+    ranges = texts.select("text").mapInArrow(_run_slots(run, slot_bits, range_bits), "part long, steps binary").groupBy("part").agg(F.collect_list("steps").alias("steps"))
+    twice = ranges.mapInArrow(_met_twice(slot_bits - range_bits), "block long, bits binary")
     rows = twice.groupBy(F.col("block").bitwiseAND((1 << filter_bits - BLOCK_BITS) - 1).alias("block")).agg(F.bitmap_or_agg("bits").alias("bits")).collect()
     out, size = bytearray(1 << filter_bits - 3), 1 << BLOCK_BITS - 3
     for row in rows:
@@ -212,47 +230,99 @@ def hash_stretches(runs: np.ndarray, size: int) -> np.ndarray:
 
 
 def _stretches(size: int, run: int, known):
-    """A hash of every stretch of `size` runs that all pass the filter `known`."""
+    """A hash of every stretch of `size` runs that all pass the filter `known`.
+
+    Neighbouring stretches stay together in one row as long as the least hash of
+    the shorter stretches in them, their anchor, is at the same place. Equal stretches have equal anchors.
+    """
+    part = max(size // 3, 1)
+    low = np.uint64(0xFFFFFFFF)
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
             runs, begins = runs_of(batch.column("text"), run)
             if len(runs) < size:
                 continue
             at = np.flatnonzero(stretch_sums(passes(runs, known.value), size) == size)
-            hashes = hash_stretches(runs, size)
-            text = np.searchsorted(begins, at, "right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[at].view(np.int64)), pa.array(batch.column("row").to_numpy()[text]), pa.array(at - begins[text])], names=["stretch", "row", "start"]
-            )
+            anchors = hash_stretches(runs, part)
+            least, width = anchors & ~low | np.arange(len(anchors), dtype=np.uint64), 1
+            while width < size - part + 1:
+                step = min(width, size - part + 1 - width)
+                least = np.minimum(least[: len(least) - step], least[step:])
+                width += step
+            place = (least[at] & low).astype(np.int64)
+            new = np.flatnonzero(np.diff(place, prepend=-1))
+            text = np.searchsorted(begins, at[new], "right") - 1
+            hashes = pa.array(hash_stretches(runs, size)[at].view(np.int64))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(anchors[place[new]].view(np.int64)), pa.array(batch.column("row").to_numpy()[text]), pa.array(place[new] - begins[text]),
+                pa.array(at[new] - begins[text]), pa.ListArray.from_arrays(pa.array(np.append(new, len(at)).astype(np.int32)), hashes),
+            ], names=["anchor", "row", "place", "start", "stretches"])
     return scan
 
 
-def first_places(stretches: DataFrame) -> bytes:
-    """A filter that the first place of every stretch passes, and few others: 16 bits for each stretch, and 64 MB at most."""
-    first = stretches.groupBy("stretch").agg(F.min(F.struct("row", "start")).alias("one"))
-    bits = min(max(stretches.count().bit_length() + 3, 20), 29)
-    slot = F.col("stretch").bitwiseXOR(F.shiftright("one.row", 33) * 40503).bitwiseXOR(F.col("one.row")).bitwiseXOR(F.col("one.start") * 92821)
-    return bit_filter(first.select(slot.bitwiseAND((1 << bits) - 1).alias("slot")), bits)
+def repeated_stretches(stretches: DataFrame, size: int, passage: int) -> DataFrame:
+    """Where stretches stand that occur more than once, and which places are the first of their stretch.
+
+    Each row has the stretches around one anchor (`start` to `end`) that stand
+    first in the text `of`, NULL if they stand nowhere else. All of them hold the anchor, so together they leave no gap.
+    `firsts` has a bit for each of 64 starts from 64 * `block` on: whether the stretch there is the first of its kind.
+    """
+    # Stretches travel once, many in a row. Equal ones have the same anchor and so meet in one partition.
+    each = stretches.repartition("anchor").select("anchor", "row", "place", F.posexplode("stretches").alias("i", "stretch"), "start")
+    each = each.select("anchor", "stretch", "row", "place", (F.col("start") + F.col("i")).alias("start"))
+    equal = Window.partitionBy("stretch", "anchor")
+    each = each.select(
+        "row", "place", "start", F.min(F.struct("row", "start")).over(equal).alias("one"), F.max("row").over(equal).alias("last"),
+        (F.max("start").over(equal) - F.min("start").over(equal)).alias("width"),
+    )
+    bit = F.expr("shiftleft(1L, cast(start & 63 as int))")
+    return each.select(
+        "row", "place", "start", F.shiftright("start", 6).alias("block"), F.when((F.col("one.row") < F.col("last")) | (F.col("width") >= passage), F.col("one.row")).alias("of"),
+        F.when((F.col("row") == F.col("one.row")) & (F.col("start") == F.col("one.start")), bit).otherwise(F.lit(0).cast("long")).alias("first"),
+    ).groupBy("row", "place", "block", "of").agg(F.min("start").alias("start"), (F.max("start") + size).alias("end"), F.bit_or("first").alias("firsts"))
+
+
+def place_slots(rows: np.ndarray, starts: np.ndarray, bits: int) -> np.ndarray:
+    """Slots of places in a filter of 2^`bits` bits."""
+    return (mixed(mixed(rows.astype(np.uint64)) + starts.astype(np.uint64)) & np.uint64((1 << bits) - 1)).astype(np.int64)
+
+
+def first_places(repeated: DataFrame) -> bytes:
+    """A filter that the first place of every stretch passes, and few others: about 16 bits for each, and 64 MB at most."""
+    n = repeated.agg(F.coalesce(F.sum(F.bit_count("firsts")), F.lit(0))).first()[0]
+    bits = min(max(n.bit_length() + 4, 20), 29)
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, block, firsts = (batch.column(c).to_numpy() for c in ("row", "block", "firsts"))
+            which, bit = np.nonzero(np.unpackbits(firsts.astype("<i8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little"))
+            yield pa.RecordBatch.from_arrays([pa.array(place_slots(row[which], block[which] * 64 + bit, bits))], names=["slot"])
+    return bit_filter(repeated.where("firsts != 0").select("row", "block", "firsts").mapInArrow(slots, "slot long"), bits)
 
 
-def may_be_first(stretches: np.ndarray, rows: np.ndarray, starts: np.ndarray, firsts: bytes) -> np.ndarray:
-    """Which of the stretches pass the filter made by `first_places`."""
+def may_be_first(rows: np.ndarray, starts: np.ndarray, firsts: bytes) -> np.ndarray:
+    """Which places pass the filter made by `first_places`."""
     bits = np.frombuffer(firsts, np.uint8)
-    slot = (stretches.view(np.int64) ^ (rows >> 33) * 40503 ^ rows ^ starts * 92821) & (8 * len(bits) - 1)
+    slot = place_slots(rows, starts, (8 * len(bits)).bit_length() - 1)
     return ((bits[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1).astype(bool)
 
 
-WINDOW = "signature long, row long, place int, runs binary"
+WINDOW = "signature long, row long, place int, low int, high int, runs binary"
 
 
 def _windows(passage: int, run: int, threshold: float, known, firsts):
-    """The compact windows in which a passage can be repeated, as enough of its runs pass the filter `known`, with the runs around their place.
+    """The compact windows in which a passage can be repeated, as enough of its runs pass the filter `known`.
+
+    A window reaches from `low` to `high`, counted from its place. The runs of all windows with places in one block of a text follow once,
+    in a row without a signature: `place` is the block's number and `low` where the runs begin.
 
     Passages that stand in an earlier place word for word are left out, by the filter `firsts`: whatever is like them is like the first one.
     So are those that differ from such a one only by runs at one end that stand nowhere else.
     """
     size = passage - run + 1
     need = common_needed(size, threshold)
+    names = ["signature", "row", "place", "low", "high", "runs"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -265,7 +335,7 @@ def _windows(passage: int, run: int, threshold: float, known, firsts):
             earlier = n_shared == size
             at = np.flatnonzero(earlier)
             text = np.searchsorted(begins, at, "right") - 1
-            earlier[at] = ~may_be_first(hash_stretches(runs, size)[at], ids[text], at - begins[text], firsts.value)
+            earlier[at] = ~may_be_first(ids[text], at - begins[text], firsts.value)
             starts = np.flatnonzero((n_shared >= need) & (stretch_sums(runs > 0, size) == size))
             order = np.arange(len(runs))
             onward = np.minimum.accumulate(np.where(shared, order, len(runs))[::-1])[::-1][starts]  # where the first run in it stands that is shared
@@ -274,6 +344,7 @@ def _windows(passage: int, run: int, threshold: float, known, firsts):
             if not len(starts):
                 continue
             marks = ((runs >> np.uint64(32)).astype(np.uint32) & ~np.uint32(3)) | (runs > 0) | (shared * SHARED)
+            windows = []
             for factor in seeds(HASHES, 11_000):
                 values = hashed(runs, factor)  # runs that stand nowhere else come after all others
                 values = np.where(shared, values >> np.uint64(1) | np.uint64(1), np.where(runs > 0, values | np.uint64(1 << 63), values))
@@ -281,13 +352,25 @@ def _windows(passage: int, run: int, threshold: float, known, firsts):
                 a = np.searchsorted(starts, np.maximum(first, places - size + 1))
                 b = np.searchsorted(starts, np.minimum(last - size + 1, places), "right") - 1
                 keep = np.flatnonzero(a <= b)
-                for i in range(0, len(keep), ROWS_AT_ONCE):
-                    one = keep[i : i + ROWS_AT_ONCE]
-                    at, text = places[one], np.searchsorted(begins, places[one], "right") - 1
-                    near = around(marks, at, starts[a[one]], starts[b[one]] + size - 1, size - 1)
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(values[at].view(np.int64)), pa.array(ids[text]), pa.array((at - begins[text]).astype(np.int32)), binaries(near),
-                    ], names=["signature", "row", "place", "runs"])
+                at, low, high = places[keep], starts[a[keep]], starts[b[keep]] + size - 1
+                text = np.searchsorted(begins, at, "right") - 1
+                windows.append((text, at - begins[text], low, high))
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(values[at].view(np.int64)), pa.array(ids[text]), pa.array((at - begins[text]).astype(np.int32)),
+                    pa.array((low - at).astype(np.int32)), pa.array((high - at).astype(np.int32)), pa.nulls(len(at), pa.binary()),
+                ], names=names)
+            text, place, low, high = map(np.concatenate, zip(*windows))
+            if not len(text):
+                continue
+            order = np.lexsort((place, text))
+            text, block = text[order], place[order] // BLOCK_PLACES
+            new = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(block, prepend=-1) != 0))
+            low, high = np.minimum.reduceat(low[order], new), np.maximum.reduceat(high[order], new) + 1
+            held = pa.array([marks[x:y].tobytes() for x, y in zip(low, high)], pa.binary())
+            yield pa.RecordBatch.from_arrays([
+                pa.nulls(len(new), pa.int64()), pa.array(ids[text[new]]), pa.array(block[new].astype(np.int32)),
+                pa.array((low - begins[text[new]]).astype(np.int32)), pa.nulls(len(new), pa.int32()), held,
+            ], names=names)
     return scan
 
 
@@ -343,40 +426,96 @@ def _compare(passage: int, run: int, threshold: float):
         good = (stretch_sums(common, size) >= need) & (stretch_sums(runs > 0, size) == size)
         return good.any(axis=1), good.argmax(axis=1), good.shape[1] - 1 - good[:, ::-1].argmax(axis=1)
 
+    def compared(signature, row, place, of, at, own, other) -> Iterator[pa.RecordBatch]:
+        common, common_other = own > 0, other > 0
+        differ = np.flatnonzero((own != other).any(axis=1))  # of equal surroundings all is common
+        common[differ] &= in_same_row(own[differ], other[differ]) if len(differ) else False
+        common_other[differ] &= in_same_row(other[differ], own[differ]) if len(differ) else False
+        ok, first, last = reaches(own, common)
+        ok_other, first_other, last_other = reaches(other, common_other)
+        ok &= (row != of) | (np.abs(place - at) >= passage)  # a passage does not repeat itself
+        ok_other &= ok
+        sides = ((row, place, ok, first, last), (of, at, ok_other, first_other, last_other))
+        columns = [
+            np.concatenate([who[y] for who, _, y, _, _ in sides]),
+            np.concatenate([(where - size + 1 + a)[y] for _, where, y, a, _ in sides]),
+            np.concatenate([(where + 1 + b)[y] for _, where, y, _, b in sides]),
+            np.concatenate([of[y] for _, _, y, _, _ in sides]),
+        ]
+        n, names = len(columns[0]), ["row", "start", "end", "of", "signature", "place", "runs"]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names=names)
+        for i in range(0, len(differ), ROWS_AT_ONCE // 4):
+            one = differ[i : i + ROWS_AT_ONCE // 4]
+            who, keys, runs = regrouped(own[one], common[one], size, need)
+            groups = mixed(signature[one][who].view(np.uint64) * np.uint64(0xD6E8FEB86659FD93) + keys).view(np.int64)
+            none = pa.nulls(len(who), pa.int64())
+            yield pa.RecordBatch.from_arrays([
+                pa.array(row[one][who]), none, none, none, pa.array(groups), pa.array(place[one][who].astype(np.int32)), binaries(runs),
+            ], names=names)
+    return compared
+
+
+def _compare_places(passage: int, run: int, threshold: float):
+    """Compare places that come with the runs around them."""
+    compared = _compare(passage, run, threshold)
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows == 0:
                 continue
-            signature, row, place, of, at = (batch.column(c).to_numpy().astype(np.int64) for c in ("signature", "row", "place", "of", "at"))
-            own, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(batch.num_rows, -1) for c in ("runs", "others"))
-            common, common_other = own > 0, other > 0
-            differ = np.flatnonzero((own != other).any(axis=1))  # of equal surroundings all is common
-            common[differ] &= in_same_row(own[differ], other[differ]) if len(differ) else False
-            common_other[differ] &= in_same_row(other[differ], own[differ]) if len(differ) else False
-            ok, first, last = reaches(own, common)
-            ok_other, first_other, last_other = reaches(other, common_other)
-            ok &= (row != of) | (np.abs(place - at) >= passage)  # a passage does not repeat itself
-            ok_other &= ok
-            sides = ((row, place, ok, first, last), (of, at, ok_other, first_other, last_other))
-            columns = [
-                np.concatenate([who[y] for who, _, y, _, _ in sides]),
-                np.concatenate([(where - size + 1 + a)[y] for _, where, y, a, _ in sides]),
-                np.concatenate([(where + 1 + b)[y] for _, where, y, _, b in sides]),
-                np.concatenate([of[y] for _, _, y, _, _ in sides]),
-            ]
-            n, names = len(columns[0]), ["row", "start", "end", "of", "signature", "place", "runs"]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.nulls(n, pa.int64()), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())], names=names)
-            for i in range(0, len(differ), ROWS_AT_ONCE // 4):
-                one = differ[i : i + ROWS_AT_ONCE // 4]
-                who, keys, runs = regrouped(own[one], common[one], size, need)
-                groups = mixed(signature[one][who].view(np.uint64) * np.uint64(0xD6E8FEB86659FD93) + keys).view(np.int64)
-                none = pa.nulls(len(who), pa.int64())
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(row[one][who]), none, none, none, pa.array(groups), pa.array(place[one][who].astype(np.int32)), binaries(runs),
-                ], names=names)
+            links = (batch.column(c).to_numpy().astype(np.int64) for c in ("signature", "row", "place", "of", "at"))
+            yield from compared(*links, *(np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint32).reshape(batch.num_rows, -1) for c in ("runs", "others")))
     return scan
 
 
+def _compare_blocks(passage: int, run: int, threshold: float):
+    """Compare the places of pairs of blocks that come with the runs of each block once."""
+    compared = _compare(passage, run, threshold)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            sizes = pc.list_value_length(batch.column("links")).to_numpy(zero_copy_only=False)
+            part = np.cumsum(sizes) // (ROWS_AT_ONCE // 4)
+            cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+            for x, y in zip(cuts, cuts[1:]):
+                one, which = batch.slice(x, y - x), np.repeat(np.arange(y - x), sizes[x:y])
+                links = one.column("links").flatten()
+                signature, place, low, high, at, at_low, at_high = (links.field(i).to_numpy().astype(np.int64) for i in range(7))
+                row, of, begin, of_begin = (one.column(c).to_numpy().astype(np.int64) for c in ("row", "of", "begin", "of_begin"))
+                own = around(one.column("runs"), begin, which, place, low, high, passage - run)
+                other = around(one.column("others"), of_begin, which, at, at_low, at_high, passage - run)
+                yield from compared(signature, row[which], place, of[which], at, own, other)
+            pa.default_memory_pool().release_unused()
+    return scan
+
+
+def linked_blocks(windows: DataFrame) -> DataFrame:
+    """Every window with the first one of its signature, put together by the blocks in which the two stand, with the runs of both blocks.
+
+    A text has many windows for each partner, whose runs overlap; so they travel once for each pair of blocks.
+    """
+    held = windows.where("signature is null").select("row", F.col("place").alias("block"), F.col("low").alias("held"), "runs")
+    places = windows.where("signature is not null").drop("runs")
+    least = places.groupBy("signature").agg(F.min(F.struct("row", "place", "low", "high")).alias("one"), F.count("*").alias("n")).where("n > 1")
+    links = places.join(least.drop("n"), "signature").where("row != one.row or place != one.place")
+    links = links.withColumn("block", F.shiftright("place", BLOCK_PLACES.bit_length() - 1)).repartition("row", "block")
+    links = links.select(
+        "row", "block", "signature", "place", "low", "high", F.col("one.row").alias("of"), F.shiftright("one.place", BLOCK_PLACES.bit_length() - 1).alias("of_block"),
+        F.col("one.place").alias("at"), F.col("one.low").alias("at_low"), F.col("one.high").alias("at_high"),
+    )
+    pairs = links.groupBy("row", "block", "of", "of_block").agg(
+        F.collect_list(F.struct("signature", "place", "low", "high", "at", "at_low", "at_high")).alias("links"),
+        F.min(F.expr("place + low")).alias("begin"), F.max(F.expr("place + high + 1")).alias("end"),
+        F.min(F.expr("at + at_low")).alias("of_begin"), F.max(F.expr("at + at_high + 1")).alias("of_end"),
+    )
+    cut = "substring(runs, 4 * ({0}begin - held) + 1, 4 * ({0}end - {0}begin))"
+    own = pairs.join(held, ["row", "block"]).select("row", "of", "of_block", "links", "begin", "of_begin", "of_end", F.expr(cut.format("")).alias("own"))
+    both = own.join(held.select(F.col("row").alias("of"), F.col("block").alias("of_block"), "held", "runs"), ["of", "of_block"])
+    return both.select("row", "of", "links", "begin", "of_begin", F.col("own").alias("runs"), F.expr(cut.format("of_")).alias("others"))
+
+
 def may_have_copies(keyed: DataFrame):
     """A function of a text's hexadecimal `key` that is true for all keys that `keyed` has more than once, and for few others.
 
@@ -429,13 +568,13 @@ def repeated_passages(
     texts = stored(distinct.withColumn("row", F.monotonically_increasing_id()))
     members = stored(lookup_join(stored(keyed.drop("text")), texts.select("key", F.col("row").alias("node")), "key").select("id", "node"))
     known = docs.sparkSession.sparkContext.broadcast(repeated_runs(texts, run))
-    stretches = stored(texts.select("row", "text").mapInArrow(_stretches(size, run, known), "stretch long, row long, start long"))
-    apart = (F.min("row") < F.max("row")) | (F.max("start") - F.min("start") >= passage)
-    repeated = stretches.groupBy("stretch").agg(F.min("row").alias("of"), apart.alias("apart")).where("apart").select("stretch", "of")
-    exact = stretches.join(repeated, "stretch").select("row", "start", (F.col("start") + size).alias("end"), "of")
-    near = [exact]
-    firsts = docs.sparkSession.sparkContext.broadcast(first_places(stretches))
-    places = stored(texts.select("row", "text").mapInArrow(_windows(passage, run, threshold, known, firsts), WINDOW))
+    stretches = texts.select("row", "text").mapInArrow(_stretches(size, run, known), "anchor long, row long, place long, start long, stretches array<long>")
+    exact = stored(repeated_stretches(stretches, size, passage))
+    firsts = docs.sparkSession.sparkContext.broadcast(first_places(exact))
+    windows = stored(texts.select("row", "text").mapInArrow(_windows(passage, run, threshold, known, firsts), WINDOW))
+    compared = stored(linked_blocks(windows).mapInArrow(_compare_blocks(passage, run, threshold), COMPARED))
+    near = [exact.where("of is not null").select("row", "start", "end", "of"), compared.where("of is not null").select("row", "start", "end", "of")]
+    places = compared.where("of is null").select("signature", "row", "place", "runs")
     while not places.isEmpty():  # each time every group loses its first place, until none is left
         least = places.groupBy("signature").agg(F.min(F.struct("row", "place")).alias("one"), F.count("*").alias("n")).where("n > 1")
         # Both joins read one shuffle of the places, so that the runs travel once.
@@ -443,7 +582,7 @@ def repeated_passages(
         links = places.join(first, "signature").where("row != of or place != at")
         compared = stored(
             links.select("signature", "row", "place", "runs", "of", "at", "others")
-            .mapInArrow(_compare(passage, run, threshold), COMPARED)
+            .mapInArrow(_compare_places(passage, run, threshold), COMPARED)
         )
         near.append(compared.where("of is not null").select("row", "start", "end", "of"))
         places = compared.where("of is null").select("signature", "row", "place", "runs")

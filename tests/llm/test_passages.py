@@ -7,7 +7,10 @@ import random
 
 import numpy as np
 
-from creatorlens.llm.passages import compact_windows, in_same_row, repeated_passages
+from pyspark.sql import functions as F
+
+from creatorlens.llm import passages
+from creatorlens.llm.passages import compact_windows, in_same_row, repeated_passages, repeated_stretches
 
 
 def test_compact_windows_cover_every_range():
@@ -80,3 +83,43 @@ def test_values_in_the_same_row():
     rng = np.random.default_rng(4)
     x, y = rng.integers(0, 9, (50, 7), np.uint32), rng.integers(0, 9, (50, 5), np.uint32)
     assert (in_same_row(x, y) == np.array([np.isin(a, b) for a, b in zip(x, y)])).all()
+
+
+def test_runs_are_kept_once_for_many_windows(spark, monkeypatch):
+    """Texts alike all along have many windows, whose surroundings overlap."""
+    kept, stored = [], passages.stored
+
+    def measured(df):
+        out = stored(df)
+        if "runs" in out.columns:
+            kept.append(out.agg(F.coalesce(F.sum(F.octet_length("runs")), F.lit(0))).first()[0])
+        return out
+    monkeypatch.setattr(passages, "stored", measured)
+    rng = random.Random(8)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(1000)]
+    texts = [words] + [[f"other{i}" if j % 60 == i else w for j, w in enumerate(words)] for i in range(0, 60, 6)]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    assert all(r.n_words_repeated > 900 for r in repeated_passages(docs).collect())
+    assert 0 < max(kept) < 20 * sum(map(len, texts))
+
+
+def test_stretches_equal_brute_force(spark):
+    rng, size, run = random.Random(9), 7, 2
+    lines = [[rng.choice("abcdefghijklm") for _ in range(12)] for _ in range(6)]
+    texts = [sum((rng.choice(lines)[rng.randrange(4) :] for _ in range(rng.randrange(12))), []) for _ in range(30)]
+    known = spark.sparkContext.broadcast(b"\xff" * (1 << 17))
+    schema = "anchor long, row long, place long, start long, stretches array<long>"
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "row long, text string").repartition(3)
+    found = repeated_stretches(docs.mapInArrow(passages._stretches(size, run, known), schema), size, size + run - 1).collect()
+    places = {}
+    for row, text in enumerate(texts):
+        for start in range(len(text) - size - run + 2):
+            places.setdefault(tuple(text[start : start + size + run - 1]), []).append((row, start))
+    covered, origins = set(), set()
+    for at in places.values():
+        if at[0][0] < at[-1][0] or max(s for _, s in at) - min(s for _, s in at) >= size + run - 1:
+            covered |= {(row, start + j) for row, start in at for j in range(size)}
+            origins |= {(row, at[0][0]) for row, _ in at}
+    assert covered == {(r.row, j) for r in found if r.of is not None for j in range(r.start, r.end)}
+    assert origins == {(r.row, r.of) for r in found if r.of is not None}
+    assert {at[0] for at in places.values()} == {(r.row, 64 * r.block + j) for r in found for j in range(64) if r.firsts >> j & 1}
